@@ -1,3 +1,69 @@
 """Index of the DuckDB SQL that restates jobs exactly, by job name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from cartlens.plans import evaluation, features, prepare, profiling, rules
+
+ORACLE_SQL: dict[str, str] = {
+    "select_split": prepare.SELECT_SPLIT_SQL,
+    "dedupe_lines": prepare.DEDUPE_LINES_SQL,
+    "filter_small_baskets": prepare.FILTER_SMALL_BASKETS_SQL,
+    "temporal_features": prepare.TEMPORAL_FEATURES_SQL,
+    "product_catalog": prepare.PRODUCT_CATALOG_SQL,
+    "master_table": prepare.MASTER_TABLE_SQL,
+    "clean_baskets": prepare.CLEAN_BASKETS_SQL,
+    "ground_truth": prepare.GROUND_TRUTH_SQL,
+    "cleaning_funnel": prepare.CLEANING_FUNNEL_SQL,
+    "purchase_frequency": features.PURCHASE_FREQUENCY_SQL,
+    "basket_size_stats": features.BASKET_SIZE_STATS_SQL,
+    "basket_matrix": features.BASKET_MATRIX_SQL,
+    "user_item_matrix": features.USER_ITEM_MATRIX_SQL,
+    "indexed_interactions": features.INDEXED_INTERACTIONS_SQL,
+    "matrix_sparsity": features.MATRIX_SPARSITY_SQL,
+    "cooccurrence": features.COOCCURRENCE_SQL,
+    "product_features": features.PRODUCT_FEATURES_SQL,
+    "transactions": features.TRANSACTIONS_SQL,
+    "encode_transactions": features.ENCODE_TRANSACTIONS_SQL,
+    "implicit_confidence": features.IMPLICIT_CONFIDENCE_SQL,
+    "interactions_per_user": features.INTERACTIONS_PER_USER_SQL,
+    "table_inventory": profiling.TABLE_INVENTORY_SQL,
+    "master_summary": profiling.MASTER_SUMMARY_SQL,
+    "first_order_consistency": profiling.FIRST_ORDER_CONSISTENCY_SQL,
+    "duplicate_profile": profiling.DUPLICATE_PROFILE_SQL,
+    "value_ranges": profiling.VALUE_RANGES_SQL,
+    "range_validation": profiling.RANGE_VALIDATION_SQL,
+    "user_activity": profiling.USER_ACTIVITY_SQL,
+    "describe_columns": profiling.DESCRIBE_COLUMNS_SQL,
+    "histogram": profiling.HISTOGRAM_SQL,
+    "box_summary": profiling.BOX_SUMMARY_SQL,
+    "basket_outliers": profiling.BASKET_OUTLIERS_SQL,
+    "reorder_balance": profiling.REORDER_BALANCE_SQL,
+    "top_products": profiling.TOP_PRODUCTS_SQL,
+    "zipf_curve": profiling.ZIPF_CURVE_SQL,
+    "purchase_concentration": profiling.PURCHASE_CONCENTRATION_SQL,
+    "product_reorder_rates": profiling.PRODUCT_REORDER_RATES_SQL,
+    "orders_by_weekday": profiling.ORDERS_BY_WEEKDAY_SQL,
+    "orders_by_hour": profiling.ORDERS_BY_HOUR_SQL,
+    "department_sales": profiling.DEPARTMENT_SALES_SQL,
+    "reorder_heatmap": profiling.REORDER_HEATMAP_SQL,
+    "cart_position_reorder": profiling.CART_POSITION_REORDER_SQL,
+    "dataset_kpis": profiling.DATASET_KPIS_SQL,
+    "temporal_distribution": profiling.TEMPORAL_DISTRIBUTION_SQL,
+    "basket_size_shift": profiling.BASKET_SIZE_SHIFT_SQL,
+    "frequent_itemsets": rules.FREQUENT_ITEMSETS_SQL,
+    "association_rules": rules.ASSOCIATION_RULES_SQL,
+    "cross_sell_rules": rules.CROSS_SELL_RULES_SQL,
+    "rule_summary": rules.RULE_SUMMARY_SQL,
+    "top_antecedents": rules.TOP_ANTECEDENTS_SQL,
+    "top_rules": rules.TOP_RULES_SQL,
+    "rule_catalog_coverage": rules.RULE_CATALOG_COVERAGE_SQL,
+    "favorite_product": rules.FAVORITE_PRODUCT_SQL,
+    "user_rule_recommendations": rules.USER_RULE_RECOMMENDATIONS_SQL,
+    "popularity_recommendations": evaluation.POPULARITY_RECOMMENDATIONS_SQL,
+    "user_rank_metrics": evaluation.USER_RANK_METRICS_SQL,
+    "hit_rate": evaluation.HIT_RATE_SQL,
+    "catalog_coverage": evaluation.CATALOG_COVERAGE_SQL,
+    "evaluate_model": evaluation.EVALUATE_MODEL_SQL,
+    "evaluate_rule_recommender": evaluation.EVALUATE_RULE_RECOMMENDER_SQL,
+    "compare_models": evaluation.COMPARE_MODELS_SQL,
+    "basket_uplift": evaluation.BASKET_UPLIFT_SQL,
+    "aov_lift": evaluation.AOV_LIFT_SQL,
+}

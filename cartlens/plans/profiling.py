@@ -15,6 +15,7 @@ from cartlens.operators import features as FT
 from cartlens.operators import prepare as P
 from cartlens.operators import profiling as PR
 from cartlens.plans import common
+from cartlens.plans.common import CLEAN_CTE, MASTER_PRIOR_CTE
 from cartlens.sources.tables import BASKET_TABLES, HOLDOUT_LINES, ORDERS, PRIOR_LINES
 
 
@@ -298,3 +299,195 @@ def approx_basket_quantiles(spark: SparkSession, data_dir: str,
     return row.select(F.posexplode("_v").alias("_i", "value"), "n_orders").select(
         F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"),
         F.col("value").cast("bigint").alias("value"), "n_orders")
+
+
+# DuckDB statements of the same results, over views named after the tables.
+_RAW_SIZES = "sizes AS (SELECT order_id, count(DISTINCT product_id) AS size FROM prior_lines GROUP BY order_id)"
+_PRIOR_ORDERS = "prior_orders AS (SELECT DISTINCT * FROM basket_orders WHERE eval_set = 'prior')"
+
+TABLE_INVENTORY_SQL = """
+SELECT 'basket_orders' AS table_name, count(*) AS n_rows, 7 AS n_columns FROM basket_orders
+UNION ALL SELECT 'prior_lines', count(*), 4 FROM prior_lines
+UNION ALL SELECT 'holdout_lines', count(*), 4 FROM holdout_lines
+UNION ALL SELECT 'products', count(*), 4 FROM products
+UNION ALL SELECT 'aisles', count(*), 2 FROM aisles
+UNION ALL SELECT 'departments', count(*), 2 FROM departments"""
+
+MASTER_SUMMARY_SQL = "WITH " + MASTER_PRIOR_CTE + """
+SELECT count(*) AS n_lines, count(DISTINCT order_id) AS n_orders, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT product_id) AS n_products, avg(reordered) AS reorder_rate FROM master"""
+
+FIRST_ORDER_CONSISTENCY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM basket_orders),
+c AS (SELECT count(*) AS n_orders, count(*) FILTER (WHERE days_since_prior_order IS NULL) AS n_null_gap,
+             count(*) FILTER (WHERE (days_since_prior_order IS NULL AND order_number <> 1)
+                                 OR (days_since_prior_order IS NOT NULL AND order_number = 1)) AS n_mismatch
+      FROM o)
+SELECT n_orders, n_null_gap, n_null_gap / n_orders AS share_null, n_mismatch, n_mismatch = 0 AS consistent FROM c"""
+
+DUPLICATE_PROFILE_SQL = """
+SELECT 'basket_orders' AS table_name, count(*) AS n_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM basket_orders)) AS surplus_whole,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT order_id FROM basket_orders)) AS surplus_key
+FROM basket_orders
+UNION ALL
+SELECT 'prior_lines', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM prior_lines)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT order_id, product_id FROM prior_lines))
+FROM prior_lines
+UNION ALL
+SELECT 'holdout_lines', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM holdout_lines)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT order_id, product_id FROM holdout_lines))
+FROM holdout_lines"""
+
+VALUE_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}.{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value,"
+    f" count(DISTINCT {c}) AS n_distinct FROM {t}"
+    for t, cols in (("basket_orders", ("order_dow", "order_hour_of_day", "order_number", "days_since_prior_order",
+                                       "order_id", "user_id")),
+                    ("prior_lines", ("reordered", "product_id")))
+    for c in cols)
+
+RANGE_VALIDATION_SQL = "WITH " + MASTER_PRIOR_CTE + """,
+v AS (SELECT count(*) AS n,
+        count(*) FILTER (WHERE order_dow BETWEEN 0 AND 6) AS v_dow,
+        count(*) FILTER (WHERE order_hour_of_day BETWEEN 0 AND 23) AS v_hour,
+        count(*) FILTER (WHERE reordered IN (0, 1)) AS v_re,
+        count(*) FILTER (WHERE add_to_cart_order > 0) AS v_cart FROM master)
+SELECT 'order_dow' AS "check", v_dow = n AS passed, 100.0 * v_dow / n AS pct_valid FROM v
+UNION ALL SELECT 'order_hour_of_day', v_hour = n, 100.0 * v_hour / n FROM v
+UNION ALL SELECT 'reordered', v_re = n, 100.0 * v_re / n FROM v
+UNION ALL SELECT 'add_to_cart_order', v_cart = n, 100.0 * v_cart / n FROM v"""
+
+USER_ACTIVITY_SQL = "WITH " + _PRIOR_ORDERS + """
+SELECT user_id, count(DISTINCT order_id) AS n_orders, avg(days_since_prior_order) AS mean_gap
+FROM prior_orders GROUP BY user_id"""
+
+_DESCRIBE = """SELECT '{name}' AS series, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std,
+  CAST(min(v) AS DOUBLE) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
+  quantile_cont(v, 0.75) AS p75, CAST(max(v) AS DOUBLE) AS max FROM (SELECT CAST({col} AS DOUBLE) AS v FROM {src})"""
+
+DESCRIBE_COLUMNS_SQL = "WITH " + CLEAN_CTE + """,
+act AS (SELECT user_id, count(DISTINCT order_id) AS n_orders, avg(days_since_prior_order) AS mean_gap
+        FROM prior_orders GROUP BY user_id),
+freq AS (SELECT user_id, product_id, count(reordered) AS purchase_count FROM clean GROUP BY user_id, product_id)
+""" + " UNION ALL ".join([_DESCRIBE.format(name="user_n_orders", col="n_orders", src="act"),
+                          _DESCRIBE.format(name="user_mean_gap", col="mean_gap", src="act"),
+                          _DESCRIBE.format(name="purchase_count", col="purchase_count", src="freq")])
+
+HISTOGRAM_SQL = "WITH " + _RAW_SIZES + """,
+c AS (SELECT least(size, 30) AS v FROM sizes),
+b AS (SELECT CAST(min(v) AS DOUBLE) AS lo, CAST(max(v) AS DOUBLE) AS hi FROM c),
+w AS (SELECT lo, (hi - lo) / 30 AS width FROM b),
+binned AS (SELECT CASE WHEN width = 0 THEN 1 ELSE least(greatest(CAST(floor((v - lo) / width) AS INTEGER) + 1, 1), 30) END AS bin,
+                  count(*) AS n FROM c, w GROUP BY 1)
+SELECT g.bin, w.lo + (g.bin - 1) * w.width AS lower, w.lo + g.bin * w.width AS upper,
+       coalesce(binned.n, 0) AS count,
+       (SELECT avg(size) FROM sizes) AS mean, (SELECT quantile_cont(size, 0.5) FROM sizes) AS median
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31)) g CROSS JOIN w LEFT JOIN binned USING (bin)"""
+
+BOX_SUMMARY_SQL = "WITH " + _RAW_SIZES + """,
+c AS (SELECT CAST(least(size, 40) AS DOUBLE) AS v FROM sizes),
+q AS (SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM c),
+w AS (SELECT q1, median, q3, q3 - q1 AS iqr,
+             (SELECT min(v) FROM c WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             (SELECT max(v) FROM c WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high FROM q)
+SELECT q1, median, q3, iqr, whisker_low, whisker_high,
+       (SELECT count(*) FROM c WHERE v < whisker_low OR v > whisker_high) AS n_outliers FROM w"""
+
+BASKET_OUTLIERS_SQL = "WITH " + MASTER_PRIOR_CTE + """,
+s AS (SELECT order_id, count(DISTINCT product_id) AS size FROM master GROUP BY order_id),
+q AS (SELECT quantile_cont(size, 0.25) AS q1, quantile_cont(size, 0.75) AS q3, max(size) AS max_size,
+             count(*) AS n_orders FROM s)
+SELECT q1, q3, q3 + 3 * (q3 - q1) AS fence, max_size, n_orders,
+       (SELECT count(*) FROM s WHERE size > q3 + 3 * (q3 - q1)) AS n_outliers,
+       100.0 * (SELECT count(*) FROM s WHERE size > q3 + 3 * (q3 - q1)) / n_orders AS pct_outliers FROM q"""
+
+REORDER_BALANCE_SQL = "WITH " + MASTER_PRIOR_CTE + """
+SELECT reordered, count(*) AS n_lines,
+       100.0 * count(*) / (SELECT count(*) FROM master WHERE reordered IS NOT NULL) AS pct
+FROM master WHERE reordered IS NOT NULL GROUP BY reordered"""
+
+TOP_PRODUCTS_SQL = """
+WITH c AS (SELECT product_id, count(*) AS n_lines FROM prior_lines GROUP BY product_id),
+r AS (SELECT CAST(row_number() OVER (ORDER BY n_lines DESC, product_id) AS INTEGER) AS rank, * FROM c)
+SELECT r.rank, r.product_id, p.product_name, r.n_lines FROM r LEFT JOIN products p USING (product_id)
+WHERE r.rank <= 20"""
+
+ZIPF_CURVE_SQL = """
+WITH c AS (SELECT product_id, count(*) AS n_lines FROM prior_lines GROUP BY product_id)
+SELECT row_number() OVER (ORDER BY n_lines DESC, product_id) AS rank, product_id, n_lines FROM c"""
+
+PURCHASE_CONCENTRATION_SQL = """
+WITH c AS (SELECT product_id, count(*) AS n_lines FROM prior_lines GROUP BY product_id),
+r AS (SELECT row_number() OVER (ORDER BY n_lines DESC, product_id) AS rank, n_lines FROM c),
+t AS (SELECT count(*) AS n_products, CAST(floor(0.01 * count(*)) AS BIGINT) AS top_n, sum(n_lines) AS n_lines FROM r)
+SELECT n_products, top_n, CAST(n_lines AS BIGINT) AS n_lines,
+       CASE WHEN top_n = 0 THEN 0.0 ELSE (SELECT sum(n_lines) FROM r WHERE rank <= top_n) / n_lines END AS top_share
+FROM t"""
+
+PRODUCT_REORDER_RATES_SQL = """
+SELECT l.product_id, count(*) AS n_purchases, CAST(coalesce(sum(reordered), 0) AS BIGINT) AS n_reorders,
+       avg(reordered) AS reorder_rate, coalesce(avg(reordered) > 0.8, false) AS above_08,
+       any_value(p.product_name) AS product_name, any_value(p.department_id) AS department_id
+FROM prior_lines l LEFT JOIN products p USING (product_id) GROUP BY l.product_id"""
+
+ORDERS_BY_WEEKDAY_SQL = "WITH " + _PRIOR_ORDERS + """
+SELECT order_dow, CASE order_dow WHEN 0 THEN 'Sábado' WHEN 1 THEN 'Domingo' WHEN 2 THEN 'Lunes'
+  WHEN 3 THEN 'Martes' WHEN 4 THEN 'Miércoles' WHEN 5 THEN 'Jueves' WHEN 6 THEN 'Viernes' END AS day_name,
+  count(*) AS n_orders FROM prior_orders GROUP BY order_dow"""
+
+ORDERS_BY_HOUR_SQL = "WITH " + _PRIOR_ORDERS + """
+SELECT order_hour_of_day, count(*) AS n_orders FROM prior_orders GROUP BY order_hour_of_day"""
+
+DEPARTMENT_SALES_SQL = """
+SELECT d.department_id, d.department, count(*) AS n_lines
+FROM prior_lines l JOIN products p USING (product_id) JOIN departments d ON p.department_id = d.department_id
+GROUP BY d.department_id, d.department"""
+
+REORDER_HEATMAP_SQL = "WITH " + _PRIOR_ORDERS + """,
+j AS (SELECT d.department, d.department_id, o.order_dow, l.reordered
+      FROM prior_lines l JOIN prior_orders o USING (order_id) JOIN products p USING (product_id)
+      JOIN departments d ON p.department_id = d.department_id),
+cells AS (SELECT department_id, order_dow, avg(reordered) AS m FROM j WHERE order_dow BETWEEN 0 AND 6 GROUP BY 1, 2)
+SELECT g.department, g.department_id, CAST(g.dow AS INTEGER) AS order_dow, coalesce(cells.m, 0.0) AS mean_reordered
+FROM (SELECT DISTINCT department, department_id, dow FROM j CROSS JOIN range(0, 7) t(dow)) g
+LEFT JOIN cells ON cells.department_id = g.department_id AND cells.order_dow = g.dow"""
+
+CART_POSITION_REORDER_SQL = """
+SELECT add_to_cart_order, count(*) AS n_lines, avg(reordered) AS reorder_rate
+FROM prior_lines GROUP BY add_to_cart_order ORDER BY add_to_cart_order LIMIT 20"""
+
+DATASET_KPIS_SQL = "WITH " + _RAW_SIZES + """,
+c AS (SELECT product_id, count(*) AS n_lines FROM prior_lines GROUP BY product_id),
+r AS (SELECT row_number() OVER (ORDER BY n_lines DESC, product_id) AS rank, n_lines FROM c),
+t AS (SELECT CAST(floor(0.01 * count(*)) AS BIGINT) AS top_n, sum(n_lines) AS total FROM r)
+SELECT (SELECT count(DISTINCT user_id) FROM basket_orders) AS n_users,
+       (SELECT count(DISTINCT order_id) FROM basket_orders WHERE eval_set = 'prior') AS n_prior_orders,
+       (SELECT count(*) FROM prior_lines) AS n_lines,
+       (SELECT count(DISTINCT product_id) FROM products) AS n_products,
+       (SELECT 100.0 * avg(reordered) FROM prior_lines) AS reorder_pct,
+       (SELECT avg(size) FROM sizes) AS basket_mean,
+       (SELECT quantile_cont(size, 0.5) FROM sizes) AS basket_median,
+       (SELECT CASE WHEN top_n = 0 THEN 0.0 ELSE 100.0 * (SELECT sum(n_lines) FROM r WHERE rank <= top_n) / total END
+        FROM t) AS top1_share_pct"""
+
+TEMPORAL_DISTRIBUTION_SQL = "WITH " + CLEAN_CTE + """
+SELECT 'is_weekend' AS feature, CAST(is_weekend AS VARCHAR) AS value, count(*) AS n_lines FROM clean GROUP BY 2
+UNION ALL SELECT 'time_of_day', time_of_day, count(*) FROM clean GROUP BY 2
+UNION ALL SELECT 'days_bucket', days_bucket, count(*) FROM clean GROUP BY 2"""
+
+BASKET_SIZE_SHIFT_SQL = "WITH " + CLEAN_CTE + """,
+s AS (SELECT 'raw' AS stage, least(count(DISTINCT product_id), 50) AS v FROM master GROUP BY order_id
+      UNION ALL
+      SELECT 'clean', least(count(DISTINCT product_id), 50) FROM clean GROUP BY order_id),
+b AS (SELECT stage, CAST(min(v) AS DOUBLE) AS lo, (CAST(max(v) AS DOUBLE) - min(v)) / 30 AS width,
+             count(*) AS n FROM s GROUP BY stage),
+binned AS (SELECT s.stage, CASE WHEN width = 0 THEN 1
+                  ELSE least(greatest(CAST(floor((v - lo) / width) AS INTEGER) + 1, 1), 30) END AS bin, count(*) AS c
+           FROM s JOIN b USING (stage) GROUP BY 1, 2)
+SELECT b.stage, g.bin, b.lo + (g.bin - 1) * b.width AS lower, b.lo + g.bin * b.width AS upper,
+       coalesce(binned.c, 0) AS count, coalesce(binned.c, 0) / (b.n * b.width) AS density
+FROM b CROSS JOIN (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31)) g
+LEFT JOIN binned ON binned.stage = b.stage AND binned.bin = g.bin"""

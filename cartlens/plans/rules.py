@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.stats import equal_width_histogram, percentiles
 from cartlens.operators import rules as R
 from cartlens.plans import common
+from cartlens.plans.common import ITEMSETS_CTE
 from cartlens.session import run_folder
 from cartlens.sources import stores
 
@@ -109,3 +110,53 @@ def user_rule_recommendations(spark: SparkSession, data_dir: str, top_k: int = T
     clean = common.clean(spark, data_dir)
     return R.user_rule_recommendations(R.favorite_product(clean),
                                        product_rule_lists(spark, data_dir, top_k))
+
+
+# DuckDB statements of the same results, over views named after the tables.
+FREQUENT_ITEMSETS_SQL = "WITH " + ITEMSETS_CTE + """
+SELECT items, CAST(n_items AS INTEGER) AS n_items, n_orders, n_orders / (SELECT n FROM nb) AS support FROM itemsets"""
+
+ASSOCIATION_RULES_SQL = "WITH " + ITEMSETS_CTE + " SELECT * FROM rules"
+
+CROSS_SELL_RULES_SQL = "WITH " + ITEMSETS_CTE + """
+SELECT r.product_id, r.rank, r.recommended_product_id, p.product_name AS recommended_name, r.lift, r.confidence,
+       r.support
+FROM product_recs r LEFT JOIN products p ON p.product_id = r.recommended_product_id"""
+
+RULE_SUMMARY_SQL = "WITH " + ITEMSETS_CTE + """
+SELECT count(*) AS n_rules, avg(lift) AS mean_lift, max(lift) AS max_lift, avg(confidence) AS mean_confidence,
+       avg(support) AS mean_support, count(*) FILTER (WHERE lift > 2) AS n_lift_above_2,
+       count(*) FILTER (WHERE lift > 5) AS n_lift_above_5 FROM rules"""
+
+TOP_ANTECEDENTS_SQL = "WITH " + ITEMSETS_CTE + """,
+c AS (SELECT product_id, count(*) AS n_rules FROM (SELECT unnest(list_distinct(antecedents)) AS product_id FROM rules)
+      GROUP BY product_id),
+r AS (SELECT CAST(row_number() OVER (ORDER BY n_rules DESC, product_id) AS INTEGER) AS rank, * FROM c)
+SELECT r.rank, r.product_id, p.product_name, r.n_rules FROM r LEFT JOIN products p USING (product_id)
+WHERE r.rank <= 10"""
+
+TOP_RULES_SQL = "WITH " + ITEMSETS_CTE + """,
+top AS (SELECT * FROM (
+          SELECT CAST(row_number() OVER (ORDER BY lift DESC, antecedents, consequents) AS INTEGER) AS rank, *
+          FROM rules) WHERE rank <= 20),
+sides AS (
+  SELECT rank, 'a' AS side, unnest(antecedents) AS product_id, unnest(range(len(antecedents))) AS pos FROM top
+  UNION ALL
+  SELECT rank, 'c', unnest(consequents), unnest(range(len(consequents))) FROM top),
+named AS (
+  SELECT s.rank, s.side, string_agg(coalesce(p.product_name, CAST(s.product_id AS VARCHAR)), ' + ' ORDER BY s.pos) AS txt
+  FROM sides s LEFT JOIN products p ON p.product_id = s.product_id GROUP BY s.rank, s.side)
+SELECT t.rank, t.antecedents, t.consequents, t.lift, t.confidence, a.txt || '  →  ' || c.txt AS label
+FROM top t JOIN named a ON a.rank = t.rank AND a.side = 'a' JOIN named c ON c.rank = t.rank AND c.side = 'c'"""
+
+RULE_CATALOG_COVERAGE_SQL = "WITH " + ITEMSETS_CTE + """,
+inr AS (SELECT DISTINCT unnest(list_concat(antecedents, consequents)) AS product_id FROM rules),
+cat AS (SELECT DISTINCT product_id FROM products)
+SELECT (SELECT count(*) FROM cat) AS n_catalog,
+       (SELECT count(*) FROM cat WHERE product_id IN (SELECT product_id FROM inr)) AS n_in_rules,
+       100.0 * (SELECT count(*) FROM cat WHERE product_id IN (SELECT product_id FROM inr)) / (SELECT count(*) FROM cat)
+         AS coverage_pct"""
+
+FAVORITE_PRODUCT_SQL = "WITH " + ITEMSETS_CTE + " SELECT * FROM favorite"
+
+USER_RULE_RECOMMENDATIONS_SQL = "WITH " + ITEMSETS_CTE + " SELECT * FROM user_rule_recs"
