@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cartlens.session import materialize
+
 ITEMSET_COLUMNS = ["items", "n_items", "n_orders", "support"]
 RULE_COLUMNS = ["antecedents", "consequents", "antecedent_support", "consequent_support",
                 "support", "confidence", "lift", "leverage", "conviction", "zhangs_metric",
@@ -56,6 +58,9 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, max_len: in
             .where(F.col("support") >= F.lit(min_support))
             .select("items", F.size("items").cast("int").alias("n_items"),
                     F.col("n_orders").cast("bigint").alias("n_orders"), "support"))
+    # FP-Growth hands back a lazily built table; compute it once so the rule
+    # derivation does not mine again for every use.
+    sets = materialize(sets)
     if sets.isEmpty():
         raise NoFrequentItemsets(f"no itemset reaches support {min_support}")
     return sets

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import prepare
+from cartlens.session import materialize
 from cartlens.sources.tables import Tables
 
 
@@ -24,6 +25,11 @@ def clean(spark: SparkSession, data_dir: str, min_basket_items: int = 2) -> Data
     return prepare.clean_baskets(master(spark, data_dir, "prior"), min_basket_items)
 
 
+def clean_shared(spark: SparkSession, data_dir: str, min_basket_items: int = 2) -> DataFrame:
+    """The clean history computed once, for jobs that read it several times."""
+    return materialize(clean(spark, data_dir, min_basket_items))
+
+
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return prepare.product_catalog(t.products, t.aisles, t.departments)

@@ -73,12 +73,13 @@ def ks_two_sample(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> Da
     return spark.createDataFrame([(res["n_a"], res["n_b"], res["d"], res["p_value"], res["drift"])], schema)
 
 
-def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return common.clean(spark, data_dir), common.master(spark, data_dir, "train")
+def _sides(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    base = clean if clean is not None else common.clean(spark, data_dir)
+    return base, common.master(spark, data_dir, "train")
 
 
-def basket_size_drift_findings(spark, data_dir, alpha: float = 0.05) -> list[M.Finding]:
-    base, cur = _sides(spark, data_dir)
+def basket_size_drift_findings(spark, data_dir, alpha: float = 0.05, clean=None) -> list[M.Finding]:
+    base, cur = _sides(spark, data_dir, clean)
     return M.basket_size_drift(base, cur, alpha)
 
 
@@ -87,8 +88,8 @@ def basket_size_drift(spark: SparkSession, data_dir: str, alpha: float = 0.05) -
     return M.findings_frame(spark, basket_size_drift_findings(spark, data_dir, alpha))
 
 
-def product_frequency_drift_findings(spark, data_dir, alpha: float = 0.05) -> list[M.Finding]:
-    base, cur = _sides(spark, data_dir)
+def product_frequency_drift_findings(spark, data_dir, alpha: float = 0.05, clean=None) -> list[M.Finding]:
+    base, cur = _sides(spark, data_dir, clean)
     return M.product_frequency_drift(base, cur, alpha=alpha)
 
 
@@ -131,12 +132,20 @@ def monitor_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or run_folder(spark, "monitor")
     run_time = dt.datetime.now(dt.timezone.utc)
+    shared: dict[str, DataFrame] = {}
+
+    def clean() -> DataFrame:
+        if "clean" not in shared:
+            shared["clean"] = common.clean_shared(spark, data_dir)
+        return shared["clean"]
+
     sections = {
         "data_quality": lambda: data_quality_findings(spark, data_dir),
         "artifact_health": lambda: artifact_health_findings(spark, data_dir, as_of),
-        "basket_size_drift": lambda: basket_size_drift_findings(spark, data_dir),
-        "product_frequency_drift": lambda: product_frequency_drift_findings(spark, data_dir),
-        "metric_thresholds": lambda: M.metric_thresholds(eval_jobs.evaluate_rule_recommender(spark, data_dir)),
+        "basket_size_drift": lambda: basket_size_drift_findings(spark, data_dir, clean=clean()),
+        "product_frequency_drift": lambda: product_frequency_drift_findings(spark, data_dir, clean=clean()),
+        "metric_thresholds": lambda: M.metric_thresholds(
+            eval_jobs.evaluate_rule_recommender(spark, data_dir, f"{out_dir}/metrics", clean=clean())),
     }
     rows = []
     for section, run in sections.items():

@@ -10,7 +10,7 @@ from cartlens.functions.stats import equal_width_histogram, percentiles
 from cartlens.operators import rules as R
 from cartlens.plans import common
 from cartlens.plans.common import ITEMSETS_CTE
-from cartlens.session import run_folder
+from cartlens.session import materialize, run_folder
 from cartlens.sources import stores
 
 # Rule thresholds used throughout the jobs.
@@ -21,24 +21,25 @@ MAX_LEN = 3
 TOP_K = 10
 
 
-def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.transactions(common.clean(spark, data_dir))
+def mine(clean: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
+         min_lift: float = MIN_LIFT, max_len: int | None = MAX_LEN) -> tuple[DataFrame, DataFrame]:
+    """(itemsets, rules) of a clean history.  The baskets are computed once,
+    since FP-Growth reads them several times."""
+    baskets = materialize(R.transactions(clean).select("items"))
+    n = baskets.count()
+    sets = R.frequent_itemsets(baskets, min_support, max_len, n_baskets=n)
+    return sets, R.association_rules(sets, n, min_confidence, min_lift)
+
+
+def mine_rules(spark: SparkSession, data_dir: str, **kw) -> tuple[DataFrame, DataFrame]:
+    return mine(common.clean(spark, data_dir), **kw)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
                       max_len: int | None = MAX_LEN) -> DataFrame:
     """Product sets of up to ``max_len`` items in at least ``min_support`` of clean baskets."""
-    return R.frequent_itemsets(_baskets(spark, data_dir), min_support, max_len)
-
-
-def mine_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
-               min_confidence: float = MIN_CONFIDENCE, min_lift: float = MIN_LIFT,
-               max_len: int | None = MAX_LEN) -> tuple[DataFrame, DataFrame]:
-    """(itemsets, rules) of the clean history."""
-    baskets = _baskets(spark, data_dir)
-    n = baskets.count()
-    sets = R.frequent_itemsets(baskets, min_support, max_len, n_baskets=n)
-    return sets, R.association_rules(sets, n, min_confidence, min_lift)
+    baskets = materialize(R.transactions(common.clean(spark, data_dir)).select("items"))
+    return R.frequent_itemsets(baskets, min_support, max_len, n_baskets=baskets.count())
 
 
 def association_rules(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
@@ -67,11 +68,6 @@ def cross_sell_rules(spark: SparkSession, data_dir: str, out_dir: str | None = N
                     "lift", "confidence", "support"))
 
 
-def product_rule_lists(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
-    """Ranked companion lists of every seed product, without names."""
-    return R.product_recommendations(association_rules(spark, data_dir), top_k)
-
-
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rule_summary(association_rules(spark, data_dir))
 
@@ -105,11 +101,15 @@ def favorite_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.favorite_product(common.clean(spark, data_dir))
 
 
+def user_rule_recs_of(clean: DataFrame, top_k: int = TOP_K) -> DataFrame:
+    """Rule lists served from each user's favourite product of ``clean``."""
+    _, rules = mine(clean)
+    return R.user_rule_recommendations(R.favorite_product(clean), R.product_recommendations(rules, top_k))
+
+
 def user_rule_recommendations(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
     """Each user's favourite product's rule list (purchased items kept)."""
-    clean = common.clean(spark, data_dir)
-    return R.user_rule_recommendations(R.favorite_product(clean),
-                                       product_rule_lists(spark, data_dir, top_k))
+    return user_rule_recs_of(common.clean_shared(spark, data_dir), top_k)
 
 
 # DuckDB statements of the same results, over views named after the tables.

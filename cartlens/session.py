@@ -67,3 +67,22 @@ def store_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the store for one run of ``job``."""
     return f"{store_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage for the steps that reuse it.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``) this is a
+    reliable checkpoint, which survives the loss of executors; without one
+    the rows are persisted in memory and on local disk instead.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        ensure_checkpoint_dir(spark, folder)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
