@@ -1,0 +1,22 @@
+"""Joins of fact tables to small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is shipped to every task instead of shuffled.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
+                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``fact`` to a dimension, broadcasting the dimension when its row
+    count is within ``max_rows`` and shuffling both sides otherwise.
+
+    Broadcasting keeps the fact table where it is, which also protects the
+    join from hot keys (a staple product in most baskets); the count is a
+    cheap scan of the dimension alone.
+    """
+    side = F.broadcast(dim) if dim.count() <= max_rows else dim
+    return fact.join(side, on=on, how=how)

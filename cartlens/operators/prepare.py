@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cartlens.functions import temporal
+from cartlens.functions.joins import join_dimension
 from cartlens.functions.sampling import exact_sample
 
 MASTER_COLUMNS = [
@@ -68,9 +69,30 @@ def master_table(orders: DataFrame, prior_lines: DataFrame, holdout_lines: DataF
         "order_id", "user_id", "eval_set", "order_number", "order_dow",
         "order_hour_of_day", "days_since_prior_order")
     catalog = product_catalog(products, aisles, departments)
-    return (lines.join(split_orders, on="order_id", how="inner")
-            .join(catalog, on="product_id", how="left")
-            .select(*MASTER_COLUMNS))
+    return join_dimension(lines.join(split_orders, on="order_id", how="inner"), catalog, "product_id").select(
+        *MASTER_COLUMNS)
+
+
+def clean_history(orders: DataFrame, prior_lines: DataFrame, products: DataFrame, aisles: DataFrame,
+                  departments: DataFrame, min_basket_items: int = 2, split: str = "prior") -> DataFrame:
+    """The clean history straight from the raw tables, with one shuffle of the lines.
+
+    Equal to ``clean_baskets(master_table(...))``: order and catalog columns
+    depend only on the order and the product, so repeated lines can be
+    collapsed before the joins.  Lines are partitioned by order once; the
+    deduplication (keyed by order and product), the order join and the
+    basket-size window all reuse that partitioning, and the catalog is
+    broadcast.
+    """
+    lines = prior_lines.select("order_id", "product_id", "add_to_cart_order", "reordered")
+    deduped = dedupe_lines(lines.repartition("order_id"))
+    split_orders = select_split(orders, split).select(
+        "order_id", "user_id", "eval_set", "order_number", "order_dow",
+        "order_hour_of_day", "days_since_prior_order")
+    catalog = product_catalog(products, aisles, departments)
+    joined = join_dimension(deduped.join(split_orders, on="order_id", how="inner"), catalog, "product_id")
+    kept = filter_small_baskets(joined.select(*MASTER_COLUMNS), min_basket_items, distinct_lines=True)
+    return temporal_features(kept)
 
 
 def validate_columns(df: DataFrame, required=REQUIRED_FOR_CLEANING) -> None:
@@ -83,11 +105,23 @@ def dedupe_lines(df: DataFrame, keys=("order_id", "product_id")) -> DataFrame:
     """One row per (order, product): smallest cart position, then smallest
     ``reordered`` with nulls last, then the remaining columns.
 
-    Written as a min over a struct, so Spark runs it as a hash aggregate with
-    map-side combining instead of a sort-based window.
+    For a plain line table the ordering is packed into one long (cart
+    position, null flag, flag) so that Spark runs a code-generated hash
+    aggregate with map-side combining; wider tables use a min over a struct.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c not in ("add_to_cart_order", "reordered")]
+    if not rest and "reordered" in df.columns:
+        packed = (F.col("add_to_cart_order").cast("long") * F.lit(1 << 33)
+                  + F.when(F.col("reordered").isNull(), F.lit(1 << 32)).otherwise(F.lit(0))
+                  + (F.coalesce(F.col("reordered"), F.lit(0)).cast("long") + F.lit(1 << 31)))
+        best = df.groupBy(*keys).agg(F.min(packed).alias("_p"))
+        low = F.col("_p") - F.floor(F.col("_p") / F.lit(1 << 33)) * F.lit(1 << 33)
+        out = {k: F.col(k) for k in keys}
+        out["add_to_cart_order"] = F.floor(F.col("_p") / F.lit(1 << 33)).cast("int")
+        out["reordered"] = F.when(low >= F.lit(1 << 32), F.lit(None).cast("int")).otherwise(
+            (low - F.lit(1 << 31)).cast("int"))
+        return best.select(*[out[c].alias(c) for c in df.columns])
     fields = [F.col("add_to_cart_order").alias("_k0")]
     if "reordered" in df.columns:
         fields += [F.col("reordered").isNull().alias("_k1"), F.col("reordered").alias("_k2")]

@@ -22,7 +22,8 @@ def master(spark: SparkSession, data_dir: str, split: str = "prior") -> DataFram
 
 def clean(spark: SparkSession, data_dir: str, min_basket_items: int = 2) -> DataFrame:
     """The clean history: master of split 'prior', deduplicated, baskets of 2+."""
-    return prepare.clean_baskets(master(spark, data_dir, "prior"), min_basket_items)
+    t = tables(spark, data_dir)
+    return prepare.clean_history(t.orders, t.prior_lines, t.products, t.aisles, t.departments, min_basket_items)
 
 
 def clean_shared(spark: SparkSession, data_dir: str, min_basket_items: int = 2) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cartlens.functions import temporal
+from cartlens.functions.joins import join_dimension
 from cartlens.functions.stats import equal_width_histogram, percentiles
 from cartlens.operators import features as FT
 from cartlens.operators import prepare as P
@@ -204,8 +205,8 @@ def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = common.tables(spark, data_dir)
-    return (t.prior_lines.select("product_id")
-            .join(t.products.select("product_id", "department_id"), on="product_id", how="inner")
+    return (join_dimension(t.prior_lines.select("product_id"), t.products.select("product_id", "department_id"),
+                           "product_id", "inner")
             .groupBy("department_id").agg(F.count(F.lit(1)).alias("n_lines"))
             .join(t.departments.select("department_id", "department"), on="department_id", how="inner")
             .select("department_id", "department", "n_lines")
@@ -216,10 +217,10 @@ def reorder_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean reorder flag per department and weekday over every history line."""
     t = common.tables(spark, data_dir)
     prior = P.select_split(t.orders, "prior").select("order_id", "order_dow")
-    lines = (t.prior_lines.select("order_id", "product_id", "reordered")
-             .join(prior, on="order_id", how="inner")
-             .join(t.products.select("product_id", "department_id"), on="product_id", how="inner")
-             .join(t.departments.select("department_id", "department"), on="department_id", how="inner"))
+    dims = t.products.select("product_id", "department_id").join(
+        t.departments.select("department_id", "department"), on="department_id", how="inner")
+    lines = join_dimension(t.prior_lines.select("order_id", "product_id", "reordered")
+                           .join(prior, on="order_id", how="inner"), dims, "product_id", "inner")
     cells = (lines.where(F.col("order_dow").between(0, 6))
              .groupBy("department_id", "order_dow").agg(F.avg("reordered").alias("_m")))
     depts = lines.select("department_id", "department").distinct()
