@@ -14,6 +14,7 @@ from cartlens.functions.sampling import seeded_hash
 from cartlens.operators import monitoring as M
 from cartlens.operators import profiling as PR
 from cartlens.plans import common
+from cartlens.plans.common import CLEAN_CTE, SCORING_CTE
 from cartlens.plans import evaluation as eval_jobs
 from cartlens.session import run_folder
 from cartlens.sources import stores
@@ -165,3 +166,94 @@ def monitor_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         F.lit(not_ok).alias("n_issues"), F.lit(drift).alias("drift_detected"), "findings")
     stores.save_report(doc, f"{out_dir}/report")
     return report
+
+
+# DuckDB statements of the same results, over views named after the tables.
+NULL_RATE_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"round(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*), 2) AS null_pct FROM {t}"
+    for t in CORE_TABLES for c, _ in SCHEMAS[t])
+
+ARTIFACT_HEALTH_SQL = """
+WITH l AS (SELECT DISTINCT path, length, modification_time FROM model_files),
+k AS (SELECT *, CASE WHEN starts_with(path, 'models/trained/rules/rules_') THEN 'rules'
+                     WHEN starts_with(path, 'models/trained/als/als_') THEN 'als' END AS artifact FROM l),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY artifact
+                                                        ORDER BY modification_time DESC, path DESC) AS r
+                          FROM k WHERE artifact IS NOT NULL) WHERE r = 1),
+want AS (SELECT * FROM (VALUES ('rules', 1.0, 1), ('als', 50.0, 2)) v(artifact, min_kb, ord)),
+f AS (
+  SELECT w.artifact AS subject, 'exists' AS "check", CASE WHEN l.path IS NULL THEN 0.0 ELSE 1.0 END AS value,
+         CAST(NULL AS DOUBLE) AS threshold, CASE WHEN l.path IS NULL THEN 'error' ELSE 'ok' END AS status,
+         coalesce(l.path, 'no ' || w.artifact || ' artifact in the store') AS message
+  FROM want w LEFT JOIN latest l USING (artifact)
+  UNION ALL
+  SELECT l.artifact, 'min_size', l.length / 1024.0, w.min_kb,
+         CASE WHEN l.length / 1024.0 < w.min_kb THEN 'warning' ELSE 'ok' END, printf('%.2f KB', l.length / 1024.0)
+  FROM want w JOIN latest l USING (artifact)
+  UNION ALL
+  SELECT l.artifact, 'max_age', a.days, 90.0, CASE WHEN a.days > 90 THEN 'warning' ELSE 'ok' END,
+         CAST(CAST(a.days AS BIGINT) AS VARCHAR) || ' days old'
+  FROM latest l, LATERAL (SELECT CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(l.modification_time))
+                                            / 86400000000.0) AS DOUBLE) AS days) a)
+SELECT * FROM f
+UNION ALL
+SELECT 'all', 'overall', count(*) FILTER (WHERE status <> 'ok'), NULL,
+       CASE WHEN count(*) FILTER (WHERE "check" = 'exists' AND status = 'error') > 0 THEN 'error'
+            WHEN count(*) FILTER (WHERE status <> 'ok') > 0 THEN 'warning' ELSE 'ok' END,
+       CAST(count(*) FILTER (WHERE status <> 'ok') AS VARCHAR) || ' finding(s) not ok'
+FROM f"""
+
+# Kolmogorov's series for the KS p-value when the samples differ in size.
+_KS_CTE = """
+ks_counts AS (SELECT v, count(*) FILTER (WHERE side = 'a') AS ca, count(*) FILTER (WHERE side = 'b') AS cb
+              FROM ks_input WHERE v IS NOT NULL GROUP BY v),
+ks_cum AS (SELECT sum(ca) OVER w / sum(ca) OVER () AS fa, sum(cb) OVER w / sum(cb) OVER () AS fb,
+                  sum(ca) OVER () AS na, sum(cb) OVER () AS nb
+           FROM ks_counts WINDOW w AS (ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+ks_d AS (SELECT CAST(max(na) AS BIGINT) AS n_a, CAST(max(nb) AS BIGINT) AS n_b, max(abs(fa - fb)) AS d FROM ks_cum),
+ks AS (SELECT n_a, n_b, d,
+              CASE WHEN d * sqrt(n_a * n_b / (n_a + n_b)) < 0.2 THEN 1.0
+                   ELSE least(1.0, greatest(0.0, 2 * (SELECT sum(CASE WHEN j % 2 = 1 THEN 1 ELSE -1 END
+                                                         * exp(-2 * j * j * (d * d * n_a * n_b / (n_a + n_b))))
+                                                      FROM range(1, 201) t(j)))) END AS p_value
+       FROM ks_d)"""
+
+KS_TWO_SAMPLE_SQL = """
+WITH ks_input AS (
+  SELECT 'a' AS side, days_since_prior_order AS v FROM (SELECT DISTINCT * FROM basket_orders WHERE eval_set = 'prior')
+  UNION ALL
+  SELECT 'b', days_since_prior_order FROM (SELECT DISTINCT * FROM basket_orders WHERE eval_set = 'train')),
+""" + _KS_CTE + " SELECT n_a, n_b, d, p_value, p_value < 0.05 AS drift FROM ks"
+
+BASKET_SIZE_DRIFT_SQL = "WITH " + CLEAN_CTE + """,
+train_orders AS (SELECT DISTINCT order_id FROM basket_orders WHERE eval_set = 'train'),
+cur AS (SELECT h.order_id, count(*) AS n FROM holdout_lines h JOIN train_orders USING (order_id) GROUP BY h.order_id),
+base AS (SELECT order_id, count(*) AS n FROM clean GROUP BY order_id),
+ks_input AS (SELECT 'a' AS side, CAST(n AS DOUBLE) AS v FROM base UNION ALL SELECT 'b', n FROM cur),
+""" + _KS_CTE + """
+SELECT 'basket_size' AS subject, 'mean_baseline' AS "check", (SELECT avg(n) FROM base) AS value,
+       CAST(NULL AS DOUBLE) AS threshold, 'ok' AS status, 'mean lines per baseline order' AS message
+UNION ALL SELECT 'basket_size', 'mean_current', (SELECT avg(n) FROM cur), NULL, 'ok', 'mean lines per current order'
+UNION ALL SELECT 'basket_size', 'mean_diff', (SELECT avg(n) FROM cur) - (SELECT avg(n) FROM base), NULL, 'ok',
+                 'current minus baseline'
+UNION ALL SELECT 'basket_size', 'ks_d', d, NULL, 'ok', 'largest CDF gap' FROM ks
+UNION ALL SELECT 'basket_size', 'p_value', p_value, 0.05, CASE WHEN p_value < 0.05 THEN 'warning' ELSE 'ok' END,
+                 CASE WHEN p_value < 0.05 THEN 'drift detected' ELSE 'no drift' END FROM ks"""
+
+METRIC_THRESHOLDS_SQL = "WITH " + SCORING_CTE + """,
+cards AS (SELECT 'FP-Growth' AS model, * FROM rule_card WHERE k = 10),
+m AS (SELECT * FROM (VALUES ('ALS', 1), ('FP-Growth', 2)) v(model, ord)),
+floors AS (SELECT * FROM (VALUES ('precision', 0.01, 1), ('recall', 0.01, 2), ('ndcg', 0.01, 3),
+                                 ('hit_rate', 0.05, 4)) v(metric, floor, o)),
+vals AS (SELECT c.model, f.metric, f.floor,
+                CASE f.metric WHEN 'precision' THEN c.precision WHEN 'recall' THEN c.recall
+                              WHEN 'ndcg' THEN c.ndcg ELSE c.hit_rate END AS v
+         FROM cards c CROSS JOIN floors f)
+SELECT m.model AS subject, 'present' AS "check", CAST(NULL AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS threshold,
+       'warning' AS status, 'no K=10 metrics for ' || m.model AS message
+FROM m WHERE m.model NOT IN (SELECT model FROM cards)
+UNION ALL
+SELECT model, metric, v, floor, CASE WHEN v < floor THEN 'warning' ELSE 'ok' END,
+       metric || '@10 ' || CASE WHEN v < floor THEN 'below floor' ELSE 'ok' END
+FROM vals WHERE v IS NOT NULL"""

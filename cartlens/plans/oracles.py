@@ -1,6 +1,6 @@
 """Index of the DuckDB SQL that restates jobs exactly, by job name."""
 
-from cartlens.plans import evaluation, features, prepare, profiling, rules
+from cartlens.plans import evaluation, features, monitoring, prepare, profiling, rules, streaming
 
 ORACLE_SQL: dict[str, str] = {
     "select_split": prepare.SELECT_SPLIT_SQL,
@@ -66,4 +66,15 @@ ORACLE_SQL: dict[str, str] = {
     "compare_models": evaluation.COMPARE_MODELS_SQL,
     "basket_uplift": evaluation.BASKET_UPLIFT_SQL,
     "aov_lift": evaluation.AOV_LIFT_SQL,
+    "null_profile": profiling.NULL_PROFILE_SQL,
+    "null_rate_matrix": monitoring.NULL_RATE_MATRIX_SQL,
+    "artifact_health": monitoring.ARTIFACT_HEALTH_SQL,
+    "ks_two_sample": monitoring.KS_TWO_SAMPLE_SQL,
+    "basket_size_drift": monitoring.BASKET_SIZE_DRIFT_SQL,
+    "metric_thresholds": monitoring.METRIC_THRESHOLDS_SQL,
+    "streaming_line_ingest": streaming.STREAMING_LINE_INGEST_SQL,
+    "streaming_product_counts": streaming.STREAMING_PRODUCT_COUNTS_SQL,
+    "incremental_history_merge": streaming.INCREMENTAL_HISTORY_MERGE_SQL,
+    "ingest_basket_tables": prepare.INGEST_BASKET_TABLES_SQL,
+    "rule_metric_distribution": rules.RULE_METRIC_DISTRIBUTION_SQL,
 }

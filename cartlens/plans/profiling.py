@@ -492,3 +492,13 @@ SELECT b.stage, g.bin, b.lo + (g.bin - 1) * b.width AS lower, b.lo + g.bin * b.w
        coalesce(binned.c, 0) AS count, coalesce(binned.c, 0) / (b.n * b.width) AS density
 FROM b CROSS JOIN (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31)) g
 LEFT JOIN binned ON binned.stage = b.stage AND binned.bin = g.bin"""
+
+NULL_PROFILE_SQL = "WITH " + MASTER_PRIOR_CTE + ", n AS (SELECT count(*) AS rows FROM master)\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"CASE WHEN (SELECT rows FROM n) = 0 THEN 0.0 "
+    f"ELSE 100.0 * count(*) FILTER (WHERE {c} IS NULL) / (SELECT rows FROM n) END AS null_pct FROM master"
+    for c, t in (("order_id", "bigint"), ("product_id", "bigint"), ("add_to_cart_order", "int"),
+                 ("reordered", "int"), ("user_id", "bigint"), ("eval_set", "string"), ("order_number", "int"),
+                 ("order_dow", "int"), ("order_hour_of_day", "int"), ("days_since_prior_order", "double"),
+                 ("product_name", "string"), ("aisle_id", "bigint"), ("department_id", "bigint"),
+                 ("aisle", "string"), ("department", "string")))

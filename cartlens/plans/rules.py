@@ -160,3 +160,17 @@ SELECT (SELECT count(*) FROM cat) AS n_catalog,
 FAVORITE_PRODUCT_SQL = "WITH " + ITEMSETS_CTE + " SELECT * FROM favorite"
 
 USER_RULE_RECOMMENDATIONS_SQL = "WITH " + ITEMSETS_CTE + " SELECT * FROM user_rule_recs"
+
+RULE_METRIC_DISTRIBUTION_SQL = "WITH " + ITEMSETS_CTE + """,
+long AS (SELECT 'support' AS measure, support AS v FROM rules
+         UNION ALL SELECT 'confidence', confidence FROM rules UNION ALL SELECT 'lift', lift FROM rules),
+b AS (SELECT measure, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi, quantile_cont(v, 0.5) AS median
+      FROM long GROUP BY measure),
+binned AS (SELECT l.measure, least(greatest(CAST(floor((l.v - b.lo) / ((b.hi - b.lo) / 40)) AS INTEGER) + 1, 1), 40)
+                  AS bin, count(*) AS c
+           FROM long l JOIN b USING (measure) GROUP BY 1, 2)
+SELECT b.measure, g.bin, b.lo + (g.bin - 1) * (b.hi - b.lo) / 40 AS lower, b.lo + g.bin * (b.hi - b.lo) / 40 AS upper,
+       coalesce(binned.c, 0) AS count, b.median
+FROM b CROSS JOIN (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 41)) g
+LEFT JOIN binned ON binned.measure = b.measure AND binned.bin = g.bin"""

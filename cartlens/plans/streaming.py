@@ -46,3 +46,19 @@ def incremental_history_merge(spark: SparkSession, data_dir: str, out_dir: str |
     store.apply("batch-odd", lines.where(~even))
     store.apply("batch-odd", lines.where(~even))
     return store.read()
+
+
+# DuckDB statements of the same results, over views named after the tables.
+STREAMING_LINE_INGEST_SQL = """
+SELECT order_id, product_id, min(add_to_cart_order) AS add_to_cart_order, count(*) AS n_copies
+FROM prior_lines GROUP BY order_id, product_id"""
+
+STREAMING_PRODUCT_COUNTS_SQL = """
+SELECT l.product_id, any_value(p.product_name) AS product_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE l.reordered = 1) AS n_reordered, count(*) FILTER (WHERE l.reordered IS NULL) AS n_null_flag
+FROM prior_lines l LEFT JOIN products p USING (product_id) GROUP BY l.product_id"""
+
+INCREMENTAL_HISTORY_MERGE_SQL = """
+WITH o AS (SELECT DISTINCT order_id, user_id FROM basket_orders WHERE eval_set = 'prior')
+SELECT o.user_id, l.product_id, count(*) AS frequency, 1 + 40.0 * count(*) AS confidence
+FROM prior_lines l JOIN o USING (order_id) GROUP BY o.user_id, l.product_id"""
