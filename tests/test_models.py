@@ -58,7 +58,7 @@ def test_blocked_scoring_across_many_blocks(spark):
     q = spark.createDataFrame([(i, rng.normal(size=3).tolist(), []) for i in range(50)],
                               "query_id bigint, vec array<double>, exclude array<bigint>")
     it = spark.createDataFrame([(j, rng.normal(size=3).tolist()) for j in range(70)], "item_id bigint, vec array<double>")
-    small = A.blocked_top_k(q, it, 5, query_block_rows=7, item_block_rows=9).collect()
+    small = A.blocked_top_k(q, it, 5, query_block_rows=7, item_block_rows=9, max_broadcast_cells=0).collect()
     whole = A.blocked_top_k(q, it, 5).collect()
     key = lambda rows: sorted((r["query_id"], r["rank"], r["item_id"]) for r in rows)
     assert key(small) == key(whole)
@@ -102,3 +102,11 @@ def test_indexed_interactions_feed_als_ids(spark):
     freq = spark.createDataFrame([(10, 5, 2), (30, 5, 1), (10, 7, 4)], "user_id bigint, product_id bigint, purchase_count bigint")
     got = sorted(tuple(r) for r in FT.indexed_interactions(freq).collect())
     assert got == [(10, 5, 0, 0, 2), (10, 7, 0, 1, 4), (30, 5, 1, 0, 1)]
+
+
+def test_ties_go_to_the_smaller_id(spark):
+    q = spark.createDataFrame([(1, [1.0, 0.0], [])], "query_id bigint, vec array<double>, exclude array<bigint>")
+    it = spark.createDataFrame([(j, [1.0, 0.0]) for j in range(20, 0, -1)], "item_id bigint, vec array<double>")
+    for cells in (0, 10**9):
+        got = A.blocked_top_k(q, it, 3, item_block_rows=6, max_broadcast_cells=cells).orderBy("rank").collect()
+        assert [r["item_id"] for r in got] == [1, 2, 3]
