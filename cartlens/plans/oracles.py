@@ -77,4 +77,5 @@ ORACLE_SQL: dict[str, str] = {
     "incremental_history_merge": streaming.INCREMENTAL_HISTORY_MERGE_SQL,
     "ingest_basket_tables": prepare.INGEST_BASKET_TABLES_SQL,
     "rule_metric_distribution": rules.RULE_METRIC_DISTRIBUTION_SQL,
+    "distribution_histograms": profiling.DISTRIBUTION_HISTOGRAMS_SQL,
 }

@@ -302,6 +302,30 @@ def approx_basket_quantiles(spark: SparkSession, data_dir: str,
         F.col("value").cast("bigint").alias("value"), "n_orders")
 
 
+def _series_histogram(values: DataFrame, series: str, bins: int, clip: float | None) -> DataFrame:
+    v = values.where(F.col("v").isNotNull())
+    clipped = v.select(F.least("v", F.lit(float(clip))).alias("v") if clip is not None else F.col("v"))
+    hist = equal_width_histogram(clipped, "v", bins)
+    stats = v.agg(F.avg("v").alias("mean"), percentiles(F.col("v"), [0.5])[0].alias("median"))
+    return _one_row_join([hist, stats]).select(F.lit(series).alias("series"), F.col("bin").cast("int").alias("bin"),
+                                                "lower", "upper", "count", "mean", "median")
+
+
+def distribution_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histograms of order gaps (32 bins), product reorder rates
+    (40 bins), history orders per user and mean gap per user (both clipped at
+    30, 30 bins), each with the mean and median of its unclipped values."""
+    t = common.tables(spark, data_dir)
+    gaps = t.orders.dropDuplicates(["order_id"]).select(F.col("days_since_prior_order").alias("v"))
+    rates = (t.prior_lines.groupBy("product_id").agg(F.avg("reordered").alias("v")))
+    act = _user_activity(t.orders)
+    return _union([
+        _series_histogram(gaps, "order_gap", 32, None),
+        _series_histogram(rates.select("v"), "product_reorder_rate", 40, None),
+        _series_histogram(act.select(F.col("n_orders").cast("double").alias("v")), "user_orders", 30, 30),
+        _series_histogram(act.select(F.col("mean_gap").alias("v")), "user_mean_gap", 30, 30)])
+
+
 # DuckDB statements of the same results, over views named after the tables.
 _RAW_SIZES = "sizes AS (SELECT order_id, count(DISTINCT product_id) AS size FROM prior_lines GROUP BY order_id)"
 _PRIOR_ORDERS = "prior_orders AS (SELECT DISTINCT * FROM basket_orders WHERE eval_set = 'prior')"
@@ -502,3 +526,33 @@ NULL_PROFILE_SQL = "WITH " + MASTER_PRIOR_CTE + ", n AS (SELECT count(*) AS rows
                  ("order_dow", "int"), ("order_hour_of_day", "int"), ("days_since_prior_order", "double"),
                  ("product_name", "string"), ("aisle_id", "bigint"), ("department_id", "bigint"),
                  ("aisle", "string"), ("department", "string")))
+
+
+def _histogram_sql(series: str, source: str, bins: int, clip: str) -> str:
+    return f"""
+SELECT '{series}' AS series, g.bin, w.lo + (g.bin - 1) * w.width AS lower, w.lo + g.bin * w.width AS upper,
+       coalesce(b.n, 0) AS count, (SELECT avg(v) FROM {source} WHERE v IS NOT NULL) AS mean,
+       (SELECT quantile_cont(v, 0.5) FROM {source} WHERE v IS NOT NULL) AS median
+FROM (SELECT CAST(min({clip}) AS DOUBLE) AS lo, (CAST(max({clip}) AS DOUBLE) - min({clip})) / {bins} AS width
+      FROM {source} WHERE v IS NOT NULL) w
+CROSS JOIN (SELECT CAST(range AS INTEGER) AS bin FROM range(1, {bins + 1})) g
+LEFT JOIN (SELECT CASE WHEN w2.width = 0 THEN 1
+                  ELSE least(greatest(CAST(floor(({clip} - w2.lo) / w2.width) AS INTEGER) + 1, 1), {bins}) END AS bin,
+                  count(*) AS n
+           FROM {source},
+                (SELECT CAST(min({clip}) AS DOUBLE) AS lo, (CAST(max({clip}) AS DOUBLE) - min({clip})) / {bins} AS width
+                 FROM {source} WHERE v IS NOT NULL) w2
+           WHERE v IS NOT NULL GROUP BY 1) b ON b.bin = g.bin"""
+
+
+DISTRIBUTION_HISTOGRAMS_SQL = "WITH " + _PRIOR_ORDERS + """,
+gaps AS (SELECT days_since_prior_order AS v FROM (SELECT DISTINCT * FROM basket_orders)),
+rates AS (SELECT avg(reordered) AS v FROM prior_lines GROUP BY product_id),
+act AS (SELECT CAST(count(DISTINCT order_id) AS DOUBLE) AS n_orders, avg(days_since_prior_order) AS mean_gap
+        FROM prior_orders GROUP BY user_id),
+user_orders AS (SELECT n_orders AS v FROM act),
+user_gap AS (SELECT mean_gap AS v FROM act)
+""" + " UNION ALL ".join([_histogram_sql("order_gap", "gaps", 32, "v"),
+                          _histogram_sql("product_reorder_rate", "rates", 40, "v"),
+                          _histogram_sql("user_orders", "user_orders", 30, "least(v, 30.0)"),
+                          _histogram_sql("user_mean_gap", "user_gap", 30, "least(v, 30.0)")])
