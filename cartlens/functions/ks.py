@@ -1,7 +1,7 @@
 """Two-sample Kolmogorov-Smirnov test.
 
 The statistic D is computed in Spark from counts per distinct value, so
-ties are grouped and the running sums only see the distinct values.  The
+ties are grouped; the running sums over the values are range-partitioned.  The
 p-value needs only (n, m, D) and is evaluated on those three numbers.
 """
 
@@ -11,7 +11,8 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+
+from cartlens.functions.stats import cumulative_counts
 
 
 def ks_statistic(a: DataFrame, b: DataFrame, value: str) -> tuple[int, int, float]:
@@ -20,14 +21,13 @@ def ks_statistic(a: DataFrame, b: DataFrame, value: str) -> tuple[int, int, floa
     vb = b.select(F.col(value).cast("double").alias("v"), F.lit(0).alias("_a"), F.lit(1).alias("_b"))
     counts = (va.unionByName(vb).where(F.col("v").isNotNull())
               .groupBy("v").agg(F.sum("_a").alias("ca"), F.sum("_b").alias("cb")))
-    # Running sums over the distinct values, which are few for counts and shares.
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.select("v", F.sum("ca").over(w).alias("ra"), F.sum("cb").over(w).alias("rb"),
-                        F.sum("ca").over(Window.partitionBy()).alias("na"),
-                        F.sum("cb").over(Window.partitionBy()).alias("nb"))
-    row = cum.agg(F.max("na").alias("na"), F.max("nb").alias("nb"),
-                  F.max(F.abs(F.try_divide(F.col("ra"), F.col("na")) - F.try_divide(F.col("rb"), F.col("nb"))))
-                  .alias("d")).first()
+    cum = cumulative_counts(counts, "v", ["ca", "cb"])
+    totals = counts.agg(F.sum("ca").alias("na"), F.sum("cb").alias("nb")).first()
+    na, nb = (totals["na"] or 0), (totals["nb"] or 0)
+    if not na or not nb:
+        return int(na), int(nb), 0.0
+    row = cum.agg(F.max(F.abs(F.col("cum_ca") / F.lit(float(na)) - F.col("cum_cb") / F.lit(float(nb)))).alias("d"),
+                  F.lit(na).alias("na"), F.lit(nb).alias("nb")).first()
     n_a = int(row["na"] or 0)
     n_b = int(row["nb"] or 0)
     d = float(row["d"]) if row["d"] is not None and n_a and n_b else 0.0

@@ -3,6 +3,7 @@ and describe-style statistics, all as aggregates that Spark runs in parallel."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -71,3 +72,49 @@ def row_rank(order: Sequence[Column], partition: Sequence[str] = ()) -> Column:
     """row_number over a (partitioned) total order."""
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return F.row_number().over(w)
+
+
+def cumulative_counts(counts: DataFrame, value: str, count_cols: Sequence[str]) -> DataFrame:
+    """Running sums of ``count_cols`` over ascending ``value`` (one row per value).
+
+    Rows are range-partitioned on the value, summed cumulatively inside each
+    partition and shifted by the totals of the partitions before it, so no
+    task ever holds more than its own range.  Adds ``cum_<col>`` columns.
+    """
+    spark = counts.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n_parts, value).withColumn("_part", F.spark_partition_id())
+    local_w = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select(value, *count_cols, "_part", *[F.sum(c).over(local_w).alias(f"_l_{c}") for c in count_cols])
+    totals = ranged.groupBy("_part").agg(F.min(value).alias("_first"), *[F.sum(c).alias(f"_t_{c}") for c in count_cols])
+    # One row per partition: a handful of rows, so one ordered pass is cheap.
+    before = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                       for c in count_cols])
+    joined = local.join(F.broadcast(offsets), on="_part", how="inner")
+    return joined.select(value, *count_cols, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}")
+                                               for c in count_cols])
+
+
+def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:
+    """Exact quantiles interpolated at position q*(n-1), computed from running
+    counts per distinct value; suited to continuous columns with very many
+    distinct values, where a per-group value map would not fit one task."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("c"))
+    cum = cumulative_counts(counts, col, ["c"])
+    n = cum.agg(F.max("cum_c")).first()[0]
+    if not n:
+        return [None for _ in qs]
+    aggs, spans = [], []
+    for i, q in enumerate(qs):
+        pos = float(q) * (n - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        spans.append((pos - lo))
+        aggs.append(F.min(F.when(F.col("cum_c") > lo, F.col(col))).alias(f"_lo{i}"))
+        aggs.append(F.min(F.when(F.col("cum_c") > hi, F.col(col))).alias(f"_hi{i}"))
+    row = cum.agg(*aggs).first()
+    out = []
+    for i, frac in enumerate(spans):
+        a, b = float(row[f"_lo{i}"]), float(row[f"_hi{i}"])
+        out.append(a + (b - a) * frac)
+    return out

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from cartlens.functions.stats import percentiles
+from cartlens.functions.stats import exact_quantiles
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -80,11 +80,16 @@ def range_validation(master: DataFrame) -> DataFrame:
 
 
 def describe_series(df: DataFrame, col: str, series: str) -> DataFrame:
+    """Count, mean, sample std, min, quartiles and max of one column.  The
+    quartiles come from distributed running counts, so a continuous column
+    with a value per user never has to fit in one task."""
     c = F.col(col).cast("double")
-    p25, p50, p75 = percentiles(c, [0.25, 0.5, 0.75])
-    return df.agg(F.lit(series).alias("series"), F.count(c).alias("n"), F.avg(c).alias("mean"),
-                  F.stddev_samp(c).alias("std"), F.min(c).alias("min"), p25.alias("p25"),
-                  p50.alias("p50"), p75.alias("p75"), F.max(c).alias("max"))
+    values = df.select(c.alias("v"))
+    p25, p50, p75 = exact_quantiles(values, "v", [0.25, 0.5, 0.75])
+    return values.agg(F.lit(series).alias("series"), F.count("v").alias("n"), F.avg("v").alias("mean"),
+                      F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+                      F.lit(p25).cast("double").alias("p25"), F.lit(p50).cast("double").alias("p50"),
+                      F.lit(p75).cast("double").alias("p75"), F.max("v").alias("max"))
 
 
 def product_line_counts(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 
 from cartlens.functions import temporal
 from cartlens.functions.joins import join_dimension
-from cartlens.functions.stats import equal_width_histogram, percentiles
+from cartlens.functions.stats import equal_width_histogram, exact_quantiles, percentiles
 from cartlens.operators import features as FT
 from cartlens.operators import prepare as P
 from cartlens.operators import profiling as PR
@@ -306,7 +306,8 @@ def _series_histogram(values: DataFrame, series: str, bins: int, clip: float | N
     v = values.where(F.col("v").isNotNull())
     clipped = v.select(F.least("v", F.lit(float(clip))).alias("v") if clip is not None else F.col("v"))
     hist = equal_width_histogram(clipped, "v", bins)
-    stats = v.agg(F.avg("v").alias("mean"), percentiles(F.col("v"), [0.5])[0].alias("median"))
+    median = exact_quantiles(v, "v", [0.5])[0]
+    stats = v.agg(F.avg("v").alias("mean"), F.lit(median).cast("double").alias("median"))
     return _one_row_join([hist, stats]).select(F.lit(series).alias("series"), F.col("bin").cast("int").alias("bin"),
                                                 "lower", "upper", "count", "mean", "median")
 

@@ -84,3 +84,24 @@ def test_ndcg_matches_definition(spark):
     dcg = sum(1 / math.log2(r + 1) for r in hits)
     idcg = sum(1 / math.log2(r + 1) for r in range(1, min(len(truth), k) + 1))
     assert _score(spark, recs, truth, k)[2] == pytest.approx(dcg / idcg)
+
+
+def test_exact_quantiles_match_linear_interpolation(spark):
+    import numpy as np
+    from cartlens.functions.stats import exact_quantiles
+    rng = np.random.default_rng(11)
+    values = np.round(rng.gamma(2.0, 3.0, size=3001), 3)
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double").repartition(7)
+    got = exact_quantiles(df, "v", [0.0, 0.1, 0.25, 0.5, 0.9, 1.0])
+    want = np.quantile(values, [0.0, 0.1, 0.25, 0.5, 0.9, 1.0])
+    assert np.allclose(got, want)
+
+
+def test_cumulative_counts_across_partitions(spark):
+    from cartlens.functions.stats import cumulative_counts
+    df = spark.createDataFrame([(v, v % 3) for v in range(500)], "v bigint, c bigint")
+    rows = sorted(tuple(r) for r in cumulative_counts(df, "v", ["c"]).collect())
+    running = 0
+    for v, c, cum in rows:
+        running += c
+        assert cum == running
