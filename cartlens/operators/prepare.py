@@ -172,17 +172,28 @@ def sample_orders(df: DataFrame, n: int | None = 200_000, seed: int = 42) -> Dat
     return df.join(chosen, on="order_id", how="left_semi")
 
 
-def sample_rows(df: DataFrame, n: int = 100_000, seed: int = 42, halves: bool = False) -> DataFrame:
-    """Exactly min(n, rows) rows chosen by a seeded hash; repeated rows are
-    told apart by their occurrence number.  With ``halves`` the sample is cut
-    into two halves (``half`` 1 or 2) whose sizes differ by at most one."""
-    cols = list(df.columns)
-    numbered = df.withColumn("_occ", F.row_number().over(
-        Window.partitionBy(*cols).orderBy(*[F.col(c) for c in cols])))
-    picked = exact_sample(numbered, n, seed, hash_col="_h")
+def sample_rows(df: DataFrame, n: int = 100_000, seed: int = 42, halves: bool = False,
+                row_id: list[str] | None = None) -> DataFrame:
+    """Exactly min(n, rows) rows chosen by a seeded hash.  With ``halves`` the
+    sample is cut into two halves (``half`` 1 or 2) whose sizes differ by at
+    most one.
+
+    ``row_id`` names columns that identify a row whatever the partitioning
+    (for a Parquet scan, its file path and row index); each row is then
+    hashed on its own.  Without them, repeated rows are told apart by their
+    occurrence number, which needs the copies of a row together in one task.
+    """
+    cols = [c for c in df.columns if c not in (row_id or [])]
+    if row_id:
+        keyed = df
+    else:
+        keyed = df.withColumn("_occ", F.row_number().over(
+            Window.partitionBy(*cols).orderBy(*[F.col(c) for c in cols])))
+    picked = exact_sample(keyed, n, seed, hash_col="_h")
     if halves:
         # The sample is bounded by n, so one ordered pass over it is cheap.
-        half = F.ntile(2).over(Window.orderBy("_h", *cols, "_occ"))
+        ident = row_id or ["_occ"]
+        half = F.ntile(2).over(Window.orderBy("_h", *cols, *ident))
         return picked.withColumn("half", half.cast("int")).select(*cols, "half")
     return picked.withColumn("half", F.lit(None).cast("int")).select(*cols, "half")
 

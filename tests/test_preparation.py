@@ -167,3 +167,18 @@ def test_dense_index_has_no_gaps(spark):
     idx = FT.dense_index(ids, "x", "i").collect()
     pairs = sorted((r["x"], r["i"]) for r in idx)
     assert [i for _, i in pairs] == list(range(1000))
+
+
+def test_sample_rows_job_is_exact_and_repeatable(spark, data_root):
+    import os
+    from cartlens.plans import prepare as jobs
+    folder = os.path.join(data_root, "sf0.001")
+    a = jobs.sample_rows(spark, folder, n=1000, seed=5, halves=True).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        b = jobs.sample_rows(spark, folder, n=1000, seed=5, halves=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(a) == 1000
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert abs(sum(r["half"] == 1 for r in a) - 500) <= 1
