@@ -75,17 +75,19 @@ def master_table(orders: DataFrame, prior_lines: DataFrame, holdout_lines: DataF
 
 def clean_history(orders: DataFrame, prior_lines: DataFrame, products: DataFrame, aisles: DataFrame,
                   departments: DataFrame, min_basket_items: int = 2, split: str = "prior") -> DataFrame:
-    """The clean history straight from the raw tables, with one shuffle of the lines.
+    """The clean history straight from the raw tables.
 
     Equal to ``clean_baskets(master_table(...))``: order and catalog columns
     depend only on the order and the product, so repeated lines can be
-    collapsed before the joins.  Lines are partitioned by order once; the
-    deduplication (keyed by order and product), the order join and the
-    basket-size window all reuse that partitioning, and the catalog is
-    broadcast.
+    collapsed before the joins, with map-side combining so that even a huge
+    group of copies never meets in one task.  The deduplicated lines are
+    then partitioned by order once; the order join and the basket-size
+    window reuse that partitioning, and the catalog is broadcast.
     """
     lines = prior_lines.select("order_id", "product_id", "add_to_cart_order", "reordered")
-    deduped = dedupe_lines(lines.repartition("order_id"))
+    # Collapse repeated lines first (map-side, before any shuffle), then
+    # cluster by order: an order then holds at most one row per product.
+    deduped = dedupe_lines(lines).repartition("order_id")
     split_orders = select_split(orders, split).select(
         "order_id", "user_id", "eval_set", "order_number", "order_dow",
         "order_hour_of_day", "days_since_prior_order")
@@ -140,13 +142,18 @@ def filter_small_baskets(df: DataFrame, min_items: int = 2, distinct_lines: bool
     """Keep every row of orders with at least ``min_items`` distinct products.
 
     With ``distinct_lines`` the input already has one row per (order, product)
-    and a plain window count is enough; otherwise distinct products are
-    counted per order (baskets are small, so the per-order set is too).
+    and a window count per order is enough (an order then holds at most one
+    row per catalog product).  Otherwise distinct products per order are
+    counted by aggregation (repeated lines collapse map-side) and the rows of
+    qualifying orders are kept with a semi-join.
     """
-    w = Window.partitionBy("order_id")
-    n_items = (F.count(F.lit(1)).over(w) if distinct_lines
-               else F.size(F.collect_set("product_id").over(w)))
-    return df.withColumn("_n_items", n_items).where(F.col("_n_items") >= min_items).drop("_n_items")
+    if distinct_lines:
+        n_items = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+        return df.withColumn("_n_items", n_items).where(F.col("_n_items") >= min_items).drop("_n_items")
+    sizes = (df.select("order_id", "product_id").distinct()
+             .groupBy("order_id").agg(F.count(F.lit(1)).alias("_n_items"))
+             .where(F.col("_n_items") >= min_items).select("order_id"))
+    return df.join(sizes, on="order_id", how="left_semi")
 
 
 def temporal_features(df: DataFrame) -> DataFrame:
