@@ -74,13 +74,35 @@ def ks_two_sample(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> Da
     return spark.createDataFrame([(res["n_a"], res["n_b"], res["d"], res["p_value"], res["drift"])], schema)
 
 
-def _sides(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    base = clean if clean is not None else common.clean(spark, data_dir)
-    return base, common.master(spark, data_dir, "train")
+class UnreadableBaseline(RuntimeError):
+    """A stored drift baseline exists but cannot be read."""
+
+
+def _sides(spark: SparkSession, data_dir: str, clean: DataFrame | None = None,
+           baseline_path: str | None = None) -> tuple[DataFrame | None, DataFrame]:
+    """(baseline, current) lines.  The baseline is the clean history, or a
+    stored clean table when ``baseline_path`` is given (None if it is absent)."""
+    current = common.master(spark, data_dir, "train")
+    if baseline_path is not None:
+        if not stores.path_exists(spark, baseline_path):
+            return None, current
+        try:
+            base = spark.read.parquet(baseline_path).select("order_id", "product_id")
+        except Exception as exc:  # present but not a readable table
+            raise UnreadableBaseline(f"cannot read baseline {baseline_path}: {type(exc).__name__}") from exc
+        return base, current
+    return (clean if clean is not None else common.clean(spark, data_dir)), current
+
+
+def _no_baseline(subject: str) -> list[M.Finding]:
+    return [M.Finding(subject, "baseline", None, None, "warning", "no baseline table")]
 
 
-def basket_size_drift_findings(spark, data_dir, alpha: float = 0.05, clean=None) -> list[M.Finding]:
-    base, cur = _sides(spark, data_dir, clean)
+def basket_size_drift_findings(spark, data_dir, alpha: float = 0.05, clean=None,
+                               baseline_path: str | None = None) -> list[M.Finding]:
+    base, cur = _sides(spark, data_dir, clean, baseline_path)
+    if base is None:
+        return _no_baseline("basket_size")
     return M.basket_size_drift(base, cur, alpha)
 
 
@@ -89,8 +111,11 @@ def basket_size_drift(spark: SparkSession, data_dir: str, alpha: float = 0.05) -
     return M.findings_frame(spark, basket_size_drift_findings(spark, data_dir, alpha))
 
 
-def product_frequency_drift_findings(spark, data_dir, alpha: float = 0.05, clean=None) -> list[M.Finding]:
-    base, cur = _sides(spark, data_dir, clean)
+def product_frequency_drift_findings(spark, data_dir, alpha: float = 0.05, clean=None,
+                                     baseline_path: str | None = None) -> list[M.Finding]:
+    base, cur = _sides(spark, data_dir, clean, baseline_path)
+    if base is None:
+        return _no_baseline("product_share")
     return M.product_frequency_drift(base, cur, alpha=alpha)
 
 
@@ -123,11 +148,13 @@ REPORT_SCHEMA = T.StructType([T.StructField("section", T.StringType())] + list(M
 
 
 def monitor_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   as_of: str = AS_OF) -> DataFrame:
+                   as_of: str = AS_OF, baseline_path: str | None = None) -> DataFrame:
     """Run every monitoring section, roll the findings into one status, save JSON.
 
     A section that raises becomes a single 'section_failed' error row; the
-    other sections still run.  The saved report carries its UTC run time,
+    other sections still run.  With ``baseline_path`` the drift sections
+    compare against that stored clean table: a missing one is a warning, an
+    unreadable one fails its section.  The saved report carries its UTC run time,
     the overall status, the issue count, a real boolean drift flag and the
     findings.
     """
@@ -143,8 +170,10 @@ def monitor_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     sections = {
         "data_quality": lambda: data_quality_findings(spark, data_dir),
         "artifact_health": lambda: artifact_health_findings(spark, data_dir, as_of),
-        "basket_size_drift": lambda: basket_size_drift_findings(spark, data_dir, clean=clean()),
-        "product_frequency_drift": lambda: product_frequency_drift_findings(spark, data_dir, clean=clean()),
+        "basket_size_drift": lambda: basket_size_drift_findings(
+            spark, data_dir, clean=None if baseline_path else clean(), baseline_path=baseline_path),
+        "product_frequency_drift": lambda: product_frequency_drift_findings(
+            spark, data_dir, clean=None if baseline_path else clean(), baseline_path=baseline_path),
         "metric_thresholds": lambda: M.metric_thresholds(
             eval_jobs.evaluate_rule_recommender(spark, data_dir, f"{out_dir}/metrics", clean=clean())),
     }

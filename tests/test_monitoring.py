@@ -107,3 +107,33 @@ def test_metric_floors_and_missing_model(spark):
     assert found[("FP-Growth", "precision")].status == "warning"
     assert found[("FP-Growth", "recall")].status == "ok"
     assert ("FP-Growth", "hit_rate") not in found
+
+
+def test_stored_baseline_missing_or_unreadable(spark, data_root, tmp_dir):
+    import os
+    import pytest
+    folder = os.path.join(data_root, "sf0.001")
+    missing = jobs.basket_size_drift_findings(spark, folder, baseline_path=f"{tmp_dir}/absent")
+    assert [(f.check, f.status) for f in missing] == [("baseline", "warning")]
+    bad = f"{tmp_dir}/bad"
+    os.makedirs(bad)
+    with open(f"{bad}/part-0.parquet", "w") as fh:
+        fh.write("not parquet")  # made-up broken file for the test
+    with pytest.raises(Exception):
+        jobs.basket_size_drift_findings(spark, folder, baseline_path=bad)
+
+
+def test_report_marks_failed_sections_and_rolls_up(spark, data_root, tmp_dir):
+    import os
+    folder = os.path.join(data_root, "sf0.001")
+    bad = f"{tmp_dir}/bad"
+    os.makedirs(bad)
+    with open(f"{bad}/part-0.parquet", "w") as fh:
+        fh.write("not parquet")  # made-up broken file for the test
+    rows = jobs.monitor_report(spark, folder, out_dir=f"{tmp_dir}/out", baseline_path=bad).collect()
+    by = {(r["section"], r["check"]): r for r in rows}
+    assert by[("basket_size_drift", "section_failed")]["status"] == "error"
+    assert by[("overall", "status")]["status"] == "error"
+    assert by[("overall", "status")]["message"] == str(sum(1 for r in rows if r["status"] != "ok" and r["section"] != "overall"))
+    report = spark.read.json(f"{tmp_dir}/out/report").first()
+    assert report["status"] == "error" and isinstance(report["drift_detected"], bool)
