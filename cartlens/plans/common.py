@@ -26,9 +26,14 @@ def clean(spark: SparkSession, data_dir: str, min_basket_items: int = 2) -> Data
     return prepare.clean_history(t.orders, t.prior_lines, t.products, t.aisles, t.departments, min_basket_items)
 
 
-def clean_shared(spark: SparkSession, data_dir: str, min_basket_items: int = 2) -> DataFrame:
-    """The clean history computed once, for jobs that read it several times."""
-    return materialize(clean(spark, data_dir, min_basket_items))
+SHARED_CLEAN_COLUMNS = ("order_id", "product_id", "user_id")
+
+
+def clean_shared(spark: SparkSession, data_dir: str, min_basket_items: int = 2,
+                 columns=SHARED_CLEAN_COLUMNS) -> DataFrame:
+    """The clean history computed once for jobs that read it several times,
+    keeping only the columns those jobs use so the stored copy stays small."""
+    return materialize(clean(spark, data_dir, min_basket_items).select(*columns))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

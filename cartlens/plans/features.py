@@ -42,7 +42,7 @@ def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cooccurrence(spark: SparkSession, data_dir: str, top_n: int = 50) -> DataFrame:
-    return FT.cooccurrence(common.clean(spark, data_dir), top_n)
+    return FT.cooccurrence(common.clean_shared(spark, data_dir), top_n)
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
