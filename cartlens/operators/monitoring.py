@@ -125,6 +125,10 @@ def overall_quality(findings: list[Finding], unreadable: list[str]) -> Finding:
 ARTIFACTS = {"rules": ("models/trained/rules/rules_", 1.0), "als": ("models/trained/als/als_", 50.0)}
 
 
+def spark_tz(df: DataFrame) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+
 def artifact_health(listing: DataFrame, as_of: str, max_age_days: float = 90.0,
                     artifacts=ARTIFACTS) -> list[Finding]:
     """Latest artifact per kind: exists, large enough, fresh enough."""
@@ -133,7 +137,10 @@ def artifact_health(listing: DataFrame, as_of: str, max_age_days: float = 90.0,
     for name, (prefix, _) in artifacts.items():
         cond = F.col("path").startswith(prefix)
         kind = F.when(cond, F.lit(name)) if kind is None else kind.when(cond, F.lit(name))
-    as_of_ts = F.to_timestamp(F.lit(as_of))
+    # A time without an offset is read as UTC, whatever the session time zone.
+    has_zone = any(z in as_of[10:] for z in ("+", "-", "Z"))
+    as_of_ts = F.lit(as_of).cast("timestamp") if has_zone else F.to_utc_timestamp(
+        F.lit(as_of).cast("timestamp"), spark_tz(listing))
     latest = (lst.withColumn("artifact", kind).where(F.col("artifact").isNotNull())
               .groupBy("artifact")
               .agg(F.max(F.struct("modification_time", "path", "length")).alias("_l"))

@@ -20,7 +20,7 @@ from cartlens.session import run_folder
 from cartlens.sources import stores
 from cartlens.sources.tables import CORE_TABLES, SCHEMAS, apply_schema, read_raw
 
-AS_OF = "2027-01-01 00:00:00"
+AS_OF = "2027-01-01 00:00:00+00:00"
 
 
 def _profiles(spark: SparkSession, data_dir: str):

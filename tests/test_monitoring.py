@@ -137,3 +137,13 @@ def test_report_marks_failed_sections_and_rolls_up(spark, data_root, tmp_dir):
     assert by[("overall", "status")]["message"] == str(sum(1 for r in rows if r["status"] != "ok" and r["section"] != "overall"))
     report = spark.read.json(f"{tmp_dir}/out/report").first()
     assert report["status"] == "error" and isinstance(report["drift_detected"], bool)
+
+
+def test_artifact_age_ignores_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        a = _by_key(M.artifact_health(_listing(spark, 90), "2027-01-01 00:00:00"))
+        b = _by_key(M.artifact_health(_listing(spark, 90), "2027-01-01 00:00:00+00:00"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert a[("rules", "max_age")].value == b[("rules", "max_age")].value
