@@ -68,12 +68,6 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int,
     return out.drop("_g")
 
 
-def row_rank(order: Sequence[Column], partition: Sequence[str] = ()) -> Column:
-    """row_number over a (partitioned) total order."""
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return F.row_number().over(w)
-
-
 def cumulative_counts(counts: DataFrame, value: str, count_cols: Sequence[str]) -> DataFrame:
     """Running sums of ``count_cols`` over ascending ``value`` (one row per value).
 
