@@ -110,3 +110,17 @@ def test_ties_go_to_the_smaller_id(spark):
     for cells in (0, 10**9):
         got = A.blocked_top_k(q, it, 3, item_block_rows=6, max_broadcast_cells=cells).orderBy("rank").collect()
         assert [r["item_id"] for r in got] == [1, 2, 3]
+
+
+def test_als_scorecard_on_planted_holdout(spark):
+    from cartlens.operators import evaluation as EV
+    interactions = _planted(spark)
+    model, users, items = A.train_als(interactions, rank=4, max_iter=10, reg_param=0.01, seed=1)
+    uf, pf = A.factor_tables(model, users, items)
+    recs = A.user_recommendations(uf, pf, interactions.select("user_id", "product_id"), k=3)
+    truth = spark.createDataFrame([(u, [(u % 2) * 100 + 1 + u % 8]) for u in range(40)],
+                                  "user_id bigint, relevant array<bigint>")
+    products = spark.createDataFrame([(p,) for p in range(1, 9)] + [(100 + p,) for p in range(1, 9)], "product_id bigint")
+    card = {r["k"]: r for r in EV.evaluate_model(recs, truth, products, (1, 3)).collect()}
+    assert card[1]["hit_rate"] == 1.0 and card[1]["precision"] == 1.0
+    assert card[3]["recall"] == 1.0 and card[3]["n_users"] == 40
