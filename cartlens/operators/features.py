@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
+from cartlens.functions.joins import join_dimension
 from cartlens.functions.stats import percentiles
 
 
@@ -79,7 +80,8 @@ def indexed_interactions(freq: DataFrame, value_col: str = "purchase_count") ->
     cells = user_item_matrix(freq, value_col)
     users = dense_index(cells, "user_id", "user_idx")
     items = dense_index(cells, "product_id", "product_idx")
-    return (cells.join(users, on="user_id", how="inner").join(items, on="product_id", how="inner")
+    with_users = cells.join(users, on="user_id", how="inner")
+    return (join_dimension(with_users, items, "product_id", "inner")
             .select("user_id", "product_id", "user_idx", "product_idx", "value"))
 
 
@@ -175,7 +177,7 @@ def encode_transactions(transactions: DataFrame) -> DataFrame:
     """Multi-hot encoding: each order's vocabulary indices and the vocabulary size."""
     vocab = dense_index(transactions.select(F.explode("items").alias("product_id")), "product_id", "idx")
     size = vocab.count()
-    enc = (transactions.select("order_id", F.explode("items").alias("product_id"))
-           .join(vocab, on="product_id", how="inner")
+    enc = (join_dimension(transactions.select("order_id", F.explode("items").alias("product_id")),
+                          vocab, "product_id", "inner")
            .groupBy("order_id").agg(F.sort_array(F.collect_list("idx")).alias("indices")))
     return enc.select("order_id", "indices", F.lit(size).cast("int").alias("vocab_size"))
