@@ -54,7 +54,8 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int,
               .withColumn("_lo2", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - pad_equal).otherwise(F.col("_lo")))
               .withColumn("_hi2", F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + pad_equal).otherwise(F.col("_hi")))
               .withColumn("_w", (F.col("_hi2") - F.col("_lo2")) / F.lit(bins)))
-    joined = per_value.join(bounds, on=g, how="inner")
+    # One bounds row per group; the groups are the caller's few categories.
+    joined = per_value.join(F.broadcast(bounds), on=g, how="inner")
     raw_bin = F.floor((F.col(value).cast("double") - F.col("_lo2")) / F.col("_w")).cast("int") + 1
     binned = (joined.withColumn("bin", F.when(F.col("_w") > 0, F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)))
                                 .otherwise(F.lit(1)))

@@ -139,8 +139,8 @@ def cooccurrence(clean: DataFrame, top_n: int = 50) -> DataFrame:
     full grid (diagonal 0, absent pairs 0) is then assembled from the sums.
     """
     top = top_products(clean, top_n)
-    slots = (clean.select("order_id", "product_id").distinct()
-             .join(top.select("product_id", "slot"), on="product_id", how="inner")
+    slots = (join_dimension(clean.select("order_id", "product_id").distinct(),
+                            top.select("product_id", "slot"), "product_id", "inner")
              .groupBy("order_id").agg(F.collect_list("slot").alias("slots")))
     n_slots = top_n
     partial = slots.select("slots").mapInPandas(_gram_batches(n_slots), schema=_GRAM_SCHEMA)

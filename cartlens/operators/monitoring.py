@@ -202,7 +202,7 @@ def top_shares(lines: DataFrame, n: int) -> DataFrame:
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("c"))
     total = lines.agg(F.count(F.lit(1)).alias("t")).withColumn("_k", F.lit(0))
     top = counts.orderBy(F.col("c").desc(), F.col("product_id").asc()).limit(n)
-    return (top.withColumn("_k", F.lit(0)).join(total, on="_k")
+    return (top.withColumn("_k", F.lit(0)).join(F.broadcast(total), on="_k")
             .select("product_id", (F.col("c") / F.col("t")).alias("share")))
 
 

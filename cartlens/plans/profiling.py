@@ -120,11 +120,12 @@ def box_summary(spark: SparkSession, data_dir: str, clip: int = 40) -> DataFrame
         "iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    joined = sizes.withColumn("_k", F.lit(0)).join(quart.withColumn("_k", F.lit(0)), on="_k", how="inner")
+    # quart is a global aggregate: exactly one row, so it is broadcast.
+    joined = sizes.withColumn("_k", F.lit(0)).join(F.broadcast(quart.withColumn("_k", F.lit(0))), on="_k", how="inner")
     whiskers = joined.groupBy("q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("whisker_low"),
         F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("whisker_high"))
-    outl = (joined.join(whiskers.select("whisker_low", "whisker_high", F.lit(0).alias("_k")), on="_k")
+    outl = (joined.join(F.broadcast(whiskers.select("whisker_low", "whisker_high", F.lit(0).alias("_k"))), on="_k")
             .agg(F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high")))
                  .alias("n_outliers")))
     return _one_row_join([whiskers, outl]).select("q1", "median", "q3", "iqr", "whisker_low",
@@ -138,7 +139,7 @@ def basket_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     quart = sizes.agg(q1.alias("q1"), q3.alias("q3"), F.max("size").alias("max_size"),
                       F.count(F.lit(1)).alias("n_orders"))
     quart = quart.withColumn("fence", F.col("q3") + 3 * (F.col("q3") - F.col("q1")))
-    joined = sizes.withColumn("_k", F.lit(0)).join(quart.withColumn("_k", F.lit(0)), on="_k", how="inner")
+    joined = sizes.withColumn("_k", F.lit(0)).join(F.broadcast(quart.withColumn("_k", F.lit(0))), on="_k", how="inner")
     return (joined.groupBy("q1", "q3", "fence", "max_size", "n_orders")
             .agg(F.count_if(F.col("size") > F.col("fence")).alias("n_outliers"))
             .select("q1", "q3", "fence", "max_size", "n_orders", "n_outliers",
@@ -168,7 +169,7 @@ def _concentration(lines: DataFrame, share: float) -> DataFrame:
     totals = ranked.agg(F.count(F.lit(1)).alias("n_products"), F.sum("n_lines").alias("n_lines"))
     totals = totals.withColumn("top_n", F.floor(F.lit(share) * F.col("n_products")).cast("bigint"))
     joined = ranked.select("rank", F.col("n_lines").alias("_nl"), F.lit(0).alias("_k")).join(
-        totals.withColumn("_k", F.lit(0)), on="_k", how="inner")
+        F.broadcast(totals.withColumn("_k", F.lit(0))), on="_k", how="inner")
     return (joined.groupBy("n_products", "top_n", "n_lines")
             .agg(F.sum(F.when(F.col("rank") <= F.col("top_n"), F.col("_nl")).otherwise(0)).alias("_top"))
             .select("n_products", "top_n", F.col("n_lines").cast("bigint").alias("n_lines"),
