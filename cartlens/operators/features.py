@@ -7,10 +7,12 @@ rule miner consume.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,11 @@ from cartlens.functions.joins import join_dimension
 from cartlens.functions.stats import percentiles
 
 
+# Task-side helpers of this module travel with the tasks themselves, so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def purchase_frequency(clean: DataFrame) -> DataFrame:
     """Per user and product: purchases with a known flag, reorders and their ratio."""
     return (clean.groupBy("user_id", "product_id")
