@@ -3,9 +3,10 @@ shared folders that jobs use for checkpoints and written tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "cartlens.store.dir"
 
@@ -24,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "cartlens",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -33,23 +35,29 @@ def build_session(master: str | None = None, app_name: str = "cartlens",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None if unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, set on the session's context.
+
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local session,
+    whose tasks share the machine's disk, gets a temporary folder when none is
+    named; elsewhere a missing setting is an error.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="cartlens-checkpoints-")
+    context.setCheckpointDir(folder)
+    return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
-    current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+def is_local(spark: SparkSession) -> bool:
+    """Whether tasks run inside the driver's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def store_root(spark: SparkSession) -> str:
@@ -69,20 +77,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{store_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage for the steps that reuse it.
 
-    With a checkpoint folder configured (``spark.checkpoint.dir``) this is a
-    reliable checkpoint, which survives the loss of executors; without one
-    the rows are persisted in memory and on local disk instead.
+    The rows go to the shared checkpoint folder, so they survive the loss of
+    executors.  With ``spark.cleaner.referenceTracking.cleanCheckpoints`` on,
+    Spark removes the files once nothing refers to the frame any more.
     """
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        ensure_checkpoint_dir(spark, folder)
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
