@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+
+from cartlens.functions.ordering import running_totals
 
 
 def percentiles(col: Column, qs: Sequence[float]) -> list[Column]:
@@ -70,25 +71,8 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int,
 
 
 def cumulative_counts(counts: DataFrame, value: str, count_cols: Sequence[str]) -> DataFrame:
-    """Running sums of ``count_cols`` over ascending ``value`` (one row per value).
-
-    Rows are range-partitioned on the value, summed cumulatively inside each
-    partition and shifted by the totals of the partitions before it, so no
-    task ever holds more than its own range.  Adds ``cum_<col>`` columns.
-    """
-    spark = counts.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, value).withColumn("_part", F.spark_partition_id())
-    local_w = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.select(value, *count_cols, "_part", *[F.sum(c).over(local_w).alias(f"_l_{c}") for c in count_cols])
-    totals = ranged.groupBy("_part").agg(F.min(value).alias("_first"), *[F.sum(c).alias(f"_t_{c}") for c in count_cols])
-    # One row per partition: a handful of rows, so one ordered pass is cheap.
-    before = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                                       for c in count_cols])
-    joined = local.join(F.broadcast(offsets), on="_part", how="inner")
-    return joined.select(value, *count_cols, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}")
-                                               for c in count_cols])
+    """Running sums of ``count_cols`` over ascending ``value`` (one row per value), as ``cum_<col>`` columns."""
+    return running_totals(counts.select(value, *count_cols), [value], {f"cum_{c}": F.col(c) for c in count_cols})
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:

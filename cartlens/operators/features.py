@@ -7,26 +7,14 @@ rule miner consume.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql import Window
 
-from cartlens.functions.joins import join_dimension
+from cartlens.functions.ordering import running_totals
 from cartlens.functions.stats import percentiles
 
 
-# Task-side helpers of this module travel with the tasks themselves, so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def purchase_frequency(clean: DataFrame) -> DataFrame:
     """Per user and product: purchases with a known flag, reorders and their ratio."""
     return (clean.groupBy("user_id", "product_id")
@@ -66,20 +54,9 @@ def user_item_matrix(df: DataFrame, value_col: str = "purchase_count") -> DataFr
 
 
 def dense_index(ids: DataFrame, id_col: str, idx_col: str) -> DataFrame:
-    """Zero-based rank of each distinct id in ascending order, computed without a
-    single-partition window: ids are range-partitioned, ranked inside each
-    partition, and shifted by the sizes of the partitions before them."""
-    distinct = ids.select(id_col).distinct()
-    spark = ids.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (distinct.repartitionByRange(n_parts, id_col)
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(id_col)) - 1)
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min(id_col).alias("_first"))
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.select("_part", "_offset"), on="_part", how="inner")
-            .select(id_col, (F.col("_local") + F.col("_offset")).cast("int").alias(idx_col)))
+    """Zero-based rank of each distinct id in ascending order."""
+    ranked = running_totals(ids.select(id_col).distinct(), [id_col], {"_rank": F.lit(1)})
+    return ranked.select(id_col, (F.col("_rank") - 1).cast("int").alias(idx_col))
 
 
 def indexed_interactions(freq: DataFrame, value_col: str = "purchase_count") -> DataFrame:
@@ -88,7 +65,7 @@ def indexed_interactions(freq: DataFrame, value_col: str = "purchase_count") ->
     users = dense_index(cells, "user_id", "user_idx")
     items = dense_index(cells, "product_id", "product_idx")
     with_users = cells.join(users, on="user_id", how="inner")
-    return (join_dimension(with_users, items, "product_id", "inner")
+    return (with_users.join(items, "product_id", "inner")
             .select("user_id", "product_id", "user_idx", "product_idx", "value"))
 
 
@@ -120,38 +97,19 @@ def top_products(lines: DataFrame, n: int) -> DataFrame:
         Window.orderBy(F.col("n_lines").desc(), F.col("product_id").asc())) - 1).cast("int"))
 
 
-_GRAM_SCHEMA = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()),
-                             T.StructField("n", T.LongType())])
-
-
-def _gram_batches(n_slots: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram = np.zeros((n_slots, n_slots), dtype=np.int64)
-        for pdf in batches:
-            for slots in pdf["slots"]:
-                idx = np.asarray(slots, dtype=np.int64)
-                if idx.size:
-                    gram[np.ix_(idx, idx)] += 1
-        a, b = np.nonzero(gram)
-        yield pd.DataFrame({"a": a.astype("int32"), "b": b.astype("int32"), "n": gram[a, b]})
-    return run
-
-
 def cooccurrence(clean: DataFrame, top_n: int = 50) -> DataFrame:
     """Orders holding each pair of the ``top_n`` most purchased products.
 
-    Each order becomes a short list of top-product slots; every task adds the
-    outer products of its orders into one top_n x top_n count matrix and
-    emits only that matrix, so no per-order pairs are ever shuffled.  The
-    full grid (diagonal 0, absent pairs 0) is then assembled from the sums.
+    Each order becomes a short list of top-product slots, whose pairs are
+    counted in each task before the shuffle: at most top_n x top_n groups.  The
+    full grid (diagonal 0, absent pairs 0) is then assembled from the counts.
     """
     top = top_products(clean, top_n)
-    slots = (join_dimension(clean.select("order_id", "product_id").distinct(),
-                            top.select("product_id", "slot"), "product_id", "inner")
+    slots = (clean.select("order_id", "product_id").distinct().join(top.select("product_id", "slot"), "product_id", "inner")
              .groupBy("order_id").agg(F.collect_list("slot").alias("slots")))
     n_slots = top_n
-    partial = slots.select("slots").mapInPandas(_gram_batches(n_slots), schema=_GRAM_SCHEMA)
-    counts = partial.groupBy("a", "b").agg(F.sum("n").alias("n"))
+    counts = (slots.select("slots", F.explode("slots").alias("a")).select("a", F.explode("slots").alias("b"))
+              .groupBy("a", "b").agg(F.count("*").alias("n")))
     # The grid holds top_n x top_n cells: every top product against every slot.
     grid = (top.select(F.col("slot").alias("a"), F.col("product_id").alias("product_a"),
                        F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))).alias("b"))
@@ -184,7 +142,6 @@ def encode_transactions(transactions: DataFrame) -> DataFrame:
     """Multi-hot encoding: each order's vocabulary indices and the vocabulary size."""
     vocab = dense_index(transactions.select(F.explode("items").alias("product_id")), "product_id", "idx")
     size = vocab.count()
-    enc = (join_dimension(transactions.select("order_id", F.explode("items").alias("product_id")),
-                          vocab, "product_id", "inner")
+    enc = (transactions.select("order_id", F.explode("items").alias("product_id")).join(vocab, "product_id", "inner")
            .groupBy("order_id").agg(F.sort_array(F.collect_list("idx")).alias("indices")))
     return enc.select("order_id", "indices", F.lit(size).cast("int").alias("vocab_size"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cartlens.functions import temporal
-from cartlens.functions.joins import join_dimension
 from cartlens.functions.sampling import exact_sample
 
 MASTER_COLUMNS = [
@@ -53,24 +52,32 @@ def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFra
             .select("product_id", "product_name", "aisle_id", "aisle", "department_id", "department"))
 
 
+def add_catalog(lines: DataFrame, products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
+    """Lines with their product's catalog columns.
+
+    The tables are joined one by one, so that the planner knows the size of
+    each and ships it to the lines while it is under the broadcast threshold.
+    """
+    return (lines.join(products.select("product_id", "product_name", "aisle_id", "department_id"), "product_id", "left")
+            .join(aisles.select("aisle_id", "aisle"), "aisle_id", "left")
+            .join(departments.select("department_id", "department"), "department_id", "left"))
+
+
 def master_table(orders: DataFrame, prior_lines: DataFrame, holdout_lines: DataFrame,
                  products: DataFrame, aisles: DataFrame, departments: DataFrame,
                  split: str = "prior") -> DataFrame:
     """The 15-column fact table: lines of one split, their order and names.
 
     Lines are inner-joined to the split's orders (lines of unknown orders or
-    another split drop out) and left-joined to the catalog dimensions.  The
-    catalog join is left to the planner: it broadcasts the catalog while its
-    measured size is under the broadcast threshold and shuffles otherwise.
+    another split drop out) and left-joined to the catalog dimensions.
     """
     lines = lines_for_split(split, prior_lines, holdout_lines).select(
         "order_id", "product_id", "add_to_cart_order", "reordered")
     split_orders = select_split(orders, split).select(
         "order_id", "user_id", "eval_set", "order_number", "order_dow",
         "order_hour_of_day", "days_since_prior_order")
-    catalog = product_catalog(products, aisles, departments)
-    return join_dimension(lines.join(split_orders, on="order_id", how="inner"), catalog, "product_id").select(
-        *MASTER_COLUMNS)
+    joined = lines.join(split_orders, on="order_id", how="inner")
+    return add_catalog(joined, products, aisles, departments).select(*MASTER_COLUMNS)
 
 
 def clean_history(orders: DataFrame, prior_lines: DataFrame, products: DataFrame, aisles: DataFrame,
@@ -82,7 +89,7 @@ def clean_history(orders: DataFrame, prior_lines: DataFrame, products: DataFrame
     collapsed before the joins, with map-side combining so that even a huge
     group of copies never meets in one task.  The deduplicated lines are
     then partitioned by order once; the order join and the basket-size
-    window reuse that partitioning, and the catalog is broadcast.
+    window reuse that partitioning.
     """
     lines = prior_lines.select("order_id", "product_id", "add_to_cart_order", "reordered")
     # Collapse repeated lines first (map-side, before any shuffle), then
@@ -91,8 +98,7 @@ def clean_history(orders: DataFrame, prior_lines: DataFrame, products: DataFrame
     split_orders = select_split(orders, split).select(
         "order_id", "user_id", "eval_set", "order_number", "order_dow",
         "order_hour_of_day", "days_since_prior_order")
-    catalog = product_catalog(products, aisles, departments)
-    joined = join_dimension(deduped.join(split_orders, on="order_id", how="inner"), catalog, "product_id")
+    joined = add_catalog(deduped.join(split_orders, on="order_id", how="inner"), products, aisles, departments)
     kept = filter_small_baskets(joined.select(*MASTER_COLUMNS), min_basket_items, distinct_lines=True)
     return temporal_features(kept)
 

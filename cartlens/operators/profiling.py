@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
+from cartlens.functions.ordering import running_totals
 from cartlens.functions.stats import exact_quantiles
 
 
@@ -97,18 +97,6 @@ def product_line_counts(lines: DataFrame) -> DataFrame:
 
 
 def ranked_counts(counts: DataFrame, value: str = "n_lines", key: str = "product_id") -> DataFrame:
-    """Dense popularity rank 1..n by count descending, then id, without a global
-    single-task window: counts are range-partitioned on the sort key and each
-    partition's ranks are shifted by the sizes of the partitions before it."""
-    spark = counts.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Popularity rank 1..n by count descending, then id, for any number of keys."""
     keyed = counts.withColumn("_neg", -F.col(value))
-    ranged = keyed.repartitionByRange(n_parts, "_neg", key).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy("_neg", key)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
-                                       F.min(F.struct("_neg", key)).alias("_first"))
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.select("_part", "_offset"), on="_part", how="inner")
-            .withColumn("rank", (F.col("_local") + F.col("_offset")).cast("bigint"))
-            .drop("_neg", "_part", "_local", "_offset"))
+    return running_totals(keyed, ["_neg", key], {"rank": F.lit(1).cast("bigint")}).drop("_neg")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from cartlens.functions.joins import join_dimension
 from cartlens.session import materialize
 
 ITEMSET_COLUMNS = ["items", "n_items", "n_orders", "support"]
@@ -198,7 +197,6 @@ def user_rule_recommendations(favorites: DataFrame, product_recs: DataFrame) ->
     """Serve each user the rule list of their favourite product."""
     # Rule lists are bounded by the rule table; broadcasting them keeps users
     # whose favourite is a staple product from meeting in one partition.
-    return (join_dimension(favorites.select("user_id", F.col("product_id").alias("seed")),
-                           product_recs.withColumnRenamed("product_id", "seed"), "seed", "inner")
+    return (favorites.select("user_id", F.col("product_id").alias("seed")).join(product_recs.withColumnRenamed("product_id", "seed"), "seed", "inner")
             .select("user_id", "rank", F.col("recommended_product_id").alias("product_id"),
                     "lift", "confidence", "support"))

@@ -10,8 +10,12 @@ from cartlens.session import materialize
 from cartlens.sources.tables import Tables
 
 
+FORMAT_CONF = "cartlens.tables.format"
+
+
 def tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir)
+    """The tables of a data folder, as Parquet or in the format that ``cartlens.tables.format`` names (csv)."""
+    return Tables(spark, data_dir, spark.conf.get(FORMAT_CONF, "parquet"))
 
 
 def master(spark: SparkSession, data_dir: str, split: str = "prior") -> DataFrame:

@@ -182,7 +182,7 @@ def monitor_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         try:
             found = run()
         except Exception as exc:  # one failing section must not stop the report
-            found = [M.Finding(section, "section_failed", None, None, "error", f"{type(exc).__name__}: {exc}"[:500])]
+            found = [M.Finding(section, "section_failed", None, None, "error", f"{type(exc).__name__}: {exc}")]
         rows += [(section, *f.row()) for f in found]
     not_ok = sum(1 for r in rows if r[5] != "ok")
     overall = M.worst(r[5] for r in rows)

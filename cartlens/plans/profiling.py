@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cartlens.functions import temporal
-from cartlens.functions.joins import join_dimension
 from cartlens.functions.stats import equal_width_histogram, exact_quantiles, percentiles
 from cartlens.operators import features as FT
 from cartlens.operators import prepare as P
@@ -206,8 +205,7 @@ def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = common.tables(spark, data_dir)
-    return (join_dimension(t.prior_lines.select("product_id"), t.products.select("product_id", "department_id"),
-                           "product_id", "inner")
+    return (t.prior_lines.select("product_id").join(t.products.select("product_id", "department_id"), "product_id", "inner")
             .groupBy("department_id").agg(F.count(F.lit(1)).alias("n_lines"))
             .join(t.departments.select("department_id", "department"), on="department_id", how="inner")
             .select("department_id", "department", "n_lines")
@@ -220,8 +218,8 @@ def reorder_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     prior = P.select_split(t.orders, "prior").select("order_id", "order_dow")
     dims = t.products.select("product_id", "department_id").join(
         t.departments.select("department_id", "department"), on="department_id", how="inner")
-    lines = join_dimension(t.prior_lines.select("order_id", "product_id", "reordered")
-                           .join(prior, on="order_id", how="inner"), dims, "product_id", "inner")
+    lines = (t.prior_lines.select("order_id", "product_id", "reordered")
+                           .join(prior, on="order_id", how="inner")).join(dims, "product_id", "inner")
     cells = (lines.where(F.col("order_dow").between(0, 6))
              .groupBy("department_id", "order_dow").agg(F.avg("reordered").alias("_m")))
     depts = lines.select("department_id", "department").distinct()
@@ -260,7 +258,7 @@ def basket_size_shift(spark: SparkSession, data_dir: str, bins: int = 30, clip:
     raw = FT.basket_sizes(common.master(spark, data_dir, "prior")).withColumn("stage", F.lit("raw"))
     cln = FT.basket_sizes(common.clean(spark, data_dir)).withColumn("stage", F.lit("clean"))
     sizes = raw.unionByName(cln).select("stage", F.least("size", F.lit(clip)).alias("v"))
-    hist = equal_width_histogram(sizes, "v", bins, group_cols=["stage"])
+    hist = equal_width_histogram(sizes, "v", bins, group_cols=["stage"], pad_equal=0.5)
     n = sizes.groupBy("stage").agg(F.count(F.lit(1)).alias("_orders"))
     return (hist.join(n, on="stage", how="inner")
             .select("stage", F.col("bin").cast("int").alias("bin"), "lower", "upper", "count",

@@ -78,13 +78,19 @@ def apply_schema(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def uncastable(df: DataFrame, name: str) -> list[tuple[str, str]]:
+    """Declared columns of ``name``, with their types, that hold a value which the type cannot take."""
+    types = {c: t.simpleString() for c, t in SCHEMAS[name]}
+    bad = df.agg(*[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).alias(c) for c, t in types.items()])
+    found = bad.first().asDict()
+    return [(c, t) for c, t in types.items() if found[c]]
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a table as stored, without casts."""
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return (spark.read.schema(struct_schema(name))
-                .option("header", True).option("escape", '"')
-                .option("mode", "FAILFAST").option("enforceSchema", False).csv(path))
+        return spark.read.option("header", True).option("escape", '"').csv(path)
     return spark.read.format(fmt).load(path)
 
 

@@ -3,6 +3,8 @@ per-product purchase counts, both restartable from their checkpoints."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,16 @@ def product_counts(lines: DataFrame) -> DataFrame:
 
 def ingest_lines(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run (or resume) the deduplicating ingest and return the line table."""
+    """Run (or resume) the deduplicating ingest, write the line table and return it.
+
+    ``out_dir`` gets the changes of every micro-batch and, in a new folder for
+    each run, the table with one row per order and product.
+    """
     agg = dedup_line_counts(line_stream(spark, source, max_files_per_trigger))
-    run_update_stream(agg, out_dir, checkpoint)
-    return read_line_table(spark, out_dir)
+    run_update_stream(agg, f"{out_dir}/changes", checkpoint)
+    published = f"{out_dir}/lines-{uuid.uuid4().hex[:12]}"
+    read_line_table(spark, f"{out_dir}/changes").write.parquet(published)
+    return spark.read.parquet(published)
 
 
 def read_line_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import SparkSession
 LINE_COLUMNS = ("order_id bigint, user_id bigint, product_id bigint, reordered int, order_dow int, "
                 "order_hour_of_day int, add_to_cart_order int, days_since_prior_order double, order_number int")
 
-# Four orders of three users: (order, user, number, dow, hour, gap, products, reordered flags).
+# Made-up orders: (order, user, number, weekday, hour, days since the last, products, reordered flags).
 ORDERS = [
-    (1, 10, 2, 1, 10, 7.0, [101, 102, 103], [1, 0, 1]),
-    (2, 20, 5, 3, 14, 14.0, [101, 104], [1, 0]),
-    (3, 30, 1, 5, 8, None, [101], [0]),
-    (4, 10, 3, 0, 20, 3.0, [105, 106, 107], [1, 1, 0]),
+    (501, 71, 6, 2, 9, 20.0, [31, 32], [0, 1]),
+    (502, 72, 3, 1, 22, 5.0, [31, 33, 34, 35], [1, 0, 0, 1]),
+    (503, 72, 4, 6, 2, 0.0, [32, 36, 37], [1, 0, 0]),
+    (504, 73, 1, 4, 13, None, [37], [0]),
 ]
 
 
@@ -32,4 +32,4 @@ def df_with_duplicates(spark: SparkSession):
 
 
 def df_missing_columns(spark: SparkSession):
-    return spark.createDataFrame([(1, 10, 101), (2, 20, 102)], "order_id bigint, user_id bigint, product_id bigint")
+    return spark.createDataFrame([(501, 71, 31)], "order_id bigint, user_id bigint, product_id bigint")

@@ -18,13 +18,13 @@ def test_validation_names_missing_columns(spark):
 
 
 def test_dedupe_removes_repeated_line(spark):
-    assert P.dedupe_lines(df_with_duplicates(spark)).count() == 9
+    assert P.dedupe_lines(df_with_duplicates(spark)).count() == 10
 
 
 def test_dedupe_keeps_clean_input_and_columns(spark):
     df = sample_df(spark)
     out = P.dedupe_lines(df)
-    assert out.count() == 9
+    assert out.count() == 10
     assert out.columns == df.columns
 
 
@@ -38,14 +38,14 @@ def test_dedupe_keeps_smallest_cart_position_then_flag(spark):
 
 def test_small_baskets_min_two(spark):
     out = P.filter_small_baskets(sample_df(spark), 2)
-    assert out.count() == 8
-    assert sorted(r[0] for r in out.select("order_id").distinct().collect()) == [1, 2, 4]
+    assert out.count() == 9
+    assert sorted(r[0] for r in out.select("order_id").distinct().collect()) == [501, 502, 503]
 
 
 def test_small_baskets_min_three(spark):
     out = P.filter_small_baskets(sample_df(spark), 3)
-    assert out.count() == 6
-    assert sorted(r[0] for r in out.select("order_id").distinct().collect()) == [1, 4]
+    assert out.count() == 7
+    assert sorted(r[0] for r in out.select("order_id").distinct().collect()) == [502, 503]
 
 
 def test_small_baskets_count_distinct_products(spark):
@@ -66,9 +66,9 @@ def test_temporal_columns_and_values(spark):
     assert {"is_weekend", "time_of_day", "days_bucket"} <= set(out.columns)
     per_order = {r["order_id"]: (r["is_weekend"], r["time_of_day"], r["days_bucket"])
                  for r in out.select("order_id", "is_weekend", "time_of_day", "days_bucket").distinct().collect()}
-    assert per_order == {1: (1, "mañana", "semana"), 2: (0, "tarde", "quincenal"),
-                         3: (0, "mañana", None), 4: (1, "noche", "semana")}
-    assert out.count() == 9
+    assert per_order == {501: (0, "mañana", "mensual"), 502: (1, "noche", "semana"),
+                         503: (0, "madrugada", "mismo_día"), 504: (0, "tarde", None)}
+    assert out.count() == 10
 
 
 def test_temporal_edges(spark):
@@ -103,8 +103,8 @@ def test_sample_orders_repeatable_across_partitioning(spark):
 
 def test_sample_orders_passes_through(spark):
     df = sample_df(spark)
-    assert P.sample_orders(df, 10).count() == 9
-    assert P.sample_orders(df, None).count() == 9
+    assert P.sample_orders(df, 10).count() == 10
+    assert P.sample_orders(df, None).count() == 10
 
 
 def test_sample_rows_exact_and_halves(spark):
@@ -122,7 +122,7 @@ def test_sample_rows_exact_and_halves(spark):
 def test_purchase_frequency_pairs(spark):
     out = FT.purchase_frequency(sample_df(spark))
     rows = out.collect()
-    assert len(rows) == 9
+    assert len(rows) == 10
     assert all(r["purchase_count"] == 1 for r in rows)
     assert set(out.columns) >= {"purchase_count", "reorder_count", "reorder_rate"}
     assert all(0 <= r["reorder_rate"] <= 1 for r in rows)
@@ -131,26 +131,26 @@ def test_purchase_frequency_pairs(spark):
 def test_basket_size_stats(spark):
     r = FT.basket_size_stats(sample_df(spark)).first()
     assert r["n_orders"] == 4
-    assert r["mean"] == pytest.approx(2.25)
-    assert r["std"] == pytest.approx(0.957427, abs=1e-6)
-    assert (r["min"], r["p25"], r["p50"], r["p75"], r["p95"], r["max"]) == (1, 1.75, 2.5, 3, 3, 3)
+    assert r["mean"] == pytest.approx(2.5)
+    assert r["std"] == pytest.approx(1.290994, abs=1e-6)
+    assert (r["min"], r["p25"], r["p50"], r["p75"], r["p95"], r["max"]) == pytest.approx((1, 1.75, 2.5, 3.25, 3.85, 4))
 
 
 def test_matrix_sparsity(spark):
     df = sample_df(spark)
     basket = FT.matrix_sparsity(FT.basket_matrix(df), "basket", "order_id", "product_id").first()
     assert (basket["n_rows"], basket["n_cols"]) == (4, 7)
-    assert basket["sparsity"] == pytest.approx(0.678571, abs=1e-6)
+    assert basket["sparsity"] == pytest.approx(0.642857, abs=1e-6)
     ui = FT.matrix_sparsity(FT.user_item_matrix(df), "ui", "user_id", "product_id", "value").first()
     assert (ui["n_rows"], ui["n_cols"]) == (3, 7)
-    assert ui["sparsity"] == pytest.approx(0.571429, abs=1e-6)
+    assert ui["sparsity"] == pytest.approx(0.523810, abs=1e-6)
 
 
 def test_cooccurrence_grid(spark):
     rows = FT.cooccurrence(sample_df(spark), 50).collect()
     assert len(rows) == 49
-    assert sum(1 for r in rows if r["n_orders"] == 1) == 14
-    assert sum(1 for r in rows if r["n_orders"] == 0) == 35
+    assert sum(1 for r in rows if r["n_orders"] == 1) == 20
+    assert sum(1 for r in rows if r["n_orders"] == 0) == 29
     cells = {(r["product_a"], r["product_b"]): r["n_orders"] for r in rows}
     assert all(cells[(a, b)] == cells[(b, a)] for a, b in cells)
 
@@ -163,10 +163,42 @@ def test_clean_pipeline_drops_single_item_orders(spark):
 
 
 def test_dense_index_has_no_gaps(spark):
-    ids = spark.range(0, 1000).select((F.col("id") * 7 + 3).alias("x"))
-    idx = FT.dense_index(ids, "x", "i").collect()
-    pairs = sorted((r["x"], r["i"]) for r in idx)
-    assert [i for _, i in pairs] == list(range(1000))
+    ids = spark.range(0, 200_000).select((F.col("id") * 7 + 3).alias("x"))
+    idx = FT.dense_index(ids, "x", "i").where(F.col("i") != (F.col("x") - 3) / 7)
+    assert idx.count() == 0
+
+
+@pytest.mark.parametrize("partitions", [8, 16, 200])
+def test_popularity_ranks_are_exact_for_many_products(spark, partitions):
+    from cartlens.operators.profiling import ranked_counts
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        # The 300,000 products sell 100,000 down to 1 times, three of each.
+        counts = spark.range(300_000).select(F.col("id").alias("product_id"), (100_000 - F.floor(F.col("id") / 3)).alias("n_lines"))
+        wrong = ranked_counts(counts.repartition(7)).where(F.col("rank") != F.col("product_id") + 1)
+        assert wrong.count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_row_sample_is_the_same_in_a_copy_of_the_folder(spark, data_root, tmp_dir):
+    import os
+    import shutil
+    from cartlens.plans import prepare as jobs
+    folder = os.path.join(data_root, "sf0.001")
+    shutil.copy(os.path.join(folder, "prior_lines.parquet"), tmp_dir)
+    a, b = (sorted(map(tuple, jobs.sample_rows(spark, d, n=500).collect())) for d in (folder, tmp_dir))
+    assert a == b
+
+
+def test_hit_rate_without_shared_users_is_zero(spark):
+    from cartlens.operators.evaluation import hit_rate
+    recs = spark.createDataFrame([(1, 5, 1)], "user_id bigint, product_id bigint, rank int")
+    truth = spark.createDataFrame([(2, [5])], "user_id bigint, relevant array<bigint>")
+    assert sorted(map(tuple, hit_rate(recs, truth, (5, 10)).collect())) == [(5, 0, 0.0), (10, 0, 0.0)]
 
 
 def test_sample_rows_job_is_exact_and_repeatable(spark, data_root):

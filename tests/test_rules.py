@@ -19,8 +19,8 @@ def mined(spark):
 def test_itemset_counts(mined):
     sets, _ = mined
     sizes = [r["n_items"] for r in sets.collect()]
-    assert len(sizes) == 16
-    assert (sizes.count(1), sizes.count(2), sizes.count(3)) == (7, 7, 2)
+    assert len(sizes) == 22
+    assert (sizes.count(1), sizes.count(2), sizes.count(3)) == (7, 10, 5)
 
 
 def test_itemsets_closed_under_subsets(mined):
@@ -36,8 +36,8 @@ def test_itemsets_closed_under_subsets(mined):
 def test_rule_counts(mined):
     _, rules = mined
     rows = rules.collect()
-    assert len(rows) == 26
-    assert sum(1 for r in rows if r["n_consequents"] == 2) == 6
+    assert len(rows) == 48
+    assert sum(1 for r in rows if r["n_consequents"] == 2) == 15
     for r in rows:
         assert list(r["antecedents"]) == sorted(r["antecedents"])
         assert not set(r["antecedents"]) & set(r["consequents"])
@@ -52,9 +52,9 @@ def test_conviction_null_at_full_confidence(mined):
 
 def test_recommendations_use_multi_item_consequents(spark, mined):
     _, rules = mined
-    recs = R.product_recommendations(rules, 10, seeds=spark.createDataFrame([(102,)], "product_id bigint"))
+    recs = R.product_recommendations(rules, 10, seeds=spark.createDataFrame([(36,)], "product_id bigint"))
     got = {r["recommended_product_id"]: r["lift"] for r in recs.collect()}
-    assert got == {101: 3.0, 103: 3.0}
+    assert got == {32: 3.0, 37: 3.0}
 
 
 def test_unknown_seed_gets_nothing(spark, mined):
@@ -87,7 +87,7 @@ def test_rule_round_trip(spark, mined, tmp_dir):
 
 def test_top_rules_label(spark, mined):
     _, rules = mined
-    catalog = spark.createDataFrame([(101, "Milk"), (102, None)], "product_id bigint, product_name string")
-    rows = R.top_rules(rules, catalog, 50).where(F.col("antecedents") == F.array(F.lit(102).cast("bigint"))).collect()
+    catalog = spark.createDataFrame([(32, "Milk"), (36, None)], "product_id bigint, product_name string")
+    rows = R.top_rules(rules, catalog, 50).where(F.col("antecedents") == F.array(F.lit(36).cast("bigint"))).collect()
     labels = {r["label"] for r in rows}
-    assert "102  →  Milk + 103" in labels
+    assert "36  →  Milk + 37" in labels

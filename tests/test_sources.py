@@ -57,7 +57,7 @@ def test_ingest_round_trip(spark, tmp_dir):
     counts = {r["table_name"]: (r["n_rows"], list(r["missing_columns"]))
               for r in jobs.ingest_basket_tables(spark, data, out_dir=f"{tmp_dir}/out").collect()}
     assert counts["basket_orders"] == (4, []) and counts["prior_lines"] == (4, [])
-    back = spark.read.parquet(f"{tmp_dir}/out/basket_orders")
+    back = spark.read.parquet(f"{tmp_dir}/out/basket_orders.parquet")
     assert dict(back.dtypes)["order_dow"] == "int"
     assert back.count() == 4
 
