@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SPACE = "\u2581"
-# Longest stretch between spaces whose ids are remembered, and how many are.
+# Longest stretch between boundaries whose ids are remembered, and how many are.
 _KEPT_CHARS, _KEPT_WORDS = 48, 400_000
+_NEVER = float("-inf")
 
 
 class PieceModel:
@@ -27,6 +28,8 @@ class PieceModel:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.pieces, self.byte_ids = pieces, byte_ids
         self.longest = max(map(len, pieces), default=1)
+        # Every beginning of a piece; those that are no piece themselves never win.
+        self.begun = {piece[:n]: (-1, _NEVER) for piece in pieces for n in range(1, len(piece))} | pieces
         self.byte_score = min((score for _, score in pieces.values()), default=0.0) - 10.0
         size = max([*byte_ids, *(i for i, _ in pieces.values())]) + 1
         self.spelled = np.full(size, b"", dtype=object)
@@ -35,7 +38,7 @@ class PieceModel:
         for value, i in enumerate(byte_ids):
             self.spelled[i] = bytes([value])
         # Where no piece holds a space after another character, every path has a boundary before each space.
-        self.word = re.compile(r" +[^ ]*|[^ ]+" if not any(re.search("[^ ] ", p) for p in pieces) else r"(?s).+")
+        self.word = re.compile(r" +[^ ]*|[^ ]+" if not any(re.search("[^ ] ", p) for p in pieces) else r"[\s\S]+")
         self.known: dict[str, bytes] = {}
 
     @classmethod
@@ -64,31 +67,39 @@ class PieceModel:
         extended.  As soon as their best paths all run through one boundary,
         the ids before it are final: they are put out and forgotten.
         """
-        pieces, longest = self.pieces, self.longest
+        begun, longest, spell = self.begun, self.longest, self.byte_score
         out = array("i")
-        base, check = 0, 4 * longest
-        best, back, ids = [0.0], [0], [-1]
-        for end in range(1, len(text) + 1):
-            top, start_of, piece_id = best[end - 1 - base] + self.byte_score, end - 1, -1
-            for start in range(max(base, end - longest), end):
-                found = pieces.get(text[start:end])
-                if found is not None and (score := best[start - base] + found[1]) > top:
-                    top, start_of, piece_id = score, start, found[0]
-            best.append(top)
-            back.append(start_of)
-            ids.append(piece_id)
-            if end - base >= check:
-                alive = {*range(end - longest + 1, end + 1)}
+        base, check, size = 0, 4 * longest, len(text)
+        best, back, ids = [0.0] + [_NEVER] * longest, [0] * (longest + 1), [-1] * (longest + 1)
+        for start in range(size):
+            here, at = best[start - base], start - base + 1
+            if here + spell > best[at]:
+                best[at], back[at], ids[at] = here + spell, start, -1
+            for end in range(start + 1, size + 1):
+                found = begun.get(text[start:end])
+                if found is None:
+                    break
+                piece_id, score = found
+                if here + score > best[at]:
+                    best[at], back[at], ids[at] = here + score, start, piece_id
+                at += 1
+            best.append(_NEVER)
+            back.append(0)
+            ids.append(-1)
+            if start - base >= check:
+                alive = {end for end in range(start + 1, start + longest + 1) if best[end - base] > _NEVER}
                 while len(alive) > 1:
                     last = max(alive)
                     alive.remove(last)
                     alive.add(max(base, back[last - base]))
                 shared = alive.pop()
+                while shared > start:
+                    shared = back[shared - base]
                 if shared > base:
                     self._put_out(text, base, shared, back, ids, out)
                     del best[:shared - base], back[:shared - base], ids[:shared - base]
                     base = shared
-                check = end - base + longest
+                check = start - base + longest
         self._put_out(text, base, len(text), back, ids, out)
         return out
 
