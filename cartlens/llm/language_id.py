@@ -129,7 +129,9 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return None
     languages = sorted(sample["label"].unique())
     labels = sample["label"].map({x: k for k, x in enumerate(languages)}).to_numpy()
-    rows = list(zip(sample["at"], sample["value"], strict=True))
+    # Without Arrow transfer the session hands over lists.
+    rows = [(np.asarray(at, dtype=np.int64), np.asarray(value, dtype=np.float32))
+            for at, value in zip(sample["at"], sample["value"], strict=True)]
     held = np.arange(len(rows)) % 5 == 4
     weights = follow_the_leader([r for r, h in zip(rows, held, strict=True) if not h], labels[~held], len(languages))
     logits = np.array([value @ weights[at] for (at, value), h in zip(rows, held, strict=True) if h]).reshape(-1, len(languages))

@@ -10,13 +10,20 @@ def sentences(words, n, rng):
     return " ".join(rng.choice(words) for _ in range(n))
 
 
-def test_languages_of_held_out_texts(spark):
+@pytest.mark.parametrize("arrow", ["true", "false"])
+def test_languages_of_held_out_texts(spark, arrow):
     rng = random.Random(2)
     words = {"en": ["the", "house", "with", "thing", "which"], "de": ["der", "und", "schule", "zwischen", "haus"],
              "fr": ["le", "maison", "avec", "quelle", "été"]}
     rows = [(i, sentences(words[lang], 12, rng), lang) for i, lang in enumerate(["en", "de", "fr"] * 60)]
     odd = [(900, None, "en"), (901, "12 34 !", "en"), (902, "der und schule", None)]
-    got = {r["doc_id"]: r for r in language_id.predict_languages(spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")).collect()}
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    before = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
+    try:
+        got = {r["doc_id"]: r for r in language_id.predict_languages(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", before)
     held = [(got[i]["lang_pred"], lang) for i, _, lang in rows if got[i]["held_out"]]
     assert len(held) > 30 and np.mean([a == b for a, b in held]) > 0.95
     assert [got[i]["lang_pred"] for i in (900, 901, 902)] == ["und", "und", "de"]
