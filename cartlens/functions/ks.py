@@ -8,11 +8,17 @@ p-value needs only (n, m, D) and is evaluated on those three numbers.
 from __future__ import annotations
 
 import math
+import sys
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.stats import cumulative_counts
+from cartlens.session import materialize
+
+# Executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def ks_statistic(a: DataFrame, b: DataFrame, value: str) -> tuple[int, int, float]:
@@ -34,6 +40,30 @@ def ks_statistic(a: DataFrame, b: DataFrame, value: str) -> tuple[int, int, floa
     return n_a, n_b, d
 
 
+def ks_by_group(a: DataFrame, b: DataFrame, value: str, group: str) -> DataFrame:
+    """One test for each ``group`` of b against all of a: group, d, p_value.
+
+    Meant for a few groups, such as weeks, and whole-number values: the counts
+    of a's distinct values are repeated for each group.
+    """
+    of_b = materialize(b.where(F.col(value).isNotNull()).groupBy(group, F.col(value).cast("double").alias("v"))
+                       .agg(F.count("*").alias("cb")))
+    groups = [F.lit(row[0]) for row in of_b.select(group).distinct().collect()]
+    of_a = a.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("v")).agg(F.count("*").alias("ca"))
+    both = of_b.select(group, "v", F.lit(0).alias("ca"), "cb")
+    if groups:
+        both = both.unionByName(of_a.select(F.explode(F.array(*groups)).alias(group), "v", "ca", F.lit(0).alias("cb")))
+    whole = Window.partitionBy(group)
+    upto = whole.orderBy("v")  # the default frame takes in all rows of the same value
+    gap = F.abs(F.try_divide(F.sum("ca").over(upto), F.sum("ca").over(whole))
+                - F.try_divide(F.sum("cb").over(upto), F.sum("cb").over(whole)))
+    found = (both.select(group, "ca", "cb", gap.alias("gap")).groupBy(group)
+             .agg(F.sum("ca").alias("n"), F.sum("cb").alias("m"), F.coalesce(F.max("gap"), F.lit(0.0)).alias("d")))
+    # One short call for each group.
+    p_value = F.udf(ks_p_value, "double")
+    return found.select(group, "d", p_value("n", "m", "d").alias("p_value"))
+
+
 def ks_p_value(n: int, m: int, d: float) -> float:
     """Two-sided p-value: exact for equal sizes up to 100, else Kolmogorov's series."""
     if n <= 0 or m <= 0:

@@ -21,6 +21,9 @@ RULE_COLUMNS = ["antecedents", "consequents", "antecedent_support", "consequent_
                 "support", "confidence", "lift", "leverage", "conviction", "zhangs_metric",
                 "n_antecedents", "n_consequents"]
 
+# What companions are ranked by, the first one first.
+MEASURES = ["lift", "confidence", "support"]
+
 
 class NoFrequentItemsets(ValueError):
     """No itemset reaches the minimum support."""
@@ -107,31 +110,59 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
         F.size("consequents").cast("int").alias("n_consequents"))
 
 
+def companion_pairs(rules: DataFrame) -> DataFrame:
+    """Every product of a rule's antecedent with every product of its consequent, and the rule's measures."""
+    return (rules.select(F.explode("antecedents").alias("product_id"), "consequents", *MEASURES)
+            .select("product_id", F.explode("consequents").alias("recommended_product_id"), *MEASURES))
+
+
+def best_companions(candidates: DataFrame, key: str, top_k: int = 10) -> DataFrame:
+    """The ``top_k`` best candidates for each ``key``.
+
+    ``candidates`` has the key, recommended_product_id and the measures lift,
+    confidence and support, which are rounded to 4 places before anything is
+    compared.  Each candidate keeps its best row by these measures in turn;
+    candidates rank in the same order, ties by the smaller id.
+    """
+    rounded = candidates.select(key, "recommended_product_id", *[F.round(m, 4).alias(m) for m in MEASURES])
+    best = rounded.groupBy(key, "recommended_product_id").agg(F.max(F.struct(*MEASURES)).alias("best"))
+    order = Window.partitionBy(key).orderBy(F.col("best").desc(), F.col("recommended_product_id"))
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_k)
+            .select(key, "rank", "recommended_product_id", "best.*"))
+
+
 def product_recommendations(rules: DataFrame, top_k: int = 10, seeds: DataFrame | None = None) -> DataFrame:
     """Top-K companion products for every seed product found in an antecedent.
 
-    A candidate is any consequent item of a rule whose antecedent contains the
-    seed; it keeps its best rule (lift, confidence, support).  Candidates are
-    ranked by those measures, then by id.  ``seeds`` (a ``product_id`` column)
-    restricts the seeds served.  Measures are rounded to 4 places.
+    A candidate is any other product in the consequent of a rule whose
+    antecedent contains the seed; ``best_companions`` ranks them.  ``seeds``
+    (a ``product_id`` column) restricts the seeds served.
     """
-    pairs = (rules.select(F.explode("antecedents").alias("product_id"), "consequents",
-                         "lift", "confidence", "support")
-             .select("product_id", F.explode("consequents").alias("recommended_product_id"),
-                     "lift", "confidence", "support")
-             .where(F.col("recommended_product_id") != F.col("product_id")))
+    pairs = companion_pairs(rules).where(F.col("recommended_product_id") != F.col("product_id"))
     if seeds is not None:
         pairs = pairs.join(seeds.select("product_id").distinct(), on="product_id", how="left_semi")
-    measures = [F.col("lift").desc(), F.col("confidence").desc(), F.col("support").desc()]
-    best = (pairs.withColumn("_r", F.row_number().over(
-        Window.partitionBy("product_id", "recommended_product_id").orderBy(*measures)))
-            .where(F.col("_r") == 1))
-    ranked = (best.withColumn("rank", F.row_number().over(
-        Window.partitionBy("product_id").orderBy(*measures, F.col("recommended_product_id").asc())))
-              .where(F.col("rank") <= top_k))
-    return ranked.select("product_id", F.col("rank").cast("int").alias("rank"), "recommended_product_id",
-                         F.round("lift", 4).alias("lift"), F.round("confidence", 4).alias("confidence"),
-                         F.round("support", 4).alias("support"))
+    return best_companions(pairs, "product_id", top_k)
+
+
+def complete_carts(carts: DataFrame, rules: DataFrame, top_k: int = 10) -> DataFrame:
+    """The ``top_k`` best products to add to each cart, by rules whose whole antecedent it holds.
+
+    ``carts`` has order_id and items (distinct product ids).  A rule meets a
+    cart only through the product of its antecedent that the fewest carts
+    hold, so that a product in nearly every cart rarely decides which pairs
+    are looked at; the cart must then hold the rest of the antecedent, too.
+    """
+    items = carts.select("order_id", F.explode("items").alias("anchor"))
+    held_by = items.groupBy("anchor").agg(F.count("*").alias("n"))
+    sides = rules.select("antecedents").distinct()
+    anchors = (sides.select("antecedents", F.explode("antecedents").alias("anchor")).join(held_by, "anchor", "left")
+               .groupBy("antecedents").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "anchor"))["anchor"].alias("anchor")))
+    keyed = rules.select("antecedents", "consequents", *MEASURES).join(anchors, "antecedents")
+    candidates = (items.join(carts, "order_id").join(keyed, "anchor")
+                  .where(F.size(F.array_except("antecedents", "items")) == 0)
+                  .select("order_id", F.explode(F.array_except("consequents", "items")).alias("recommended_product_id"),
+                          *MEASURES))
+    return best_companions(candidates, "order_id", top_k)
 
 
 def rule_summary(rules: DataFrame) -> DataFrame:

@@ -136,18 +136,20 @@ rules AS (
               ELSE (sac - sa * sc) / greatest(sac * (1 - sa), sa * (sc - sac)) END AS zhangs_metric,
          CAST(len(antecedents) AS INTEGER) AS n_antecedents, CAST(len(consequents) AS INTEGER) AS n_consequents
   FROM measured WHERE confidence >= 0.3 AND lift >= 1.2),
-rule_pairs AS (
-  SELECT seed AS product_id, cand AS recommended_product_id, lift, confidence, support,
-         row_number() OVER (PARTITION BY seed, cand ORDER BY lift DESC, confidence DESC, support DESC) AS rb
+companions AS (
+  SELECT seed AS product_id, cand AS recommended_product_id, round(lift, 4) AS lift,
+         round(confidence, 4) AS confidence, round(support, 4) AS support
   FROM (SELECT unnest(antecedents) AS seed, consequents, lift, confidence, support FROM rules),
        LATERAL (SELECT unnest(consequents) AS cand)
   WHERE cand <> seed),
+best_companions AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, recommended_product_id
+                               ORDER BY lift DESC, confidence DESC, support DESC) AS rb FROM companions),
 product_recs AS (
-  SELECT product_id, CAST(rank AS INTEGER) AS rank, recommended_product_id, round(lift, 4) AS lift,
-         round(confidence, 4) AS confidence, round(support, 4) AS support FROM (
+  SELECT product_id, CAST(rank AS INTEGER) AS rank, recommended_product_id, lift, confidence, support FROM (
     SELECT *, row_number() OVER (PARTITION BY product_id
                                  ORDER BY lift DESC, confidence DESC, support DESC, recommended_product_id) AS rank
-    FROM rule_pairs WHERE rb = 1) WHERE rank <= 10),
+    FROM best_companions WHERE rb = 1) WHERE rank <= 10),
 favorite AS (
   SELECT user_id, product_id, n_orders FROM (
     SELECT user_id, product_id, count(*) AS n_orders,

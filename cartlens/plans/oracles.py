@@ -1,8 +1,10 @@
 """Index of the DuckDB SQL that restates jobs exactly, by job name."""
 
-from cartlens.plans import evaluation, features, monitoring, prepare, profiling, rules, streaming
+from cartlens.plans import evaluation, features, monitoring, prepare, profiling, recommend, rules, streaming
 
 ORACLE_SQL: dict[str, str] = {
+    "cart_completion": rules.CART_COMPLETION_SQL,
+    "serve_recommendations": recommend.SERVE_RECOMMENDATIONS_SQL,
     "select_split": prepare.SELECT_SPLIT_SQL,
     "dedupe_lines": prepare.DEDUPE_LINES_SQL,
     "filter_small_baskets": prepare.FILTER_SMALL_BASKETS_SQL,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.stats import equal_width_histogram, percentiles
 from cartlens.operators import rules as R
+from cartlens.operators.prepare import select_split
 from cartlens.plans import common
 from cartlens.plans.common import ITEMSETS_CTE
 from cartlens.session import materialize, run_folder
@@ -68,6 +69,19 @@ def cross_sell_rules(spark: SparkSession, data_dir: str, out_dir: str | None = N
                     "lift", "confidence", "support"))
 
 
+def cart_completion(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
+    """Up to ``top_k`` products to add to each held-out cart, from rules whose whole antecedent is in it."""
+    t = common.tables(spark, data_dir)
+    orders = select_split(t.orders, "train").select("order_id").distinct()
+    carts = materialize(t.holdout_lines.select("order_id", "product_id").join(orders, "order_id")
+                        .groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
+    found = R.complete_carts(carts, materialize(association_rules(spark, data_dir)), top_k)
+    names = t.products.select(F.col("product_id").alias("recommended_product_id"),
+                              F.col("product_name").alias("recommended_name"))
+    return (found.join(names, "recommended_product_id", "left")
+            .select("order_id", "rank", "recommended_product_id", "recommended_name", *R.MEASURES))
+
+
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rule_summary(association_rules(spark, data_dir))
 
@@ -123,6 +137,24 @@ SELECT r.product_id, r.rank, r.recommended_product_id, p.product_name AS recomme
        r.support
 FROM product_recs r LEFT JOIN products p ON p.product_id = r.recommended_product_id"""
 
+CART_COMPLETION_SQL = "WITH " + ITEMSETS_CTE + """,
+cart_lines AS (SELECT DISTINCT order_id, product_id FROM holdout_lines
+               WHERE order_id IN (SELECT order_id FROM basket_orders WHERE eval_set = 'train')),
+carts AS (SELECT order_id, list(product_id) AS items FROM cart_lines GROUP BY order_id),
+offers AS (
+  SELECT c.order_id, c.items, unnest(r.consequents) AS candidate, round(r.lift, 4) AS lift,
+         round(r.confidence, 4) AS confidence, round(r.support, 4) AS support
+  FROM carts c JOIN rules r ON list_has_all(c.items, r.antecedents)),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, candidate ORDER BY lift DESC, confidence DESC, support DESC) AS rb
+  FROM offers WHERE NOT list_contains(items, candidate)),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY order_id ORDER BY lift DESC, confidence DESC, support DESC, candidate)
+                 AS INTEGER) AS rank FROM best WHERE rb = 1)
+SELECT r.order_id, r.rank, r.candidate AS recommended_product_id, p.product_name AS recommended_name, r.lift,
+       r.confidence, r.support
+FROM ranked r LEFT JOIN products p ON p.product_id = r.candidate WHERE r.rank <= 10"""
+
 RULE_SUMMARY_SQL = "WITH " + ITEMSETS_CTE + """
 SELECT count(*) AS n_rules, avg(lift) AS mean_lift, max(lift) AS max_lift, avg(confidence) AS mean_confidence,
        avg(support) AS mean_support, count(*) FILTER (WHERE lift > 2) AS n_lift_above_2,

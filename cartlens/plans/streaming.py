@@ -9,30 +9,39 @@ from cartlens.operators import incremental as INC
 from cartlens.operators import prepare as P
 from cartlens.plans import common
 from cartlens.session import run_folder
-from cartlens.sources.tables import PRIOR_LINES
+from cartlens.sources.tables import DELIVERIES, PRIOR_LINES
+from cartlens.streaming import deliveries as D
 from cartlens.streaming import lines as S
 
 
-def _line_files(data_dir: str) -> str:
-    """A glob naming the history-line files of the folder (a file source needs
-    a folder or a pattern, not a single file path)."""
-    return f"{data_dir.rstrip('/')}/{PRIOR_LINES}*.parquet"
+def _files(data_dir: str, name: str = PRIOR_LINES) -> str:
+    """A glob naming the files of a table (a file source needs a folder or a
+    pattern, not a single file path)."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
 
 
 def streaming_line_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the history lines into a deduplicated line table."""
     out_dir = out_dir or run_folder(spark, "line_ingest")
-    return S.ingest_lines(spark, _line_files(data_dir), f"{out_dir}/table", f"{out_dir}/checkpoint")
+    return S.ingest_lines(spark, _files(data_dir), f"{out_dir}/table", f"{out_dir}/checkpoint")
 
 
 def streaming_product_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the history lines into running per-product counts, named from the catalog."""
     out_dir = out_dir or run_folder(spark, "product_counts")
-    counts = S.count_products(spark, _line_files(data_dir), f"{out_dir}/table",
+    counts = S.count_products(spark, _files(data_dir), f"{out_dir}/table",
                               f"{out_dir}/checkpoint")
     return S.name_products(counts, common.tables(spark, data_dir).products)
 
 
+def weekly_basket_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None, alpha: float = 0.05) -> DataFrame:
+    """Stream the delivery log and test each week's basket sizes against the clean history."""
+    out_dir = out_dir or run_folder(spark, "deliveries")
+    D.follow_deliveries(spark, _files(data_dir, DELIVERIES), f"{out_dir}/log", f"{out_dir}/checkpoint")
+    history = common.clean(spark, data_dir).groupBy("order_id").agg(F.count("*").alias("n_items"))
+    return D.weekly_drift(D.counted_orders(spark, f"{out_dir}/log"), history, alpha)
+
+
 def incremental_history_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a purchase-count table from even history orders, then upsert the
     odd orders as a batch (twice, to show a replay changes nothing)."""

@@ -31,6 +31,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def require(spark: SparkSession, path: str, what: str) -> None:
+    """Raise ``FileNotFoundError`` unless ``path`` exists."""
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"no {what} at {path}")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 

@@ -20,6 +20,11 @@ AISLES = "aisles"
 DEPARTMENTS = "departments"
 INVOICE_LINES = "invoice_lines"
 MODEL_FILES = "model_files"
+PRODUCT_FACTORS = "product_factors"
+USER_FACTORS = "user_factors"
+RULE_PAIRS = "rule_pairs"
+REQUESTS = "recommendation_requests"
+DELIVERIES = "deliveries"
 
 _LINE_SCHEMA = [("order_id", T.LongType()), ("product_id", T.LongType()),
                 ("add_to_cart_order", T.IntegerType()), ("reordered", T.IntegerType())]
@@ -40,6 +45,13 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
                     ("quantity", T.IntegerType()), ("revenue", T.DoubleType())],
     MODEL_FILES: [("path", T.StringType()), ("length", T.LongType()),
                   ("modification_time", T.TimestampType())],
+    PRODUCT_FACTORS: [("product_id", T.LongType()), ("factors", T.ArrayType(T.FloatType()))],
+    USER_FACTORS: [("user_id", T.LongType()), ("factors", T.ArrayType(T.FloatType()))],
+    RULE_PAIRS: [("product_id", T.LongType()), ("companion_id", T.LongType()), ("support", T.DoubleType()),
+                 ("confidence", T.DoubleType()), ("lift", T.DoubleType())],
+    REQUESTS: [("request_id", T.LongType()), ("user_id", T.LongType()), ("product_id", T.LongType())],
+    DELIVERIES: [("order_id", T.LongType()), ("delivered_at", T.TimestampType()),
+                 ("received_at", T.TimestampType()), ("n_items", T.IntegerType())],
 }
 
 # The six tables of a raw basket extract, in the order jobs report them.
@@ -86,11 +98,24 @@ def uncastable(df: DataFrame, name: str) -> list[tuple[str, str]]:
     return [(c, t) for c, t in types.items() if found[c]]
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with a header and doubled quotes, all columns as text; empty fields are null.
+
+    A file whose fields hold line breaks can only be read whole by one task.
+    Such a field leaves a line with an odd number of quotes, so all other
+    files are split among tasks.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    df = spark.read.options(header=True, escape='"', multiLine=broken).csv(path)
+    return df.replace("", None)
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a table as stored, without casts."""
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return spark.read.option("header", True).option("escape", '"').csv(path)
+        return read_csv(spark, path)
     return spark.read.format(fmt).load(path)
 
 

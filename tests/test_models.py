@@ -58,7 +58,7 @@ def test_blocked_scoring_across_many_blocks(spark):
     q = spark.createDataFrame([(i, rng.normal(size=3).tolist(), []) for i in range(50)],
                               "query_id bigint, vec array<double>, exclude array<bigint>")
     it = spark.createDataFrame([(j, rng.normal(size=3).tolist()) for j in range(70)], "item_id bigint, vec array<double>")
-    small = A.blocked_top_k(q, it, 5, query_block_rows=7, item_block_rows=9, max_broadcast_cells=0).collect()
+    small = A.blocked_top_k(q, it, 5, query_block_rows=7, item_block_rows=9).collect()
     whole = A.blocked_top_k(q, it, 5).collect()
     key = lambda rows: sorted((r["query_id"], r["rank"], r["item_id"]) for r in rows)
     assert key(small) == key(whole)
@@ -77,7 +77,7 @@ def test_pca_matches_numpy_up_to_sign(spark):
     X = rng.normal(size=(60, 4)) @ np.diag([3.0, 2.0, 0.5, 0.1])
     pf = spark.createDataFrame([(i, X[i].tolist()) for i in range(60)], "product_id bigint, features array<double>")
     catalog = spark.createDataFrame([(i, "d" + str(i % 3)) for i in range(60)], "product_id bigint, department string")
-    out = {r["product_id"]: (r["pc1"], r["pc2"]) for r in A.factor_projection(pf, catalog, n=1000).collect()}
+    out = {r["product_id"]: (r["pc1"], r["pc2"]) for r in A.factor_projection(pf, catalog).collect()}
     Xc = X - X.mean(axis=0)
     _, _, vt = np.linalg.svd(Xc, full_matrices=False)
     ref = Xc @ vt[:2].T
@@ -107,8 +107,8 @@ def test_indexed_interactions_feed_als_ids(spark):
 def test_ties_go_to_the_smaller_id(spark):
     q = spark.createDataFrame([(1, [1.0, 0.0], [])], "query_id bigint, vec array<double>, exclude array<bigint>")
     it = spark.createDataFrame([(j, [1.0, 0.0]) for j in range(20, 0, -1)], "item_id bigint, vec array<double>")
-    for cells in (0, 10**9):
-        got = A.blocked_top_k(q, it, 3, item_block_rows=6, max_broadcast_cells=cells).orderBy("rank").collect()
+    for rows in (6, 1000):
+        got = A.blocked_top_k(q, it, 3, item_block_rows=rows).orderBy("rank").collect()
         assert [r["item_id"] for r in got] == [1, 2, 3]
 
 
