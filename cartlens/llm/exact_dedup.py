@@ -48,7 +48,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           keep: str = "smallest") -> DataFrame:
-    """``docs`` without the copies that ``exact_duplicates`` finds; all columns stay as they are."""
+    """``docs`` without the copies that ``exact_duplicates`` finds; all columns stay as they are.
+
+    A copy is told by id and text, so another text under the same id stays.
+    Rows that repeat both the id and the text of the row that stays, stay too.
+    """
     found = exact_duplicates(docs, id_col, text_col, keep)
-    gone = found.where(~F.col("kept")).select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    gone = found.where(~F.col("kept")).select(F.col(id_col).alias("_gone_id"), F.col("text_sha256").alias("_gone_text"))
+    same = docs[id_col].eqNullSafe(F.col("_gone_id")) & (F.sha2(fold_ascii(docs[text_col]), 256) == F.col("_gone_text"))
+    return docs.join(gone, same, "left_anti")

@@ -99,8 +99,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
                          F.row_number().over(in_block).cast("long").alias("place"))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that ``mix_sources`` plans, once for each use, with their columns as they are."""
-    uses = mix_sources(docs, id_col, **options).groupBy(id_col).agg(F.count("*").cast("int").alias("_uses"))
-    return (docs.join(uses, id_col).withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_uses"))))
-            .select(docs.columns))
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", **options) -> DataFrame:
+    """The documents that ``mix_sources`` plans, once for each use, with their columns as they are.
+
+    Rows that repeat both id and source are used equally often.
+    """
+    # A document takes part in every pass before its last.
+    uses = (mix_sources(docs, id_col, source_col, **options)
+            .groupBy(F.col(id_col).alias("id"), F.col(source_col).alias("source")).agg(F.max("pass").alias("last")))
+    whole = docs.select(F.struct("*").alias("doc"))
+    same = F.col(f"doc.{id_col}").eqNullSafe(F.col("id")) & F.col(f"doc.{source_col}").eqNullSafe(F.col("source"))
+    return (whole.join(uses, same).select("doc", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"))))
+            .select("doc.*"))

@@ -66,3 +66,10 @@ def test_licences_are_found_and_inherited(spark):
     got = {r["path"]: (r["license"], r["inherited_from"]) for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", None), "a/b/c/x.txt": ("MIT", "a"), "a/b/y.txt": ("Apache-2.0", None), "ab/z.txt": (None, None),
                    "a/b/c/d/COPYING": ("GPL-3.0", None), "a/b/c/d/e.txt": ("GPL-3.0", "a/b/c/d"), None: (None, None)}
+
+
+def test_rows_that_repeat_an_id_are_not_multiplied(spark):
+    rows = [(1, "a", "x" * 40), (1, "a", "x" * 40), (None, None, "y" * 80), (2, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = mixing.mixed_documents(docs, max_repeats=1.0)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, docs.collect()))

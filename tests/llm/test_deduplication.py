@@ -94,3 +94,8 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_dedup.exact_duplicates(docs).count() == near_dedup.near_duplicates(docs).count() == 0
     assert vector_dedup.vector_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_another_text_under_the_id_of_a_copy_stays(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "A"), (None, "c")], "doc_id long, text string")
+    assert sorted(r["text"] for r in exact_dedup.drop_exact_duplicates(docs).collect()) == ["a", "b", "c"]
