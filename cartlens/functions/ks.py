@@ -25,8 +25,8 @@ def ks_statistic(a: DataFrame, b: DataFrame, value: str) -> tuple[int, int, floa
     """(n_a, n_b, D) for the non-null values of column ``value`` in a and b."""
     va = a.select(F.col(value).cast("double").alias("v"), F.lit(1).alias("_a"), F.lit(0).alias("_b"))
     vb = b.select(F.col(value).cast("double").alias("v"), F.lit(0).alias("_a"), F.lit(1).alias("_b"))
-    counts = (va.unionByName(vb).where(F.col("v").isNotNull())
-              .groupBy("v").agg(F.sum("_a").alias("ca"), F.sum("_b").alias("cb")))
+    counts = materialize(va.unionByName(vb).where(F.col("v").isNotNull())
+                         .groupBy("v").agg(F.sum("_a").alias("ca"), F.sum("_b").alias("cb")))
     cum = cumulative_counts(counts, "v", ["ca", "cb"])
     totals = counts.agg(F.sum("ca").alias("na"), F.sum("cb").alias("nb")).first()
     na, nb = (totals["na"] or 0), (totals["nb"] or 0)

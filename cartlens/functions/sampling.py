@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.session import materialize
+
 _TWO63 = float(2 ** 63)
 
 
@@ -37,8 +39,8 @@ def exact_sample(keys: DataFrame, n: int, seed: int, hash_col: str = "_h") -> Da
     Returns the key columns plus ``hash_col``.
     """
     key_cols = list(keys.columns)
-    hashed = keys.withColumn(hash_col, seeded_hash(seed, *[F.col(c) for c in key_cols]))
-    total = keys.count()
+    hashed = materialize(keys.withColumn(hash_col, seeded_hash(seed, *[F.col(c) for c in key_cols])))
+    total = hashed.count()
     if n <= 0:
         return hashed.limit(0)
     if n >= total:

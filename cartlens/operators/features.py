@@ -13,6 +13,7 @@ from pyspark.sql import Window
 
 from cartlens.functions.ordering import running_totals
 from cartlens.functions.stats import percentiles
+from cartlens.session import materialize
 
 
 def purchase_frequency(clean: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def dense_index(ids: DataFrame, id_col: str, idx_col: str) -> DataFrame:
 
 def indexed_interactions(freq: DataFrame, value_col: str = "purchase_count") -> DataFrame:
     """(user_id, product_id, user_idx, product_idx, value) for matrix factorisation."""
-    cells = user_item_matrix(freq, value_col)
+    cells = materialize(user_item_matrix(freq, value_col))
     users = dense_index(cells, "user_id", "user_idx")
     items = dense_index(cells, "product_id", "product_idx")
     with_users = cells.join(users, on="user_id", how="inner")
@@ -126,9 +127,12 @@ def cooccurrence(clean: DataFrame, top_n: int = 50) -> DataFrame:
 
 
 def product_features(clean: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Per product reach, loyalty and cart position, with catalog names."""
+    """Per product reach, loyalty and cart position, with catalog names.
+
+    Clean lines hold a product once per order, so lines count orders.
+    """
     feats = clean.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("n_orders"), F.count_distinct("user_id").alias("n_users"),
+        F.count("order_id").alias("n_orders"), F.count_distinct("user_id").alias("n_users"),
         F.avg("reordered").alias("reorder_rate"), F.avg("add_to_cart_order").alias("avg_cart_position"))
     if catalog is None:
         return feats
@@ -140,8 +144,9 @@ def product_features(clean: DataFrame, catalog: DataFrame | None = None) -> Data
 
 def encode_transactions(transactions: DataFrame) -> DataFrame:
     """Multi-hot encoding: each order's vocabulary indices and the vocabulary size."""
-    vocab = dense_index(transactions.select(F.explode("items").alias("product_id")), "product_id", "idx")
+    items = materialize(transactions.select("order_id", F.explode("items").alias("product_id")))
+    vocab = dense_index(items, "product_id", "idx")
     size = vocab.count()
-    enc = (transactions.select("order_id", F.explode("items").alias("product_id")).join(vocab, "product_id", "inner")
+    enc = (items.join(vocab, "product_id", "inner")
            .groupBy("order_id").agg(F.sort_array(F.collect_list("idx")).alias("indices")))
     return enc.select("order_id", "indices", F.lit(size).cast("int").alias("vocab_size"))

@@ -1,7 +1,8 @@
 """An upsertable user-product purchase-count table on plain Parquet.
 
-Each applied batch produces a new immutable version folder holding the full
-merged counts, then a small commit file that names the batch and the folder.
+Counts lie in buckets of users.  Each applied batch writes the merged counts of
+the buckets it touches to a new immutable version folder, then a small commit
+file that names the batch and the folder of every bucket.
 Readers take the newest committed version.  A batch whose name is already
 committed is skipped, so replaying a batch after a stop or a failure cannot
 count it twice; a version folder without a commit is never read.
@@ -15,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.session import materialize
 from cartlens.sources.stores import path_exists
 
 
@@ -31,10 +33,13 @@ def merge_counts(current: DataFrame | None, batch: DataFrame, alpha: float = 40.
 
 
 class CountStore:
-    def __init__(self, spark: SparkSession, root: str, alpha: float = 40.0):
+    """Counts in buckets of users; every commit lists the folder that holds each bucket."""
+
+    def __init__(self, spark: SparkSession, root: str, alpha: float = 40.0, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.alpha = alpha
+        self.buckets = buckets
 
     def _commits(self) -> list[dict]:
         path = f"{self.root}/_commits"
@@ -46,26 +51,41 @@ class CountStore:
     def applied(self) -> set[str]:
         return {c["batch"] for c in self._commits()}
 
-    def current_path(self) -> str | None:
+    def folders(self) -> list[str]:
+        """The folder of each bucket in the newest version; empty for a bucket without counts."""
         commits = self._commits()
-        return commits[-1]["path"] if commits else None
+        if not commits:
+            raise FileNotFoundError(f"no committed counts under {self.root}")
+        return commits[-1]["folders"]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        filled = [folder for folder in folders if folder]
+        if not filled:
+            return self.spark.createDataFrame([], "user_id bigint, product_id bigint, frequency bigint, confidence double")
+        return self.spark.read.parquet(*filled)
 
     def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            raise FileNotFoundError(f"no committed counts under {self.root}")
-        return self.spark.read.parquet(path)
+        return self._read(self.folders())
 
     def apply(self, batch_name: str, lines: DataFrame) -> bool:
-        """Merge a batch once; returns False when it was already applied."""
+        """Merge a batch once; returns False when it was already applied.
+
+        Only the buckets of the batch's users are read and written anew.
+        """
         commits = self._commits()
         if batch_name in {c["batch"] for c in commits}:
             return False
         version = (commits[-1]["version"] + 1) if commits else 1
-        current = self.spark.read.parquet(commits[-1]["path"]) if commits else None
+        folders = list(commits[-1]["folders"]) if commits else [""] * self.buckets
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(len(folders))).cast("int")
+        batch = materialize(batch_counts(lines))
+        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        merge_counts(current, batch_counts(lines), self.alpha).write.parquet(path)
-        commit = json.dumps({"version": version, "batch": batch_name, "path": path})
+        merged = merge_counts(self._read([folders[b] for b in touched]), batch, self.alpha).withColumn("bucket", bucket)
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        for b in touched:
+            folders[b] = f"{path}/bucket={b}"
+        commit = json.dumps({"version": version, "batch": batch_name, "folders": folders})
         (self.spark.createDataFrame([(commit,)], "value string").coalesce(1)
          .write.mode("overwrite").text(f"{self.root}/_commits/v{version:06d}"))
         return True

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.functions.ks import ks_p_value, ks_statistic
+from cartlens.session import materialize
 
 FINDING_SCHEMA = T.StructType([
     T.StructField("subject", T.StringType()), T.StructField("check", T.StringType()),
@@ -179,8 +180,8 @@ def ks_test(a: DataFrame, b: DataFrame, value: str, alpha: float = 0.05) -> dict
 def basket_size_drift(baseline_lines: DataFrame, current_lines: DataFrame, alpha: float = 0.05,
                       subject: str = "basket_size") -> list[Finding]:
     """KS test of lines per order, baseline against current (whole orders)."""
-    base = baseline_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    cur = current_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    base, cur = (materialize(lines.groupBy("order_id").agg(F.count("*").alias("n")).select("n"))
+                 for lines in (baseline_lines, current_lines))
     means = (base.agg(F.avg("n").alias("m"), F.count(F.lit(1)).alias("c")).first(),
              cur.agg(F.avg("n").alias("m")).first())
     if not means[0]["c"]:
@@ -199,11 +200,11 @@ def basket_size_drift(baseline_lines: DataFrame, current_lines: DataFrame, alpha
 
 
 def top_shares(lines: DataFrame, n: int) -> DataFrame:
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("c"))
-    total = lines.agg(F.count(F.lit(1)).alias("t")).withColumn("_k", F.lit(0))
-    top = counts.orderBy(F.col("c").desc(), F.col("product_id").asc()).limit(n)
-    return (top.withColumn("_k", F.lit(0)).join(F.broadcast(total), on="_k")
-            .select("product_id", (F.col("c") / F.col("t")).alias("share")))
+    """The n products with most lines and their shares of all lines."""
+    counts = materialize(lines.groupBy("product_id").agg(F.count("*").alias("c")))
+    total = counts.agg(F.sum("c")).first()[0] or 1
+    return (counts.orderBy(F.col("c").desc(), F.col("product_id").asc()).limit(n)
+            .select("product_id", (F.col("c") / F.lit(total)).alias("share")))
 
 
 def product_frequency_drift(baseline_lines: DataFrame, current_lines: DataFrame, top_n: int = 100,
@@ -212,7 +213,7 @@ def product_frequency_drift(baseline_lines: DataFrame, current_lines: DataFrame,
     """KS test of the purchase shares of products in both sides' top lists."""
     b = top_shares(baseline_lines, top_n).withColumnRenamed("share", "sb")
     c = top_shares(current_lines, top_n).withColumnRenamed("share", "sc")
-    common = b.join(c, on="product_id", how="inner")
+    common = materialize(b.join(c, on="product_id", how="inner"))
     n_common = common.count()
     out = [Finding(subject, "n_common", n_common, min_common, "ok", "products in both top lists")]
     if n_common < min_common:

@@ -4,6 +4,7 @@ distribution summaries of an exploratory look at basket data."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,16 +49,15 @@ def duplicate_profile(df: DataFrame, name: str, keys: Sequence[str]) -> DataFram
 
 
 def value_ranges(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
-    """Min, max (as doubles) and distinct non-null count per column, in one scan."""
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.min(c).cast("double").alias(f"_mn{i}"), F.max(c).cast("double").alias(f"_mx{i}"),
-                 F.count_distinct(c).alias(f"_d{i}")]
-    row = df.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(f"{table}.{c}").alias("column_name"), F.col(f"_mn{i}").alias("min_value"),
-                                 F.col(f"_mx{i}").alias("max_value"), F.col(f"_d{i}").alias("n_distinct"))
-                        for i, c in enumerate(cols)])
-    return row.select(F.inline(entries))
+    """Min, max (as doubles) and distinct non-null count per column.
+
+    Each column is read and counted by itself: several distinct counts in one
+    aggregate would copy every row once for each.
+    """
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.min(c).cast("double").alias("min_value"), F.max(c).cast("double").alias("max_value"),
+               F.count_distinct(c).alias("n_distinct"))
+        .select(F.lit(f"{table}.{c}").alias("column_name"), "min_value", "max_value", "n_distinct") for c in cols])
 
 
 def range_validation(master: DataFrame) -> DataFrame:

@@ -220,14 +220,9 @@ def reorder_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
         t.departments.select("department_id", "department"), on="department_id", how="inner")
     lines = (t.prior_lines.select("order_id", "product_id", "reordered")
                            .join(prior, on="order_id", how="inner")).join(dims, "product_id", "inner")
-    cells = (lines.where(F.col("order_dow").between(0, 6))
-             .groupBy("department_id", "order_dow").agg(F.avg("reordered").alias("_m")))
-    depts = lines.select("department_id", "department").distinct()
-    grid = depts.select("department_id", "department",
-                        F.explode(F.sequence(F.lit(0), F.lit(6))).alias("order_dow"))
-    return (grid.join(cells, on=["department_id", "order_dow"], how="left")
-            .select("department", "department_id", "order_dow",
-                    F.coalesce(F.col("_m"), F.lit(0.0)).alias("mean_reordered")))
+    means = [F.coalesce(F.avg(F.when(F.col("order_dow") == day, F.col("reordered"))), F.lit(0.0)) for day in range(7)]
+    return (lines.groupBy("department", "department_id").agg(F.array(*means).alias("means"))
+            .select("department", "department_id", F.posexplode("means").alias("order_dow", "mean_reordered")))
 
 
 def cart_position_reorder(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -147,3 +148,24 @@ def test_artifact_age_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert a[("rules", "max_age")].value == b[("rules", "max_age")].value
+
+
+def test_product_shares_of_common_top_products_are_compared(spark):
+    # Product p has p lines in one table, and 3 p + 40 in the other.
+    def lines(n):
+        return spark.range(1, 13).select(F.col("id").alias("product_id"), F.explode(F.sequence(F.lit(1), n)))
+
+    base, cur = lines(F.col("id")), lines(3 * F.col("id") + 40)
+    a = [p / 78 for p in range(1, 13)]
+    b = [(3 * p + 40) / 714 for p in range(1, 13)]
+    gap = max(abs(sum(x <= v for x in a) - sum(x <= v for x in b)) / 12 for v in a + b)
+    found = _by_key(M.product_frequency_drift(base, cur))
+    assert found[("product_share", "n_common")].value == 12
+    assert abs(found[("product_share", "ks_d")].value - gap) < 1e-12
+
+
+def test_random_halves_of_the_history_do_not_drift(spark, data_root):
+    rows = jobs.drift_self_check(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert {r["status"] for r in rows if r["subject"] == "self_basket_size"} == {"ok"}
+    means = {r["check"]: r["value"] for r in rows if r["subject"] == "self_basket_size"}
+    assert abs(means["mean_diff"] - (means["mean_current"] - means["mean_baseline"])) < 1e-9

@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from cartlens.functions.ks import ks_p_value
 from cartlens.operators import rules as R
@@ -36,6 +37,11 @@ def test_requests_are_served_from_own_stores_without_training(spark, data_root,
     assert silent.join(answers, ["request_id", "model"]).count() == 0
     asked = spark.read.parquet(f"{folder}/recommendation_requests.parquet").select("request_id").distinct()
     assert asked.join(answers, "request_id", "left_anti").join(silent, "request_id", "left_anti").count() == 0
+    users = recommend.user_recommendations(spark, folder, k=3, als_store=f"{tmp_dir}/als")
+    assert {r["n"] for r in users.groupBy("user_id").agg(F.count("*").alias("n")).collect()} == {3}
+    factors = spark.read.parquet(f"{folder}/prior_lines.parquet").select("product_id").distinct()
+    placed = recommend.factor_projection(spark, folder, als_store=f"{tmp_dir}/als")
+    assert placed.count() == placed.join(factors, "product_id", "left_semi").count() > 0
     for stores in ({"als_store": f"{tmp_dir}/none"}, {"rules_path": f"{tmp_dir}/none"}):
         with pytest.raises(FileNotFoundError):
             recommend.serve_recommendations(spark, folder, **stores)

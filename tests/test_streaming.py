@@ -57,3 +57,13 @@ def test_incremental_merge_equals_recount_and_is_idempotent(spark, tmp_dir):
     want = sorted(tuple(r) for r in INC.merge_counts(None, INC.batch_counts(lines)).collect())
     assert got == want
     assert all(r[3] == 1 + 40.0 * r[2] for r in got)
+
+
+def test_batch_rewrites_only_the_buckets_of_its_users(spark, tmp_dir):
+    lines = spark.range(40).select(F.col("id").alias("user_id"), F.lit(1).cast("bigint").alias("product_id"))
+    store = INC.CountStore(spark, f"{tmp_dir}/counts", buckets=8)
+    store.apply("all", lines)
+    before = store.folders()
+    store.apply("one user", lines.where("user_id = 7"))
+    assert sum(old != new for old, new in zip(before, store.folders(), strict=True)) == 1
+    assert {(r["user_id"], r["frequency"]) for r in store.read().collect()} == {(u, 1 + (u == 7)) for u in range(40)}
