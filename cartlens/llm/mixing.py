@@ -83,7 +83,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     chance = lambda *what: F.pmod(F.xxhash64(*what, F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     uses = (rows.join(quotas, "key")
             .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("quota") / F.col("size")) - 1)))
-            .withColumn("chance", chance("id", "pass")).withColumn("cell", F.floor(F.col("chance") * F.col("cells"))))
+            .withColumn("chance", chance("id", "pass")).withColumn("cell", F.floor(F.col("chance") * F.col("cells")))
+            .repartition("key", "pass", "cell"))  # spreads a large source over many tasks
     # Running totals in two steps: over the cells of a pass, then inside each cell.
     totals = uses.groupBy("key", "pass", "cell").agg(F.sum("tokens").alias("held"))
     before = Window.partitionBy("key", "pass").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
