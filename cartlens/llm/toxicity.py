@@ -1,7 +1,7 @@
 """Toxic passages as maximal-scoring runs of words.
 
-Words are told by their first letters, so that inflected forms count together.
-Each scores its log-odds of standing in toxic rather than clean texts,
+Words are told by all their letters and by their first ones, so that inflected
+forms also count together.  Each scores its log-odds of standing in toxic rather than clean texts,
 with a Dirichlet prior that keeps rare words near zero.  A linear scan finds all
 maximal-scoring passages of a text.  How high a clean text of the same length
 scores by chance follows an extreme-value distribution, which turns the
@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.text import slices, words
 
-# A word is looked up by its first four and its first six letters; the higher score counts.
+# A word is looked up by its first four letters, its first six and as a whole; the highest score counts.
 STEMS = (4, 6)
+FORMS = len(STEMS) + 1
 
 
-def stem_hashes(text: Column) -> Column:
-    """For each word of a text, in order, the hashes of its two stems, one after the other."""
-    return F.flatten(F.transform(words(text), lambda w: F.array(*[F.xxhash64(F.substring(w, 1, n)) for n in STEMS])))
+def form_hashes(text: Column) -> Column:
+    """For each word of a text, in order, the hashes of its two stems and of the whole word, one after the other."""
+    return F.flatten(F.transform(words(text), lambda w: F.array(*[F.xxhash64(F.substring(w, 1, n)) for n in STEMS],
+                                                               F.xxhash64(w, F.lit(True)))))
 
 
 @dataclass
@@ -69,27 +71,32 @@ def maximal_passages(at: np.ndarray, scores: np.ndarray, other: float) -> list[t
 
 
 def train_toxicity_model(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", prior: float = 50.0,
-                         significance: float = 4.0, margin: float = 1.5, size: int = 20_000) -> ToxicityModel:
-    """Learn stem scores from all labelled texts; a text counts each of its stems once, and equal texts count once.
+                         significance: float = 4.0, margin: float = 0.5, size: int = 20_000) -> ToxicityModel:
+    """Learn scores of stems and whole words from all labelled texts; a text counts each of them once, and equal texts count once.
 
-    A stem scores its log-odds less ``margin``, so that only clear signs of
-    toxicity add up.  The model holds the stems that score more than zero and
+    Each scores its log-odds less ``margin``, so that only clear signs of
+    toxicity add up.  The model holds those that score more than zero and
     whose log-odds are at least ``significance`` standard deviations from zero,
     the most certain ``size`` of them.
     """
     labelled = docs.where(F.col(label_col).isNotNull()).select(
-        F.col(label_col).cast("int").alias("y"), F.array_distinct(stem_hashes(F.col(text_col))).alias("w")).distinct()
+        F.col(label_col).cast("int").alias("y"), F.array_distinct(form_hashes(F.col(text_col))).alias("w")).distinct()
     counts = labelled.select("y", F.explode("w").alias("word")).groupBy("word").agg(
         F.sum("y").cast("double").alias("bad"), F.sum(1 - F.col("y")).cast("double").alias("good"))
-    n_bad, n_good = (float(x or 0) for x in labelled.agg(F.sum("y"), F.sum(1 - F.col("y"))).first())
+    size_of = F.size("w")
+    n_bad, n_good, all_bad, all_good = (float(x or 0) for x in labelled.agg(
+        F.sum("y"), F.sum(1 - F.col("y")), F.sum(F.col("y") * size_of), F.sum((1 - F.col("y")) * size_of)).first())
     if not n_bad or not n_good:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -1.0, 1.0, 1.0)
     expected = F.lit(prior) * (F.col("bad") + F.col("good")) / (n_bad + n_good)
     bad, good = F.col("bad") + expected, F.col("good") + expected
-    odds = F.ln(bad / (n_bad + prior - F.col("bad") - expected + 1)) - F.ln(good / (n_good + prior - F.col("good") - expected + 1))
+    # Shares of all stems and words, so that toxic texts of another length than clean ones tell nothing.
+    prior_size = prior * (all_bad + all_good) / (n_bad + n_good)
+    odds = F.ln(bad / (all_bad + prior_size - bad + 1)) - F.ln(good / (all_good + prior_size - good + 1))
     certain = (counts.withColumn("score", odds - margin).withColumn("z", odds / F.sqrt(1 / bad + 1 / good))
                .where((F.col("z") >= significance) & (F.col("score") > 0)).orderBy(F.desc("z"), "word").limit(size).toPandas().sort_values("word"))
-    length = labelled.where("y = 0").agg(F.avg(F.size("w"))).first()[0] or 1.0
+    # In words, which bring one score each, not in forms.
+    length = all_good / n_good / FORMS
     other = -0.05
     # Karlin and Altschul's decay rate: the clean words' mean of exp(decay * score) is 1.
     share = certain["good"].to_numpy() / (n_good * max(1.0, length))
@@ -115,7 +122,7 @@ def toxicity(text: Column, model: ToxicityModel, most_by_chance: float = 0.5) ->
         for start, end, values, offsets in slices(lists):
             where = np.minimum(np.searchsorted(model.hashes, values), max(0, len(model.hashes) - 1))
             gains = np.where(model.hashes[where] == values, model.scores[where], 0.0) if len(model.hashes) else np.zeros(len(values))
-            gains, offsets = gains.reshape(-1, len(STEMS)).max(axis=1), offsets // len(STEMS)
+            gains, offsets = gains.reshape(-1, FORMS).max(axis=1), offsets // FORMS
             at = np.flatnonzero(gains)
             gains, cuts = gains[at], np.searchsorted(at, offsets)
             for row in range(end - start):
@@ -130,7 +137,7 @@ def toxicity(text: Column, model: ToxicityModel, most_by_chance: float = 0.5) ->
             [("first", pa.int64()), ("last", pa.int64()), ("score", pa.float64())])))]))
 
     kind = "struct<score:double,passages:array<struct<first:bigint,last:bigint,score:double>>>"
-    return F.arrow_udf(score, kind)(stem_hashes(text))
+    return F.arrow_udf(score, kind)(form_hashes(text))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

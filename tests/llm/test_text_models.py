@@ -63,6 +63,18 @@ def test_toxic_texts_and_passages(spark):
     assert got[900]["score"] == got[901]["score"] == 0
 
 
+def test_toxic_words_that_begin_like_clean_ones(spark):
+    # Made-up words; all begin with the same letters, and only one end stands for an insult.
+    rng = random.Random(6)
+    calm = [f"calm{i}" for i in range(40)] + [f"gesamtwort{c}" for c in "abcdefgh"]
+    rows = [(i, sentences(calm, 30, rng) + (" gesamtzorg" if i % 8 == 0 else "")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(400)], "doc_id long, toxic int")
+    got = [r for r in toxicity.score_toxicity(docs, labels).collect() if r["held_out"]]
+    assert np.mean([r["predicted"] for r in got if r["doc_id"] % 8 == 0]) == 1
+    assert np.mean([r["predicted"] for r in got if r["doc_id"] % 8]) < 0.03
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(5)
     words = [f"word{i}" for i in range(60)]
