@@ -1,10 +1,10 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A document is a weighted set of five-word shingles.  Every shingle sends
-arrivals of a Poisson process, whose rate is its weight, to the slots of the
-signature; each slot remembers the shingle that reached it first.  Two
-documents agree on a slot with the probability Jaccard similarity of their
-sets.  Arrivals later than a document's slowest slot cannot matter, so most
+A document is a set of five-word shingles.  Every shingle sends arrivals of a
+Poisson process to the slots of the signature; each slot remembers the shingle
+that reached it first.  All have the same rate, however often a shingle is
+repeated, so two documents agree on a slot with the Jaccard similarity of their
+sets, which is also what links are verified by.  Arrivals later than a document's slowest slot cannot matter, so most
 shingles stop after one or two.
 """
 
@@ -34,11 +34,11 @@ def _step(k: int) -> np.uint64:
     return np.uint64(_STEP * k % (1 << 64))
 
 
-def shingles(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each document as (document, shingle hash, weight).
+def shingles(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each document as (document, shingle hash).
 
-    The weight is the number of times the shingle occurs.  A document of fewer
-    than five words is one shingle; one without words has none.
+    A document of fewer than five words is one shingle; one without words has
+    none.
     """
     hashes = hashes.astype(np.int64, copy=False).view(np.uint64)
     lengths = np.diff(offsets)
@@ -55,11 +55,10 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     doc, value = doc[order], value[order]
     new = np.ones(len(doc), dtype=bool)
     new[1:] = (doc[1:] != doc[:-1]) | (value[1:] != value[:-1])
-    starts = np.flatnonzero(new)
-    return doc[starts], value[starts], np.diff(np.append(starts, len(doc))).astype(np.float64)
+    return doc[new], value[new]
 
 
-def signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
+def signatures(doc: np.ndarray, shingle: np.ndarray, n_docs: int) -> np.ndarray:
     """ProbMinHash signatures, one row of ``SLOTS`` shingle hashes for each document.
 
     Arrivals of one shingle visit the slots in an order of its own, without
@@ -71,12 +70,12 @@ def signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs:
     start, stride = mix(shingle), mix(shingle ^ _step(1)) | np.uint64(1)
     for k in range(SLOTS):
         noise = (mix(shingle + _step(k + 1)) >> np.uint64(11)).astype(np.float64)
-        time = time - np.log((noise + 1) / (1 << 53)) * SLOTS / ((SLOTS - k) * weight)
+        time = time - np.log((noise + 1) / (1 << 53)) * SLOTS / (SLOTS - k)
         slowest = reached.reshape(n_docs, SLOTS).max(axis=1)
         live = time < slowest[doc]
         if not live.any():
             break
-        doc, shingle, weight, time, start, stride = (x[live] for x in (doc, shingle, weight, time, start, stride))
+        doc, shingle, time, start, stride = (x[live] for x in (doc, shingle, time, start, stride))
         slot = doc * SLOTS + ((start + stride * np.uint64(k)) % np.uint64(SLOTS)).astype(np.int64)
         np.minimum.at(reached, slot, time)
         won = reached[slot] == time
@@ -88,8 +87,8 @@ def _band_keys(hashes: pa.Array) -> pa.Array:
     """The band keys of each document; null for documents without words."""
     parts = []
     for start, end, values, offsets in slices(hashes):
-        doc, shingle, weight = shingles(values, offsets)
-        signature = signatures(doc, shingle, weight, end - start)
+        doc, shingle = shingles(values, offsets)
+        signature = signatures(doc, shingle, end - start)
         keys = np.zeros((end - start, BANDS), dtype=np.uint64)
         for band in range(BANDS):
             for slot in range(band * BAND_SLOTS, (band + 1) * BAND_SLOTS):
@@ -105,7 +104,7 @@ def _shingle_sets(hashes: pa.Array) -> pa.Array:
     """The sorted distinct shingles of each document."""
     parts = []
     for start, end, values, offsets in slices(hashes):
-        doc, shingle, _ = shingles(values, offsets)
+        doc, shingle = shingles(values, offsets)
         ends = np.searchsorted(doc, np.arange(end - start + 1)).astype(np.int32)
         parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(shingle.view(np.int64))))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))

@@ -71,6 +71,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got[903]["component_size"] == 2
 
 
+def test_near_duplicates_that_repeat_a_line_more_often(spark):
+    # Made-up words; each pair differs only in how often a line is repeated.
+    rows = []
+    for pair in range(20):
+        body = " ".join(f"w{pair}x{i}" for i in range(300))
+        line = " " + " ".join(f"l{pair}x{i}" for i in range(10))
+        rows += [(2 * pair, body + line), (2 * pair + 1, body + line * 50)]
+    assert all(jaccard(a[1], b[1]) >= 0.8 for a, b in zip(rows[::2], rows[1::2], strict=True))
+    got = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")), "doc_id")
+    assert [got[i]["component_id"] for i, _ in rows] == [i - i % 2 for i, _ in rows]
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 16))
