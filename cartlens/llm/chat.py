@@ -60,11 +60,13 @@ def format_conversations(messages: DataFrame, branches: int | None = None,
     and loss_mask: start and length, in characters from 0, of every text whose
     role is in ``learn_from``, in order.  Null texts and roles count as empty,
     null scores as 0.  Of rows that repeat a message id one stays, the smallest
-    by role and text; rows without a message id are left out.  Extra columns
-    are ignored; an empty table gives an empty result.
+    by role and text; rows without a message id are left out.  Messages with a
+    null conv_id form a conversation of their own.  Extra columns are ignored;
+    an empty table gives an empty result.
     """
+    # Structs of a null are equal in joins, nulls are not.
     rows = (messages.where("message_id is not null")
-            .groupBy(F.col("conv_id").alias("conv"), F.col("message_id").alias("msg"))
+            .groupBy(F.struct("conv_id").alias("conv"), F.col("message_id").alias("msg"))
             .agg(F.min(F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
                                 F.coalesce("score", F.lit(0.0)).alias("score"), "parent_id")).alias("m"))
             .select("conv", "msg", "m.*"))
@@ -95,7 +97,7 @@ def format_conversations(messages: DataFrame, branches: int | None = None,
             .agg(F.count("*").alias("n_turns"),
                  F.array_sort(F.collect_list(F.struct((-F.col("back")).alias("place"), "turn"))).alias("turns"),
                  F.array_sort(F.collect_list(F.when(F.col("learn"), mask))).alias("loss_mask"))
-            .select(F.col("conv").alias("conv_id"), F.col("leaf").alias("leaf_id"), "rank", "n_turns",
+            .select(F.col("conv.conv_id").alias("conv_id"), F.col("leaf").alias("leaf_id"), "rank", "n_turns",
                     F.array_join("turns.turn", "").alias("conversation"), "loss_mask"))
 
 

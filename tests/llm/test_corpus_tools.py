@@ -47,6 +47,14 @@ def test_reply_tree_branches_and_forged_marks(spark):
     assert chat.format_conversations(messages, branches=1).count() == 2
 
 
+def test_messages_without_a_conversation_id_are_a_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 1, None, "user", "hi", 0.0), (None, 2, 1, "assistant", "yes", 0.0), (5, 1, None, "user", "hm", 0.0)]
+    messages = spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, role string, text string, score double")
+    got = {r["conv_id"]: (r["leaf_id"], r["n_turns"]) for r in chat.format_conversations(messages).collect()}
+    assert got == {None: (2, 2), 5: (1, 1)}
+
+
 def test_mix_meets_repeat_limit_and_budget(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3000, "big").when(F.col("id") < 3900, "mid").otherwise(None).alias("source"),
                                     F.repeat(F.lit("word "), 80).alias("text"))
