@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.llm import exact_dedup, language_id, mixing, near_dedup, pieces, quality, toxicity, vector_dedup
+from cartlens.llm import (exact_dedup, filter_audit, language_id, language_model, mixing, near_dedup, pieces, quality, toxicity,
+                          vector_codes, vector_dedup)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document."""
     return quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order of application."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, with the error it makes."""
+    return vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a language model learned from four fifths of them."""
+    return language_model.score_texts(_table(spark, data_dir, "documents"))
