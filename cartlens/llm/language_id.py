@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.sampling import about, temperature
+from cartlens.llm.sampling import about_each, temperature
 
 BUCKETS = 1 << 14
 UNKNOWN = "und"
@@ -104,11 +104,11 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndar
 
 
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
-                         sample_rows: int = 3000) -> LanguageModel | None:
+                         sample_rows: int = 1000) -> LanguageModel | None:
     """Learn from the texts and labels of ``docs``; None if no text has a label.
 
     Document frequencies come from all of ``docs``.  The regression learns from
-    about ``sample_rows`` labelled texts, a fifth of which only sets the
+    about ``sample_rows`` texts of each language, a fifth of which only set the
     temperature.
     """
     frequencies = document_frequencies(docs.select(text_col))
@@ -121,7 +121,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return pa.array([{"at": at.astype(np.int32), "value": v} for at, v in rows],
                         pa.struct([("at", pa.list_(pa.int32())), ("value", pa.list_(pa.float32()))]))
 
-    sample = (about(labelled.select(id_col, text_col, label_col), sample_rows, id_col)
+    sample = (about_each(labelled.select(id_col, text_col, label_col), sample_rows, id_col, label_col)
               .select(F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"),
                       F.arrow_udf(features, "struct<at:array<int>,value:array<float>>")(text_col).alias("x"))
               .select("id", "label", "x.*").toPandas().sort_values(["id", "label"]))
@@ -155,7 +155,7 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
 
 
 def predict_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
-                      held_out: Column | None = None, sample_rows: int = 3000) -> DataFrame:
+                      held_out: Column | None = None, sample_rows: int = 1000) -> DataFrame:
     """Predict the language of every text, having learned from the rows that are not held out.
 
     Returns one row per input row: id, held_out, lang_pred, score (the

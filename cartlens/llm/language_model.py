@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartlens.session import materialize
 
-# The most frequent words, which tasks hold in memory; every other word is looked up by a join.
+# At most so many of the most frequent words are held in memory by tasks; every other word is looked up by a join.
 FREQUENT = 1 << 17
 # The first words are a class each; all others are grouped by their last two characters.
 OWN, ENDINGS = 64, 128
@@ -79,7 +79,7 @@ def _ending_class(words: pa.Array) -> np.ndarray:
 
 @dataclass
 class Vocabulary:
-    """The frequent words with their counts, and the sizes of the corpus and of the word classes."""
+    """The frequent words with their counts, the most frequent first, and the sizes of the corpus and of the word classes."""
 
     words: pa.Array
     counts: np.ndarray
@@ -90,7 +90,16 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
-        top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+        # Counts in steps of 1 % tell from which one on fewer than FREQUENT words are left.
+        steps = (counts.groupBy(F.floor(F.log2("n") * 64).alias("step")).agg(F.min("n").alias("least"), F.count("*").alias("words"))
+                 .orderBy(F.desc("step")).collect())
+        least, so_far = None, 0
+        for row in steps:
+            so_far += row["words"]
+            if so_far > FREQUENT:
+                break
+            least = row["least"]
+        top = counts.where(F.col("n") >= F.lit(least)).toPandas().sort_values(["n", "word"], ascending=[False, True])
         words, n = pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64)
         ending = F.when(F.char_length("word") > 1, F.substring("word", -2, 2)).otherwise(F.col("word"))
         sums = (counts.groupBy((F.crc32(ending) % ENDINGS + OWN).alias("class"))
@@ -293,8 +302,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.array(F.struct(text.alias("text"), F.lit("").alias("word"), F.col("row").alias("text_row"))),
         F.transform("m.rare", lambda w: F.struct(F.lit(None).cast(kind).alias("text"), w.alias("word"), F.lit(-1).cast("long").alias("text_row")))))
         .alias("i")).select("row", "i.*")
-    frequent_from = int(words.counts[-1]) if len(words.counts) == FREQUENT else 0
-    others = counts.where(F.col("n") <= frequent_from).select("word", F.lit(-1).cast("long").alias("text_row"), "n")
+    frequent_from = int(words.counts[-1]) if len(words.counts) else None
+    others = counts.where(F.coalesce(F.col("n") < frequent_from, F.lit(True))).select("word", F.lit(-1).cast("long").alias("text_row"), "n")
     rare = F.col("text_row") == -1
     parts = items.join(others, ["word", "text_row"], "left").groupBy("row").agg(
         F.max("text").alias("t"), F.count("n").alias("known"),

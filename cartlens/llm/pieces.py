@@ -5,15 +5,20 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SPACE = "\u2581"
 # Longest stretch between boundaries whose ids are remembered, and how many are.
 _KEPT_CHARS, _KEPT_WORDS = 48, 400_000
+# Characters of texts, and stretches, that are worked on at a time.
+_CHARS, _STRETCHES = 1 << 20, 1 << 15
 _NEVER = float("-inf")
 
 
@@ -40,6 +45,12 @@ class PieceModel:
         # Where no piece holds a space after another character, every path has a boundary before each space.
         self.word = re.compile(r" +[^ ]*|[^ ]+" if not any(re.search("[^ ] ", p) for p in pieces) else r"[\s\S]+")
         self.known: dict[str, bytes] = {}
+        # The same beginnings as a tree: a state and the next character lead to the next state.
+        state = {"": 0} | {text: k for k, text in enumerate(sorted(self.begun), 1)}
+        steps = sorted((state[text[:-1]] << 21 | ord(text[-1]), k) for text, k in state.items() if k)
+        self.steps, self.leads_to = (np.array(x, dtype=np.int64) for x in zip(*steps, strict=True))
+        ends = [(-1, _NEVER), *(self.begun[text] for text in sorted(self.begun))]
+        self.piece_of, self.score_of = np.array([i for i, _ in ends], dtype=np.int32), np.array([s for _, s in ends])
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -103,6 +114,43 @@ class PieceModel:
         self._put_out(text, base, len(text), back, ids, out)
         return out
 
+    def search_all(self, texts: list[str]) -> Iterator[bytes]:
+        """``search`` for many short texts at once; their ids as 32-bit numbers."""
+        lengths = np.array([len(t) for t in texts])
+        rows, width = np.arange(len(texts)), int(lengths.max())
+        codes = np.frombuffer("".join(t.ljust(width) for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, width).T.astype(np.int64)
+        best, back = np.full((width + 1, len(texts)), _NEVER), np.zeros((width + 1, len(texts)), dtype=np.int64)
+        ids = np.full(best.shape, -1, dtype=np.int32)
+        best[0] = 0
+        for start in range(width):
+            own = np.flatnonzero(lengths > start)
+            here, state = best[start, own], np.zeros(len(own), dtype=np.int64)
+            spelled = here + self.byte_score > best[start + 1, own]
+            best[start + 1, own[spelled]], back[start + 1, own[spelled]] = here[spelled] + self.byte_score, start
+            ids[start + 1, own[spelled]] = -1
+            for end in range(start + 1, width + 1):
+                step = state << 21 | codes[end - 1, own]
+                at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+                on = np.flatnonzero((self.steps[at] == step) & (lengths[own] >= end))
+                if not len(on):
+                    break
+                own, here, state = own[on], here[on], self.leads_to[at[on]]
+                score = here + self.score_of[state]
+                better = np.flatnonzero(score > best[end, own])
+                to = own[better]
+                best[end, to], back[end, to], ids[end, to] = score[better], start, self.piece_of[state[better]]
+        path, sizes, spelled = np.zeros((len(texts), width), dtype=np.int32), np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts), dtype=bool)
+        place = lengths.copy()
+        while len(rows := rows[place[rows] > 0]):
+            piece = ids[place[rows], rows]
+            sizes[rows] += 1
+            path[rows, width - sizes[rows]] = piece
+            spelled[rows] |= piece < 0
+            place[rows] = back[place[rows], rows]
+        flat, ends = path.tobytes(), np.arange(1, len(texts) + 1) * width * 4
+        for text, first, end, by_bytes in zip(texts, (ends - sizes * 4).tolist(), ends.tolist(), spelled.tolist(), strict=True):
+            yield self.search(text).tobytes() if by_bytes else flat[first:end]
+
     def _put_out(self, text: str, base: int, end: int, back: list[int], ids: list[int], out: array) -> None:
         path = []
         while end > base:
@@ -113,19 +161,46 @@ class PieceModel:
             end = back[end - base]
         out.extend(reversed(path))
 
+    def _learn(self, words: Iterable[str]) -> None:
+        """Search all ``words`` that are not known yet."""
+        if len(self.known) > _KEPT_WORDS:
+            self.known.clear()
+        # By length, so that words searched together need little padding.
+        new = sorted((w for w in set(words).difference(self.known) if len(w) <= _KEPT_CHARS), key=len)
+        for low in range(0, len(new), _STRETCHES):
+            part = new[low:low + _STRETCHES]
+            self.known.update(zip(part, self.search_all(part), strict=True))
+
+    def _spell(self, words: list[str]) -> bytes:
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:  # a stretch too long to be remembered
+            return b"".join([self.known.get(w) or self.search(w).tobytes() for w in words])
+
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Piece ids of whole texts, each of which is taken to begin with a space."""
+        start = 0
+        while start < len(texts):
+            end, size = start + 1, len(texts[start])
+            while end < len(texts) and size + len(texts[end]) <= _CHARS:
+                size += len(texts[end])
+                end += 1
+            if size > _CHARS:
+                words, parts = self.word.finditer(" " + texts[start]), []
+                while some := [m.group() for m in islice(words, _STRETCHES)]:
+                    self._learn(some)
+                    parts.append(self._spell(some))
+                yield np.frombuffer(b"".join(parts), dtype=np.int32)
+            else:
+                lists = [self.word.findall(" " + t) for t in texts[start:end]]
+                self._learn(chain.from_iterable(lists))
+                for words in lists:
+                    yield np.frombuffer(self._spell(words), dtype=np.int32)
+            start = end
+
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text, which is taken to begin with a space."""
-        known, parts = self.known, []
-        for word in self.word.findall(" " + text):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.search(word).tobytes()
-                if len(word) <= _KEPT_CHARS:
-                    if len(known) >= _KEPT_WORDS:
-                        known.clear()
-                    known[word] = ids
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), dtype=np.int32)
+        return next(self.encode_all([text]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``encode`` was given."""
@@ -136,7 +211,8 @@ def encode_texts(text: Column, model: PieceModel) -> Column:
     """Piece ids (ARRAY<INT>) of a text; empty for an empty text, null for a null one."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        values = [None if t is None else model.encode(t) if t else np.empty(0, np.int32) for t in texts.to_pylist()]
+        encoded = model.encode_all([t for t in texts.to_pylist() if t])
+        values = [None if t is None else next(encoded) if t else np.empty(0, np.int32) for t in pc.binary_length(texts).to_pylist()]
         ends = np.cumsum([0, *(0 if v is None else len(v) for v in values)]).astype(np.int32)
         flat = np.concatenate([v for v in values if v is not None] or [np.empty(0, np.int32)])
         gone = np.array([*(v is None for v in values), False])

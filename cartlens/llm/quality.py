@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.sampling import about, temperature
+from cartlens.llm.sampling import about_each, temperature
 from cartlens.llm.text import mix, slices, token_hashes
 
 # Tokens share this many vectors by their hash.
@@ -135,11 +135,11 @@ class Network:
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality", held_out: Column | None = None, threshold: float = 0.3,
-                  sample_rows: int = 20_000) -> DataFrame:
+                  sample_rows: int = 10_000) -> DataFrame:
     """Score every text, having learned from the labelled rows that are not held out.
 
     Word vectors come from all texts that are not held out; the network learns
-    from about ``sample_rows`` labelled ones.  Returns one row per input row:
+    from about ``sample_rows`` of each label.  Returns one row per input row:
     id, held_out, score (the probability of good quality), predicted (1 from
     ``threshold`` on).  Null and empty texts are scored like a text without
     tokens; without labels all scores are 0.5.  Other columns are ignored; an
@@ -150,7 +150,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     learn = docs.where(~held_out).select(id_col, text_col)
     vectors = word_vectors(learn, text_col)
     known = labels.select(F.col(id_col), F.col(label_col).cast("int").alias("_label")).where("_label is not null")
-    sample = (about(known.join(learn.select(id_col), id_col), sample_rows, id_col).join(learn, id_col)
+    chosen = about_each(known.join(learn.select(id_col), id_col), sample_rows, id_col, "_label")
+    sample = (learn.join(F.broadcast(chosen), id_col)
               .select(F.col(id_col).alias("id"), "_label", pooled(token_hashes(F.col(text_col)), vectors).alias("x")).toPandas()
               .sort_values(["id", "_label"]))
     out = docs.select(F.col(id_col), held_out.alias("held_out"), pooled(token_hashes(F.col(text_col)), vectors).alias("_x"))

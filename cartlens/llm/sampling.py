@@ -7,11 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def about(rows: DataFrame, n: int, key: str) -> DataFrame:
-    """About ``n`` of the rows (all if there are fewer), chosen by a hash of ``key`` and so the same every time."""
-    total = rows.count()
-    chance = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000))
-    return rows if total <= n else rows.where(chance < int(1_000_000 * n / total))
+def hash_limit(n: int, total: int) -> int:
+    """The signed 64-bit number below which the hashes of about ``n`` of ``total`` rows lie."""
+    return min((1 << 63) - 1, (n << 64) // max(1, total) - (1 << 63))
+
+
+def about_each(rows: DataFrame, n: int, key: str, by: str) -> DataFrame:
+    """About ``n`` of the rows for each value of ``by`` (all if it has fewer), or fewer if more than 100 values share them.
+
+    Rows are chosen by a hash of ``key`` and so the same every time.  Rows
+    without a value in ``by`` are left out; it should have few values.
+    """
+    totals = {r[by]: r["count"] for r in rows.where(F.col(by).isNotNull()).groupBy(by).count().collect()}
+    if not totals:
+        return rows.limit(0)
+    n = max(1, min(n, 100 * n // len(totals)))
+    limits = F.create_map(*[F.lit(x) for value, total in totals.items() for x in (value, hash_limit(n, total))])
+    return rows.where(F.xxhash64(key, F.lit("sample")) <= F.element_at(limits, F.col(by)))
 
 
 def temperature(logits: np.ndarray, labels: np.ndarray) -> float:

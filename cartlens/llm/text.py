@@ -17,7 +17,7 @@ WORDS = r"[\p{L}\p{M}\p{N}]+"
 WORDS_AND_MARKS = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
 
 # Words that a task works on at a time; a longer document is taken alone.
-WORDS_AT_A_TIME = 1 << 19
+WORDS_AT_A_TIME = 1 << 16
 
 
 def words(text: Column) -> Column:

@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.sampling import about_each
 from cartlens.llm.text import slices, words
+from cartlens.session import materialize
 
 # A word is looked up by its first four letters, its first six and as a whole; the highest score counts.
 STEMS = (4, 6)
@@ -81,6 +83,7 @@ def train_toxicity_model(docs: DataFrame, text_col: str = "text", label_col: str
     """
     labelled = docs.where(F.col(label_col).isNotNull()).select(
         F.col(label_col).cast("int").alias("y"), F.array_distinct(form_hashes(F.col(text_col))).alias("w")).distinct()
+    labelled = materialize(labelled)
     counts = labelled.select("y", F.explode("w").alias("word")).groupBy("word").agg(
         F.sum("y").cast("double").alias("bad"), F.sum(1 - F.col("y")).cast("double").alias("good"))
     size_of = F.size("w")
@@ -141,8 +144,9 @@ def toxicity(text: Column, model: ToxicityModel, most_by_chance: float = 0.5) ->
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", held_out: Column | None = None, threshold: float = 0.7) -> DataFrame:
-    """Score every text, having learned from the labelled rows that are not held out.
+                   label_col: str = "toxic", held_out: Column | None = None, threshold: float = 0.7,
+                   sample_rows: int = 10_000) -> DataFrame:
+    """Score every text, having learned from labelled rows that are not held out, about ``sample_rows`` of each label.
 
     Returns one row per input row: id, held_out, score, predicted (1 from
     ``threshold`` on), passages (places of first and last word, and score).
@@ -151,7 +155,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     held_out = F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(3)) == 1 if held_out is None else held_out
     held_out = F.coalesce(held_out, F.lit(False))
-    known = labels.select(F.col(id_col), F.col(label_col).alias("_label")).where("_label is not null")
-    model = train_toxicity_model(docs.where(~held_out).select(id_col, text_col).join(known, id_col), text_col, "_label")
+    known = labels.select(F.col(id_col), F.col(label_col).cast("int").alias("_label")).where("_label is not null")
+    learn = docs.where(~held_out).select(id_col, text_col)
+    # The chosen rows are few, so the texts need not be shuffled to meet them.
+    chosen = about_each(known.join(learn.select(id_col), id_col), sample_rows, id_col, "_label")
+    model = train_toxicity_model(learn.join(F.broadcast(chosen), id_col), text_col, "_label")
     return (docs.select(F.col(id_col), held_out.alias("held_out"), toxicity(F.col(text_col), model).alias("_t"))
             .select(id_col, "held_out", "_t.score", (F.col("_t.score") >= threshold).cast("int").alias("predicted"), "_t.passages"))

@@ -24,6 +24,8 @@ LEAF_ROWS = 1000
 # Width of the spill on each side of a cut, as a share of the typical projected
 # distance of a pair at the threshold.
 SPILL = 0.6
+# Nodes with a larger share of their vectors in that width are too dense to split.
+DENSE = 0.15
 
 
 def _projections(trees: int, levels: int, seed: int):
@@ -90,9 +92,8 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     """Link vectors of the same label whose cosine is at least ``threshold`` and group them.
 
     Identical vectors of a label collapse to one row first.  Splitting stops
-    when the nodes are down to ``leaf_rows`` or no longer shrink, as a dense
-    cluster does not; a larger leaf is compared block by block, so memory stays
-    bounded.  A pair that meets in several leaves counts once, and no pair is
+    when a node is down to ``leaf_rows`` or so dense that a cut would tear many
+    links; a larger leaf is compared block by block, so memory stays bounded.  A pair that meets in several leaves counts once, and no pair is
     ever written out.  Pairs are compared in double precision, none below the
     threshold is linked, and the share of pairs found is close to 1.
 
@@ -120,23 +121,24 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
 
     nodes = points.select("id", "scale", "cuts", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"),
                           F.xxhash64("label").alias("node"))
-    nodes = nodes.withColumn("node", F.xxhash64("node", "tree"))
     margin = SPILL * math.sqrt(2 - 2 * threshold) / 2
-    done = None
     for level in range(levels):
         cut = F.element_at("cuts", F.col("tree") * levels + level + 1)
-        middle = (nodes.groupBy("node").agg(F.count("*").alias("n"), F.percentile_approx(cut, 0.5, 1000).alias("middle"))
-                  .where(F.col("n") > leaf_rows).select("node", "middle"))
-        split = nodes.join(middle, "node", "left")
+        middle = (nodes.groupBy("tree", "node").agg(F.count("*").alias("n"), F.min("scale").alias("scale"),
+                                            F.percentile_approx(cut, [0.5 - DENSE / 2, 0.5, 0.5 + DENSE / 2], 1000).alias("at"))
+                  .where((F.col("n") > leaf_rows) & (F.col("at")[2] - F.col("at")[0] > 2 * margin / F.col("scale")))
+                  .select("tree", "node", F.col("at")[1].alias("middle")))
+        split = nodes.join(middle, ["tree", "node"], "left")
         spill = margin / F.col("scale")
         sides = F.when(F.col("middle").isNull(), F.array(F.lit(0))).otherwise(
             F.concat(F.when(cut <= F.col("middle") + spill, F.array(F.lit(1))).otherwise(F.array().cast("array<int>")),
                      F.when(cut > F.col("middle") - spill, F.array(F.lit(2))).otherwise(F.array().cast("array<int>"))))
         nodes = (split.withColumn("side", F.explode(sides))
-                 .withColumn("node", F.when(F.col("side") == 0, F.col("node")).otherwise(F.xxhash64("node", "side")))
+                 .withColumn("node", F.when(F.col("side") == 0, F.col("node")).otherwise(F.xxhash64("node", "side", "tree")))
                  .select("id", "scale", "cuts", "tree", "node"))
         nodes = materialize(nodes)
-    leaves = nodes.select("id", F.col("node").alias("leaf"))
+    # What no tree splits is one leaf, not one for each tree.
+    leaves = nodes.select("id", F.col("node").alias("leaf")).distinct()
     blocks = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * leaf_rows)).cast("int").alias("blocks"))
     codes = leaves.groupBy("id").agg(F.collect_set("leaf").alias("leaves"))
     # A leaf of several blocks meets in every pair of them.

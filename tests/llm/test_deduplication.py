@@ -111,3 +111,16 @@ def test_empty_tables(spark):
 def test_another_text_under_the_id_of_a_copy_stays(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "A"), (None, "c")], "doc_id long, text string")
     assert sorted(r["text"] for r in exact_dedup.drop_exact_duplicates(docs).collect()) == ["a", "b", "c"]
+
+
+def test_a_dense_group_of_vectors_keeps_its_links(spark):
+    rng = np.random.default_rng(1)
+    center, apart = np.ones(64) / 8, rng.normal(size=(6000, 64))
+    vectors = (center * 0.93 ** 0.5 + apart / np.linalg.norm(apart, axis=1, keepdims=True) * 0.07 ** 0.5).astype(np.float32)
+    got = by_id(vector_dedup.vector_duplicates(spark.createDataFrame(
+        [(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>, label int")), "vec_id")
+    unit = vectors.astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = np.array([got[i]["n_links"] for i in range(len(unit))])
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum() > 0

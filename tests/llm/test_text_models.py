@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from cartlens.llm import language_id, quality, toxicity
+from cartlens.llm import language_id, pieces, quality, sampling, toxicity
 
 
 def sentences(words, n, rng):
@@ -90,3 +90,19 @@ def test_quality_of_held_out_texts(spark):
 def test_empty_tables(spark, run):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert run(docs, spark.createDataFrame([], "doc_id long, toxic int, quality int")).count() == 0
+
+
+def test_samples_of_each_label_at_any_size(spark):
+    frame = spark.range(200_000).selectExpr("id", "CASE WHEN id % 10000 = 7 THEN 'rare' WHEN id % 5 > 0 THEN 'common' END AS label")
+    got = {r["label"]: r["count"] for r in sampling.about_each(frame, 1000, "id", "label").groupBy("label").count().collect()}
+    assert got["rare"] == 20 and 850 < got["common"] < 1150 and len(got) == 2
+    # Of ten billion evenly spread hashes, 3,000 lie below the limit.
+    below = sampling.hash_limit(3000, 10_000_000_000) + (1 << 63)
+    assert 2999 < below * 10_000_000_000 / (1 << 64) <= 3000
+
+
+def test_words_searched_together_get_the_ids_of_the_single_search():
+    model = pieces.PieceModel({p: (300 + k, -1.5 - k % 5) for k, p in enumerate(["a", "b", "ab", "aba", "bab", " ", " a", " ab", "é"])}, list(range(256)))
+    rng = random.Random(2)
+    words = ["".join(rng.choice("ab éx漢") for _ in range(rng.randrange(1, 40))) for _ in range(500)]
+    assert list(model.search_all(words)) == [model.search(w).tobytes() for w in words]
