@@ -2,9 +2,9 @@
 
 The clean history is the base of most downstream work: history lines joined
 to their orders and the catalog, one line per order and product, orders of
-at least two distinct products, and temporal features.  All steps are lazy;
-the deduplication and basket-size filter reuse the ``order_id`` partitioning
-that the order join creates, so cleaning adds no shuffle of its own.
+at least two distinct products, and temporal features.  All steps are lazy.  Lines are
+shuffled twice, to collapse repeats and to meet their order; tables stored in
+buckets by order need neither.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def master_table(orders: DataFrame, prior_lines: DataFrame, holdout_lines: DataF
 
 
 def clean_history(orders: DataFrame, prior_lines: DataFrame, products: DataFrame, aisles: DataFrame,
-                  departments: DataFrame, min_basket_items: int = 2, split: str = "prior") -> DataFrame:
+                  departments: DataFrame, min_basket_items: int = 2, split: str = "prior", by_order: bool = False) -> DataFrame:
     """The clean history straight from the raw tables.
 
     Equal to ``clean_baskets(master_table(...))``: order and catalog columns
@@ -89,12 +89,15 @@ def clean_history(orders: DataFrame, prior_lines: DataFrame, products: DataFrame
     collapsed before the joins, with map-side combining so that even a huge
     group of copies never meets in one task.  The deduplicated lines are
     then partitioned by order once; the order join and the basket-size
-    window reuse that partitioning.
+    window reuse that partitioning.  Tables that are stored in buckets by
+    order (``by_order``) are already partitioned so, and no line is shuffled.
     """
     lines = prior_lines.select("order_id", "product_id", "add_to_cart_order", "reordered")
     # Collapse repeated lines first (map-side, before any shuffle), then
     # cluster by order: an order then holds at most one row per product.
-    deduped = dedupe_lines(lines).repartition("order_id")
+    deduped = dedupe_lines(lines)
+    if not by_order:
+        deduped = deduped.repartition("order_id")
     split_orders = select_split(orders, split).select(
         "order_id", "user_id", "eval_set", "order_number", "order_dow",
         "order_hour_of_day", "days_since_prior_order")

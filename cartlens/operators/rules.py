@@ -1,6 +1,7 @@
 """Association rules: frequent itemsets, every rule split, and rule serving.
 
-Itemsets come from MLlib's parallel FP-Growth.  Rules are derived from the
+Itemsets up to a given length are counted length by length; without a limit
+they come from MLlib's parallel FP-Growth.  Rules are derived from the
 itemsets with joins, so consequents may hold several items (MLlib's own
 ``associationRules`` keeps single-item consequents only).  Serving ranks the
 candidates of every seed product at once with windows instead of looping
@@ -9,6 +10,8 @@ over products.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,10 @@ RULE_COLUMNS = ["antecedents", "consequents", "antecedent_support", "consequent_
 MEASURES = ["lift", "confidence", "support"]
 
 
+# Itemsets that are shipped to every task; more of them are joined by a shuffle.
+SHIPPED_SETS = 200_000
+
+
 class NoFrequentItemsets(ValueError):
     """No itemset reaches the minimum support."""
 
@@ -36,33 +43,87 @@ def transactions(clean: DataFrame) -> DataFrame:
             .select("order_id", "items", F.size("items").cast("int").alias("n_items")))
 
 
+def _shipped(sets: DataFrame) -> DataFrame:
+    return F.broadcast(sets) if sets.count() <= SHIPPED_SETS else sets
+
+
+def _candidates(sets: DataFrame, length: int) -> DataFrame:
+    """Sets of ``length`` items, all of whose parts that are one item shorter are among ``sets``."""
+    first = sets.select("items", F.slice("items", 1, length - 2).alias("start"))
+    second = sets.select(F.slice("items", 1, length - 2).alias("start"), F.element_at("items", -1).alias("last"))
+    found = (first.join(second, "start").where(F.element_at("items", -1) < F.col("last"))
+             .select(F.concat("items", F.array("last")).alias("items")))
+    for left_out in range(1, length - 1):
+        part = F.concat(F.slice("items", 1, left_out - 1), F.slice("items", left_out + 1, length))
+        found = found.withColumn("part", part).join(sets.select(F.col("items").alias("part")), "part", "left_semi").drop("part")
+    return found
+
+
+def count_itemsets(baskets: DataFrame, n_baskets: int, min_support: float, max_len: int) -> DataFrame:
+    """Frequent itemsets (items, n_orders) of up to ``max_len`` items, counted length by length.
+
+    A basket's sets of k items are counted only if all their parts are
+    frequent, and grow from its frequent sets of k - 1 items.  Each task adds
+    up its own baskets first, so the shuffles carry one row per task and set.
+    However many products sell together, longer sets are never looked at.
+    """
+    enough = F.col("n_orders") / F.lit(float(n_baskets)) >= F.lit(min_support)
+
+    def counted(sets: DataFrame) -> DataFrame:
+        return materialize(sets.groupBy("items").agg(F.count("*").alias("n_orders")).where(enough))
+
+    found = [counted(baskets.select(F.explode("items").alias("item")).select(F.array("item").alias("items")))]
+    single = found[0].select(F.col("items")[0].alias("item"))
+    if max_len > 1 and single.count() > 1:
+        rows = baskets.select(F.monotonically_increasing_id().alias("basket"), "items")
+        if single.count() <= SHIPPED_SETS // 10:
+            frequent = [r["item"] for r in single.collect()]
+            kept = rows.select(F.sort_array(F.filter("items", lambda x: x.isin(frequent))).alias("items"))
+        else:
+            kept = (rows.select("basket", F.explode("items").alias("item")).join(single, "item", "left_semi")
+                    .groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")))
+        # Every set of a basket comes with the later items, by which it can grow.
+        grown = kept.select(F.array().cast(baskets.schema["items"].dataType).alias("items"), F.col("items").alias("later"))
+        for length in range(1, max_len + 1):
+            grown = grown.select(F.col("items").alias("start"), "later", F.posexplode("later").alias("at", "item")).select(
+                F.concat("start", F.array("item")).alias("items"), F.slice("later", F.col("at") + 2, F.size("later")).alias("later"))
+            if length == 1:
+                continue
+            if length > 2:
+                grown = grown.join(_shipped(materialize(_candidates(found[-1], length))), "items", "left_semi")
+            found.append(counted(grown))
+            if length == max_len or found[-1].isEmpty():
+                break
+            grown = grown.join(_shipped(found[-1].select("items")), "items", "left_semi")
+    return reduce(DataFrame.unionByName, found)
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, max_len: int | None = 3,
                       num_partitions: int | None = None, n_baskets: int | None = None) -> DataFrame:
     """Itemsets of at most ``max_len`` items in at least ``min_support`` of baskets.
 
-    ``baskets`` has an ``items`` array of distinct ids per basket.  FP-Growth
-    runs with a hair lower threshold and the exact ``n / N >= min_support``
-    test is applied afterwards, so float rounding in the count threshold can
-    never drop a qualifying set.  Raises ``NoFrequentItemsets`` when none
+    ``baskets`` has an ``items`` array of distinct ids per basket.  Without
+    ``max_len``, FP-Growth runs with a hair lower threshold and the exact
+    ``n / N >= min_support`` test is applied afterwards, so float rounding in
+    the count threshold can never drop a qualifying set.  Raises ``NoFrequentItemsets`` when none
     qualifies.
     """
     items = baskets.select("items")
     n = n_baskets if n_baskets is not None else items.count()
     if n == 0:
         raise NoFrequentItemsets("no baskets to mine")
-    fp = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0), minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(items)
-    sets = model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("n_orders"))
     if max_len is not None:
-        sets = sets.where(F.size("items") <= max_len)
+        sets = count_itemsets(items, n, min_support, max_len)
+    else:
+        fp = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0), minConfidence=1.0)
+        if num_partitions:
+            fp = fp.setNumPartitions(num_partitions)
+        sets = fp.fit(items).freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("n_orders"))
     sets = (sets.withColumn("support", F.col("n_orders") / F.lit(float(n)))
             .where(F.col("support") >= F.lit(min_support))
             .select("items", F.size("items").cast("int").alias("n_items"),
                     F.col("n_orders").cast("bigint").alias("n_orders"), "support"))
-    # FP-Growth hands back a lazily built table; compute it once so the rule
-    # derivation does not mine again for every use.
+    # Computed once, so that deriving the rules does not mine again for every use.
     sets = materialize(sets)
     if sets.isEmpty():
         raise NoFrequentItemsets(f"no itemset reaches support {min_support}")

@@ -20,14 +20,16 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
 
 def master(spark: SparkSession, data_dir: str, split: str = "prior") -> DataFrame:
     t = tables(spark, data_dir)
-    return prepare.master_table(t.orders, t.prior_lines, t.holdout_lines, t.products,
-                                t.aisles, t.departments, split=split)
+    # Only the split's own line table is opened.
+    lines = t.holdout_lines if split == "train" else t.prior_lines
+    return prepare.master_table(t.orders, lines, lines, t.products, t.aisles, t.departments, split=split)
 
 
 def clean(spark: SparkSession, data_dir: str, min_basket_items: int = 2) -> DataFrame:
     """The clean history: master of split 'prior', deduplicated, baskets of 2+."""
     t = tables(spark, data_dir)
-    return prepare.clean_history(t.orders, t.prior_lines, t.products, t.aisles, t.departments, min_basket_items)
+    return prepare.clean_history(t.orders, t.prior_lines, t.products, t.aisles, t.departments, min_basket_items,
+                                 by_order=t.buckets is not None)
 
 
 SHARED_CLEAN_COLUMNS = ("order_id", "product_id", "user_id")

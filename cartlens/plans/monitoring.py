@@ -18,7 +18,7 @@ from cartlens.plans.common import CLEAN_CTE, SCORING_CTE
 from cartlens.plans import evaluation as eval_jobs
 from cartlens.session import run_folder
 from cartlens.sources import stores
-from cartlens.sources.tables import CORE_TABLES, SCHEMAS, apply_schema, read_raw
+from cartlens.sources.tables import CORE_TABLES, SCHEMAS, apply_schema
 
 AS_OF = "2027-01-01 00:00:00+00:00"
 
@@ -27,7 +27,7 @@ def _profiles(spark: SparkSession, data_dir: str):
     out = {}
     for name in CORE_TABLES:
         try:
-            df = read_raw(spark, data_dir, name)
+            df = common.tables(spark, data_dir).raw(name)
             df = apply_schema(df, name)
             out[name] = (M.profile_table(df, name, [c for c, _ in SCHEMAS[name]]), None)
         except Exception as exc:  # a missing or unreadable table is a finding, not a crash
@@ -51,7 +51,7 @@ def data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null percentage of every stored column of the five core tables (long form)."""
-    frames = [PR.null_rates(read_raw(spark, data_dir, name), name) for name in CORE_TABLES]
+    frames = [PR.null_rates(common.tables(spark, data_dir).raw(name), name) for name in CORE_TABLES]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

@@ -74,19 +74,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def save_als_model(model, users: DataFrame, items: DataFrame, path: str) -> None:
-    """Save an ALS model with its id maps and factor tables keyed by original ids."""
+    """Save an ALS model with its id maps and factor tables keyed by original ids, all published together."""
     from cartlens.operators.als import factor_tables
+    from cartlens.sources.versions import new_version, publish
+    root, path = path, new_version(path)
     model.write().overwrite().save(f"{path}/model")
     users.write.mode("overwrite").parquet(f"{path}/user_ids")
     items.write.mode("overwrite").parquet(f"{path}/product_ids")
     uf, pf = factor_tables(model, users, items)
     uf.write.mode("overwrite").parquet(f"{path}/user_factors")
     pf.write.mode("overwrite").parquet(f"{path}/product_factors")
+    publish(users.sparkSession, root, path)
 
 
 def load_als_model(spark: SparkSession, path: str):
     """(model, user id map, product id map) from a saved model store."""
     from pyspark.ml.recommendation import ALSModel
+    from cartlens.sources.versions import published
+    path = published(spark, path)
     if not _exists(spark, f"{path}/model"):
         raise FileNotFoundError(f"no saved ALS model at {path}")
     return (ALSModel.load(f"{path}/model"), spark.read.parquet(f"{path}/user_ids"),
@@ -94,6 +99,8 @@ def load_als_model(spark: SparkSession, path: str):
 
 
 def load_als_factors(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    from cartlens.sources.versions import published
+    path = published(spark, path)
     if not _exists(spark, f"{path}/user_factors"):
         raise FileNotFoundError(f"no saved ALS factors at {path}")
     return spark.read.parquet(f"{path}/user_factors"), spark.read.parquet(f"{path}/product_factors")

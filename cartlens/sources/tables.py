@@ -8,10 +8,16 @@ as they are, so that profiling jobs can still see them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.sources.buckets import noted_buckets, read_bucketed
+from cartlens.sources.versions import published
+
 ORDERS = "basket_orders"
 PRIOR_LINES = "prior_lines"
 HOLDOUT_LINES = "holdout_lines"
@@ -56,6 +62,8 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
 
 # The six tables of a raw basket extract, in the order jobs report them.
 BASKET_TABLES = [ORDERS, PRIOR_LINES, HOLDOUT_LINES, PRODUCTS, AISLES, DEPARTMENTS]
+# Those that have an order in each row.
+ORDER_TABLES = [ORDERS, PRIOR_LINES, HOLDOUT_LINES]
 # The five tables that monitoring checks.
 CORE_TABLES = [ORDERS, PRIOR_LINES, PRODUCTS, AISLES, DEPARTMENTS]
 
@@ -98,17 +106,66 @@ def uncastable(df: DataFrame, name: str) -> list[tuple[str, str]]:
     return [(c, t) for c, t in types.items() if found[c]]
 
 
+CSV_OPTIONS = {"escape": '"', "quote": '"'}
+
+
+def _text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of text files with their file, the start of the part of the file that a task read, and a rising number."""
+    return spark.read.text(paths, lineSep="\n").select(
+        F.regexp_replace("value", "\r$", "").alias("value"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("line")).withColumn(
+            "odd", (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2)
+
+
+def csv_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Records (column ``value``) of CSV files whose fields may hold line breaks, without the header of each file.
+
+    Many tasks can read one file: a line begins a record exactly if the quotes
+    before it are even in number.  They are counted for each part of a file
+    first, then along the lines of each part.  Only records of several lines
+    are put together across tasks.
+    """
+    lines = _text_lines(spark, paths)
+    before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file", "part").agg(F.sum("odd").alias("n")).select(
+        "file", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    along = Window.partitionBy("file", "part").orderBy("line")
+    quotes = F.col("earlier") + F.sum("odd").over(along) - F.col("odd")
+    marked = (lines.join(parts, ["file", "part"]).withColumn("begins", quotes % 2 == 0)
+              .withColumn("header", (F.col("part") == 0) & (F.row_number().over(along) == 1))
+              .withColumn("record", F.last(F.when(F.col("begins"), F.col("line")), ignorenulls=True).over(along)))
+    alone = marked.where(F.col("begins") & (F.col("odd") == 0) & ~F.col("header") & (F.trim("value") != "")).select("value")
+    broken = marked.where(~F.col("begins") | (F.col("odd") == 1))
+    # The first lines of a part can belong to the last record of a part before it.
+    open_records = broken.groupBy("file", "part").agg(F.max("record").alias("n")).select(
+        "file", "part", F.last("n", ignorenulls=True).over(before).alias("open"))
+    joined = (broken.join(open_records, ["file", "part"]).groupBy("file", F.coalesce("record", "open").alias("record"))
+              .agg(F.sort_array(F.collect_list(F.struct("part", "line", "value"))).alias("lines"), F.max("header").alias("header"))
+              .where(~F.col("header")).select(F.array_join("lines.value", "\n").alias("value")))
+    return alone.unionByName(joined)
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header and doubled quotes, all columns as text; empty fields are null.
 
-    A file whose fields hold line breaks can only be read whole by one task.
-    Such a field leaves a line with an odd number of quotes, so all other
-    files are split among tasks.
+    Files of one table may order their columns differently.  Files with line
+    breaks inside fields are split among tasks like all others.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    broken = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    df = spark.read.options(header=True, escape='"', multiLine=broken).csv(path)
-    return df.replace("", None)
+    lines = _text_lines(spark, path)
+    files = lines.groupBy("file").agg(F.min_by("value", F.struct("part", "line")).alias("header"), F.max("odd").alias("broken")).collect()
+    groups: dict[tuple[str, int], list[str]] = {}
+    for row in sorted(files):
+        groups.setdefault((row["header"], row["broken"]), []).append(unquote(row["file"]))
+    frames = []
+    for (_, broken), paths in groups.items():
+        frame = spark.read.options(header=True, **CSV_OPTIONS).csv(paths)
+        if broken:
+            row = F.from_csv("value", ", ".join(f"`{c}` STRING" for c in frame.columns), CSV_OPTIONS)
+            frame = csv_records(spark, paths).select(row.alias("r")).select("r.*")
+        frames.append(frame)
+    if not frames:
+        return spark.read.options(header=True).csv(path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).replace("", None)
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -129,14 +186,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 
 
 class Tables:
-    """Lazy, typed handles on the tables of one data folder."""
+    """Lazy, typed handles on the tables of one data folder, or of its newest published version.
+
+    ``buckets`` tells into how many buckets of orders the order and line tables are cut, if they are.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = published(spark, data_dir)
         self.fmt = fmt
+        self.buckets = noted_buckets(spark, self.data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self.buckets and name in ORDER_TABLES:
+            return apply_schema(read_bucketed(self.spark, table_path(self.data_dir, name), self.buckets), name)
         return read_table(self.spark, self.data_dir, name, self.fmt)
 
     def raw(self, name: str) -> DataFrame:

@@ -1,3 +1,7 @@
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +95,23 @@ def test_top_rules_label(spark, mined):
     rows = R.top_rules(rules, catalog, 50).where(F.col("antecedents") == F.array(F.lit(36).cast("bigint"))).collect()
     labels = {r["label"] for r in rows}
     assert "36  →  Milk + 37" in labels
+
+
+def test_itemsets_match_every_combination(spark):
+    rng = random.Random(6)
+    baskets = [rng.sample(range(12), rng.randrange(0, 9)) for _ in range(150)]
+    frame = spark.createDataFrame([(b,) for b in baskets], "items array<long>")
+    for support, longest in ((0.05, 3), (0.02, 4), (0.3, 2), (0.1, 1)):
+        counts = Counter(s for b in baskets for k in range(1, longest + 1) for s in combinations(sorted(b), k))
+        got = {tuple(r["items"]): r["n_orders"] for r in R.frequent_itemsets(frame, support, longest).collect()}
+        assert got == {s: n for s, n in counts.items() if n / len(baskets) >= support}
+
+
+@pytest.mark.parametrize("shipped", [200_000, 0])
+def test_a_large_bundle_is_mined_up_to_the_length_limit(spark, monkeypatch, shipped):
+    """40 products that always sell together have 2^40 frequent sets, of which 10,700 are short enough."""
+    monkeypatch.setattr(R, "SHIPPED_SETS", shipped)
+    frame = spark.createDataFrame([(list(range(40)),)] * 30 + [([50, 1],)] * 10, "items array<long>")
+    got = R.frequent_itemsets(frame, 0.5, 3)
+    assert got.count() == 40 + 780 + 9880
+    assert {r["n_orders"] for r in got.where("n_items = 3").collect()} == {30}

@@ -1,11 +1,13 @@
+import csv
 import os
+import random
 
 import pytest
 
 from cartlens.operators import prepare as P
 from cartlens.plans import prepare as jobs
 from cartlens.sources.stores import path_exists
-from cartlens.sources.tables import Tables
+from cartlens.sources.tables import Tables, _text_lines, read_csv
 
 
 def _tables(spark):
@@ -70,3 +72,30 @@ def test_csv_extract_reads_with_declared_types(spark, tmp_dir):
     df = Tables(spark, path, fmt="csv").aisles
     assert dict(df.dtypes) == {"aisle_id": "bigint", "aisle": "string"}
     assert sorted(map(tuple, df.collect())) == [(1, "dairy"), (2, "frozen, meals")]
+
+
+def test_csv_with_line_breaks_is_read_by_many_tasks(spark, tmp_dir):
+    """Made-up catalog: names with line breaks, quotes and commas, in files whose columns are ordered differently."""
+    path = f"{tmp_dir}/products.csv"
+    os.makedirs(path)
+    rng, rows = random.Random(3), {}
+    for part, columns in enumerate((["product_id", "product_name", "aisle_id"], ["aisle_id", "product_id", "product_name"])):
+        with open(f"{path}/part {part}.csv", "w", newline="") as fh:
+            out = csv.writer(fh, lineterminator="\r\n" if part else "\n")
+            out.writerow(columns)
+            for i in range(1000 * part, 1000 * part + 700):
+                name = "".join(rng.choice(['a', 'b"', '\n', ',', '\n\n"x"', ' é ']) for _ in range(rng.randrange(1, 12)))
+                rows[str(i)] = (name, str(i % 7))
+                values = {"product_id": i, "product_name": name, "aisle_id": i % 7}
+                out.writerow([values[c] for c in columns])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        frame = read_csv(spark, path)
+        assert _text_lines(spark, path).select("file", "part").distinct().count() > 6
+        got = {r["product_id"]: (r["product_name"], r["aisle_id"]) for r in frame.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    strip = {k: (v[0].strip(" "), v[1]) for k, v in rows.items()}
+    assert {k: (v[0].strip(" "), v[1]) for k, v in got.items()} == strip
+    assert frame.count() == 1400
