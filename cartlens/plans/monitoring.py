@@ -55,13 +55,23 @@ def null_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def artifact_health_findings(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> list[M.Finding]:
+def artifact_health_findings(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                             model_stores: dict[str, str] | None = None) -> list[M.Finding]:
+    if model_stores:
+        sizes = {kind: (f"{kind}/", M.ARTIFACTS[kind][1]) for kind in M.ARTIFACTS}
+        return M.artifact_health(stores.list_stores(spark, model_stores), as_of, artifacts=sizes)
     return M.artifact_health(common.tables(spark, data_dir).model_files, as_of)
 
 
-def artifact_health(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Audit of the model-store listing as of a given UTC time."""
-    return M.findings_frame(spark, artifact_health_findings(spark, data_dir, as_of))
+def artifact_health(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                    model_stores: dict[str, str] | None = None) -> DataFrame:
+    """Audit of the model-store listing as of a given UTC time.
+
+    ``model_stores`` names folders that ``train_als_model`` (kind ``als``) and
+    ``cross_sell_rules`` (kind ``rules``) wrote, to audit those instead of the
+    listing in ``model_files``.
+    """
+    return M.findings_frame(spark, artifact_health_findings(spark, data_dir, as_of, model_stores))
 
 
 def ks_two_sample(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:

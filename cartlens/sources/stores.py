@@ -4,6 +4,7 @@ JSON reports.  Paths are always given by the caller."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RULES_SCHEMA = T.StructType([
@@ -73,6 +74,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
+def list_stores(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
+    """One row for what each store now holds: path (kind and folder), length of all its files and last modification_time.
+
+    ``roots`` maps a kind of artifact to the folder of its store.  Only the
+    files' metadata are read.  Stores that do not exist are left out.
+    """
+    from cartlens.sources.versions import published
+    out = spark.createDataFrame([], "path string, length bigint, modification_time timestamp")
+    for kind, root in roots.items():
+        if _exists(spark, root):
+            folder = published(spark, root)
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("length", "modificationTime")
+            out = out.unionByName(files.agg(F.lit(f"{kind}/{folder}").alias("path"), F.sum("length").alias("length"),
+                                            F.max("modificationTime").alias("modification_time")).where("length is not null"))
+    return out
+
+
 def save_als_model(model, users: DataFrame, items: DataFrame, path: str) -> None:
     """Save an ALS model with its id maps and factor tables keyed by original ids, all published together."""
     from cartlens.operators.als import factor_tables

@@ -124,3 +124,19 @@ def test_als_scorecard_on_planted_holdout(spark):
     card = {r["k"]: r for r in EV.evaluate_model(recs, truth, products, (1, 3)).collect()}
     assert card[1]["hit_rate"] == 1.0 and card[1]["precision"] == 1.0
     assert card[3]["recall"] == 1.0 and card[3]["n_users"] == 40
+
+
+def test_short_items_are_not_scored(monkeypatch):
+    """Items of very different length: most slices can't hold a top item, and the lists stay the same."""
+    monkeypatch.setattr(A, "_SLICE_ITEMS", 50)
+    rng = np.random.default_rng(4)
+    q, v = rng.normal(size=(300, 8)), rng.normal(size=(5000, 8)) * rng.pareto(1.2, size=(5000, 1))
+    v[10] = v[4000]  # a tie
+    ids, excl = rng.permutation(5000), [rng.choice(5000, size=rng.integers(0, 30)).tolist() for _ in range(300)]
+    whole = A._top_rows(q, np.arange(300), excl, v, ids, 10)
+    slices, real = [], A._top_rows
+    monkeypatch.setattr(A, "_top_rows", lambda *args: slices.append(len(args[0])) or real(*args))
+    some = A._top_by_length(q, np.arange(300), excl, v, ids, 10)
+    assert some["item_id"].tolist() == whole["item_id"].tolist() and some["query_id"].tolist() == whole["query_id"].tolist()
+    assert np.allclose(some["score"], whole["score"])
+    assert len(slices) < 100 and sum(slices) < 0.2 * 100 * 300

@@ -90,3 +90,16 @@ def test_a_load_that_breaks_off_shows_nothing_new(spark, csv_copy, tmp_dir, monk
         prepare.load_dataset(spark, csv_copy, f"{tmp_dir}/data")
     assert len(written) == 2 and rows(common.master(spark, f"{tmp_dir}/data")) == before
     assert versions.published(spark, f"{tmp_dir}/data") != f"{tmp_dir}/data"
+
+
+def test_audit_of_written_stores(spark, tmp_dir):
+    for n in (1, 200_000):
+        folder = versions.new_version(f"{tmp_dir}/als")
+        spark.range(n).write.parquet(f"{folder}/factors")
+        if n == 1:
+            versions.publish(spark, f"{tmp_dir}/als", folder)
+    stores = {"als": f"{tmp_dir}/als", "rules": f"{tmp_dir}/none"}
+    found = {(r["subject"], r["check"]): r for r in monitoring.artifact_health(spark, "", "2020-01-01", stores).collect()}
+    # The published version is small; the larger one is not finished.
+    assert found["als", "min_size"]["status"] == "warning" and found["als", "max_age"]["status"] == "ok"
+    assert found["rules", "exists"]["status"] == "error"
