@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 _SPACE = "\u2581"
 # Longest stretch between boundaries whose ids are remembered, and how many are.
-_KEPT_CHARS, _KEPT_WORDS = 48, 400_000
+_KEPT_CHARS, _KEPT_WORDS = 48, 200_000
 # Characters of texts, and stretches, that are worked on at a time.
 _CHARS, _STRETCHES = 1 << 20, 1 << 15
 _NEVER = float("-inf")
@@ -207,16 +207,29 @@ class PieceModel:
         return b"".join(self.spelled[ids]).decode("utf-8", "replace")[1:]
 
 
+def _runs(rows: pa.Array, sizes: pa.Array, most: int) -> Iterator[pa.Array]:
+    """Cut an array into runs of rows whose sizes add up to ``most``, or of one larger row."""
+    ends = np.cumsum(np.append(0, sizes.fill_null(0).to_numpy(zero_copy_only=False)))
+    start = 0
+    while start < len(rows):
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] + most, side="right")) - 1)
+        yield rows.slice(start, end - start)
+        start = end
+
+
 def encode_texts(text: Column, model: PieceModel) -> Column:
     """Piece ids (ARRAY<INT>) of a text; empty for an empty text, null for a null one."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoded = model.encode_all([t for t in texts.to_pylist() if t])
-        values = [None if t is None else next(encoded) if t else np.empty(0, np.int32) for t in pc.binary_length(texts).to_pylist()]
-        ends = np.cumsum([0, *(0 if v is None else len(v) for v in values)]).astype(np.int32)
-        flat = np.concatenate([v for v in values if v is not None] or [np.empty(0, np.int32)])
-        gone = np.array([*(v is None for v in values), False])
-        return pa.ListArray.from_arrays(pa.array(ends, mask=gone), pa.array(flat, pa.int32()))
+        parts, sizes = [np.empty(0, np.int32)], []
+        for rows in _runs(texts, pc.binary_length(texts), _CHARS):
+            values = rows.to_pylist()
+            found = list(model.encode_all([t for t in values if t]))
+            parts.append(np.concatenate([np.empty(0, np.int32), *found]))
+            lengths = map(len, found)
+            sizes += [next(lengths) if t else 0 for t in values]
+        gone = np.append(texts.is_null().to_numpy(zero_copy_only=False), False)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32), mask=gone), pa.array(np.concatenate(parts), pa.int32()))
 
     return F.arrow_udf(encode, "array<int>")(text)
 
@@ -225,8 +238,10 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     """The text of an array of piece ids."""
 
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if not x.is_valid else model.decode(x.values.to_numpy()) if len(x) else "" for x in lists],
-                        pa.string())
+        parts = [pa.array([], pa.string())]
+        for rows in _runs(lists, lists.value_lengths(), _CHARS):
+            parts.append(pa.array([None if not x.is_valid else model.decode(x.values.to_numpy()) if len(x) else "" for x in rows], pa.string()))
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(decode, "string")(ids)
 
