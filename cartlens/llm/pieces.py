@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 _SPACE = "\u2581"
 # Longest stretch between boundaries whose ids are remembered, and how many are.
-_KEPT_CHARS, _KEPT_WORDS = 48, 200_000
+_KEPT_CHARS, _KEPT_WORDS = 48, 300_000
 # Characters of texts, and stretches, that are worked on at a time.
 _CHARS, _STRETCHES = 1 << 20, 1 << 15
 _NEVER = float("-inf")
