@@ -8,9 +8,10 @@ reaches the driver, where they become findings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -250,3 +251,29 @@ def metric_thresholds(metrics: DataFrame, models=("ALS", "FP-Growth"), k: int =
             out.append(Finding(model, metric, v, floor, "warning" if v < floor else "ok",
                                f"{metric}@{k} below floor" if v < floor else f"{metric}@{k} ok"))
     return out
+
+
+def population_stability(baseline: DataFrame, current: DataFrame, by_order: Sequence[str] = ("order_dow", "order_hour_of_day"),
+                         by_line: Sequence[str] = ("department_id", "aisle_id"), floor: float = 1e-4) -> DataFrame:
+    """Population stability index of each column between two tables of order lines.
+
+    Each order counts once for the columns ``by_order``, each line for
+    ``by_line``.  Null is a value of its own.  Shares below ``floor`` count as
+    ``floor``, so that a value which only one side has gives a finite index.
+    Returns feature, n_values and psi; no rows if a side is empty.
+    """
+    lines = materialize(baseline.select("order_id", *by_order, *by_line, F.lit(True).alias("is_base"))
+                        .unionByName(current.select("order_id", *by_order, *by_line, F.lit(False).alias("is_base"))))
+
+    def values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.select("is_base", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("long").alias("value")) for c in columns])))
+
+    found = values(lines.dropDuplicates(["is_base", "order_id"]), by_order).unionByName(values(lines, by_line))
+    counts = found.groupBy("feature", "value").agg(F.count_if("is_base").alias("b"), F.count_if(~F.col("is_base")).alias("c"))
+    # One row per value of a category.
+    every = Window.partitionBy("feature")
+    shares = (counts.withColumn("n_b", F.sum("b").over(every)).withColumn("n_c", F.sum("c").over(every)).where("n_b > 0 and n_c > 0")
+              .select("feature", F.greatest(F.col("b") / F.col("n_b"), F.lit(floor)).alias("b"),
+                      F.greatest(F.col("c") / F.col("n_c"), F.lit(floor)).alias("c")))
+    return shares.groupBy("feature").agg(F.count("*").alias("n_values"), F.sum((F.col("c") - F.col("b")) * F.ln(F.col("c") / F.col("b"))).alias("psi"))

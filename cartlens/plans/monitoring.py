@@ -134,6 +134,11 @@ def product_frequency_drift(spark: SparkSession, data_dir: str, alpha: float = 0
     return M.findings_frame(spark, product_frequency_drift_findings(spark, data_dir, alpha))
 
 
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stability index of weekday, hour, department and aisle, clean history baseline against held-out orders."""
+    return M.population_stability(common.clean(spark, data_dir), common.master(spark, data_dir, "train"))
+
+
 def drift_self_check(spark: SparkSession, data_dir: str, seed: int = 42, alpha: float = 0.05) -> DataFrame:
     """Both drift tests between two seeded random halves of whole clean orders."""
     clean = common.clean_shared(spark, data_dir)
@@ -296,3 +301,24 @@ UNION ALL
 SELECT model, metric, v, floor, CASE WHEN v < floor THEN 'warning' ELSE 'ok' END,
        metric || '@10 ' || CASE WHEN v < floor THEN 'below floor' ELSE 'ok' END
 FROM vals WHERE v IS NOT NULL"""
+
+POPULATION_STABILITY_SQL = "WITH " + CLEAN_CTE + """,
+cur AS (
+  SELECT h.order_id, o.order_dow, o.order_hour_of_day, c.department_id, c.aisle_id
+  FROM holdout_lines h JOIN (SELECT DISTINCT * FROM basket_orders WHERE eval_set = 'train') o USING (order_id)
+  LEFT JOIN catalog c ON c.product_id = h.product_id),
+both_sides AS (
+  SELECT 'b' AS side, order_id, order_dow, order_hour_of_day, department_id, aisle_id FROM clean
+  UNION ALL SELECT 'c', * FROM cur),
+by_order AS (SELECT DISTINCT side, order_id, order_dow, order_hour_of_day FROM both_sides),
+found AS (
+  SELECT side, 'order_dow' AS feature, CAST(order_dow AS BIGINT) AS value FROM by_order
+  UNION ALL SELECT side, 'order_hour_of_day', order_hour_of_day FROM by_order
+  UNION ALL SELECT side, 'department_id', department_id FROM both_sides
+  UNION ALL SELECT side, 'aisle_id', aisle_id FROM both_sides),
+totals AS (SELECT feature, count(*) FILTER (WHERE side = 'b') AS nb, count(*) FILTER (WHERE side = 'c') AS nc FROM found GROUP BY feature),
+shares AS (
+  SELECT f.feature, f.value, greatest(count(*) FILTER (WHERE side = 'b') / any_value(nb), 0.0001) AS b,
+         greatest(count(*) FILTER (WHERE side = 'c') / any_value(nc), 0.0001) AS c
+  FROM found f JOIN totals t USING (feature) WHERE nb > 0 AND nc > 0 GROUP BY f.feature, f.value)
+SELECT feature, count(*) AS n_values, sum((c - b) * ln(c / b)) AS psi FROM shares GROUP BY feature"""

@@ -1,6 +1,6 @@
 """Index of the DuckDB SQL that restates jobs exactly, by job name."""
 
-from cartlens.plans import evaluation, features, monitoring, prepare, profiling, recommend, rules, streaming
+from cartlens.plans import evaluation, features, monitoring, prepare, profiling, recommend, retraining, rules, streaming
 
 ORACLE_SQL: dict[str, str] = {
     "cart_completion": rules.CART_COMPLETION_SQL,
@@ -73,6 +73,9 @@ ORACLE_SQL: dict[str, str] = {
     "artifact_health": monitoring.ARTIFACT_HEALTH_SQL,
     "ks_two_sample": monitoring.KS_TWO_SAMPLE_SQL,
     "basket_size_drift": monitoring.BASKET_SIZE_DRIFT_SQL,
+    "population_stability": monitoring.POPULATION_STABILITY_SQL,
+    "companion_order_value": evaluation.COMPANION_ORDER_VALUE_SQL,
+    "refresh_saved_rules": retraining.REFRESH_SAVED_RULES_SQL,
     "metric_thresholds": monitoring.METRIC_THRESHOLDS_SQL,
     "streaming_line_ingest": streaming.STREAMING_LINE_INGEST_SQL,
     "streaming_product_counts": streaming.STREAMING_PRODUCT_COUNTS_SQL,

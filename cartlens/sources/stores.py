@@ -48,7 +48,9 @@ def save_rules(rules: DataFrame, path: str) -> None:
 
 
 def load_rules(spark: SparkSession, path: str) -> DataFrame:
-    """Reload a saved rule table; a missing path raises ``FileNotFoundError``."""
+    """Reload a saved rule table, the published one of a store with versions; a missing path raises ``FileNotFoundError``."""
+    from cartlens.sources.versions import published
+    path = published(spark, path)
     if not _exists(spark, path):
         raise FileNotFoundError(f"no saved rules at {path}")
     return spark.read.schema(RULES_SCHEMA).parquet(path)
