@@ -65,8 +65,10 @@ _GNU_OPENING = """{name} Version {version}, {date} Copyright (C) {year} Free Sof
 distribute verbatim copies of this license document, but changing it is not allowed."""
 _GNU_LICENSES = [
     ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007", "program"),
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989", "program"),
     ("GPL-2.0", "GNU General Public License", "2", "June 1991", "program"),
     ("GPL-3.0", "GNU General Public License", "3", "29 June 2007", "program"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991", "library"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999", "library"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007", "library"),
 ]
@@ -79,6 +81,10 @@ License."""),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("GFDL-1.2", _GNU_OPENING.format(name="GNU Free Documentation License", version="1.2", date="November 2002", year="2000, 2001, 2002")),
+    ("GFDL-1.3", _GNU_OPENING.format(name="GNU Free Documentation License", version="1.3", date="3 November 2008", year="2000, 2001, 2002, 2007, 2008")),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     *[(license, _GNU_HEADER.format(name=name, version=version, work=work)) for license, name, version, _, work in _GNU_LICENSES],
     *[(license, _GNU_OPENING.format(name=name, version=version, date=date, year=date[-4:])) for license, name, version, date, _ in _GNU_LICENSES],
