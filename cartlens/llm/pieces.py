@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +20,29 @@ from pyspark.sql import functions as F
 _SPACE = "\u2581"
 # Longest stretch between boundaries whose ids are remembered, and how many are.
 _KEPT_CHARS, _KEPT_WORDS = 48, 300_000
+_MEMORY = "cartlens_known_words"
+# Stretches to search one by one.  Each pattern needs a boundary on every path between certain characters, which is so
+# if no piece joins them: letters and other marks, and a character and a space after it; or only the latter; or none.
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_WORDS = [(f"[^ ] |[{_LATIN}][^{_LATIN}]|[^ {_LATIN}][{_LATIN}]", f" *[{_LATIN}]+| +[^ {_LATIN}]*|[^ {_LATIN}]+"),
+          ("[^ ] ", " +[^ ]*|[^ ]+"), (r"(?!)", r"[\s\S]+")]
 # Characters of texts, and stretches, that are worked on at a time.
 _CHARS, _STRETCHES = 1 << 20, 1 << 15
 _NEVER = float("-inf")
 
 
+def _known_words(model: str) -> ModuleType:
+    """The words that this process knows for a model, whatever task it learned them in.
+
+    Functions travel to the workers with every task, and their globals with
+    them; a module of its own stays as long as the process does.
+    """
+    memory = sys.modules.setdefault(_MEMORY, ModuleType(_MEMORY))
+    if getattr(memory, "model", None) != model:
+        memory.model, memory.recent, memory.older = model, {}, {}
+    return memory
+
+
 class PieceModel:
     """Pieces of a SentencePiece model with log-probabilities, and the search for the best sequence.
 
@@ -42,9 +63,8 @@ class PieceModel:
             self.spelled[i] = piece.encode()
         for value, i in enumerate(byte_ids):
             self.spelled[i] = bytes([value])
-        # Where no piece holds a space after another character, every path has a boundary before each space.
-        self.word = re.compile(r" +[^ ]*|[^ ]+" if not any(re.search("[^ ] ", p) for p in pieces) else r"[\s\S]+")
-        self.known: dict[str, bytes] = {}
+        self.word = re.compile(next(words for joined, words in _WORDS if not any(re.search(joined, p) for p in pieces)))
+        self.name = hashlib.sha256(repr((sorted(pieces.items()), byte_ids)).encode()).hexdigest()
         # The same beginnings as a tree: a state and the next character lead to the next state.
         state = {"": 0} | {text: k for k, text in enumerate(sorted(self.begun), 1)}
         steps = sorted((state[text[:-1]] << 21 | ord(text[-1]), k) for text, k in state.items() if k)
@@ -161,21 +181,29 @@ class PieceModel:
             end = back[end - base]
         out.extend(reversed(path))
 
-    def _learn(self, words: Iterable[str]) -> None:
-        """Search all ``words`` that are not known yet."""
-        if len(self.known) > _KEPT_WORDS:
-            self.known.clear()
+    def _learn(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Search all ``words`` that are not known yet; the ids of all but the longest.
+
+        When half the memory is full, what was not used since the last time is forgotten.
+        """
+        memory = _known_words(self.name)
+        if len(memory.recent) > _KEPT_WORDS // 2:
+            memory.recent, memory.older = {}, memory.recent
+        known, older = memory.recent, memory.older
+        missing = set(words).difference(known)
+        known.update([(w, older[w]) for w in missing if w in older])
         # By length, so that words searched together need little padding.
-        new = sorted((w for w in set(words).difference(self.known) if len(w) <= _KEPT_CHARS), key=len)
+        new = sorted((w for w in missing if w not in older and len(w) <= _KEPT_CHARS), key=len)
         for low in range(0, len(new), _STRETCHES):
             part = new[low:low + _STRETCHES]
-            self.known.update(zip(part, self.search_all(part), strict=True))
+            known.update(zip(part, self.search_all(part), strict=True))
+        return known
 
-    def _spell(self, words: list[str]) -> bytes:
+    def _spell(self, words: list[str], known: dict[str, bytes]) -> bytes:
         try:
-            return b"".join(map(self.known.__getitem__, words))
+            return b"".join(map(known.__getitem__, words))
         except KeyError:  # a stretch too long to be remembered
-            return b"".join([self.known.get(w) or self.search(w).tobytes() for w in words])
+            return b"".join([known.get(w) or self.search(w).tobytes() for w in words])
 
     def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Piece ids of whole texts, each of which is taken to begin with a space."""
@@ -188,14 +216,13 @@ class PieceModel:
             if size > _CHARS:
                 words, parts = self.word.finditer(" " + texts[start]), []
                 while some := [m.group() for m in islice(words, _STRETCHES)]:
-                    self._learn(some)
-                    parts.append(self._spell(some))
+                    parts.append(self._spell(some, self._learn(some)))
                 yield np.frombuffer(b"".join(parts), dtype=np.int32)
             else:
                 lists = [self.word.findall(" " + t) for t in texts[start:end]]
-                self._learn(chain.from_iterable(lists))
+                known = self._learn(chain.from_iterable(lists))
                 for words in lists:
-                    yield np.frombuffer(self._spell(words), dtype=np.int32)
+                    yield np.frombuffer(self._spell(words, known), dtype=np.int32)
             start = end
 
     def encode(self, text: str) -> np.ndarray:

@@ -81,3 +81,13 @@ def test_rows_that_repeat_an_id_are_not_multiplied(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     got = mixing.mixed_documents(docs, max_repeats=1.0)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, docs.collect()))
+
+
+def test_words_are_remembered_within_bounds(model, monkeypatch):
+    monkeypatch.setattr(pieces, "_KEPT_WORDS", 40)
+    monkeypatch.setattr(pieces, "_MEMORY", "words_of_this_test")
+    for n in range(30):
+        text = f"the same words, then x{'abcdefghij'[n % 10]}{'klmnop'[n % 6]}q w{n}."
+        assert model.encode(text).tolist() == model.search(" " + text).tolist()
+        memory = pieces._known_words(model.name)
+        assert " same" in memory.recent and len(memory.recent) + len(memory.older) <= 40 + 2 * 12
