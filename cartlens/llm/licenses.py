@@ -123,19 +123,21 @@ def match_notices(notices: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     texts = materialize(notices.select("notice").distinct().withColumn("license", F.lit(None).cast("string"))
                         .unionByName(known))
     texts = texts.withColumn("key", F.xxhash64("license", "notice"))
-    terms = texts.select("key", F.explode(words(F.col("notice"))).alias("term")).groupBy("key", "term").agg(F.count("*").alias("tf"))
+    # From here on keys stand for the texts, which may be long.
+    terms = (texts.select("key", "license", F.explode(words(F.col("notice"))).alias("term"))
+             .groupBy("key", "license", "term").agg(F.count("*").alias("tf")))
     idf = terms.groupBy("term").agg((F.ln((1 + texts.count()) / (1 + F.count("*"))) + 1).alias("idf"))
-    weights = terms.join(idf, "term").select("key", "term", (F.col("tf") * F.col("idf")).alias("weight"))
+    weights = terms.join(idf, "term").select("key", "license", "term", (F.col("tf") * F.col("idf")).alias("weight"))
     norms = weights.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    weights = materialize(weights.join(norms, "key").join(texts, "key")
-                          .select("license", "notice", "term", (F.col("weight") / F.col("norm")).alias("weight")))
-    ours = weights.where("license is null").select("notice", "term", F.col("weight").alias("w"))
-    # The templates are a parameter of a few lines.
-    theirs = F.broadcast(weights.where("license is not null").select("license", F.col("notice").alias("template"), "term", "weight"))
-    return (ours.join(theirs, "term").groupBy("notice", "license", "template").agg(F.sum(F.col("w") * F.col("weight")).alias("similarity"))
-            .groupBy("notice").agg(F.min(F.struct((-F.round("similarity", 9)).alias("distance"), "license")).alias("best"))
-            .select("notice", "best.license", (-F.col("best.distance")).alias("similarity"))
+    weights = materialize(weights.join(norms, "key").select("key", "license", "term", (F.col("weight") / F.col("norm")).alias("weight")))
+    ours = weights.where("license is null").select("key", "term", F.col("weight").alias("w"))
+    # The templates are a parameter of some dozen texts.
+    theirs = F.broadcast(weights.where("license is not null").select("license", F.col("key").alias("template"), "term", "weight"))
+    best = (ours.join(theirs, "term").groupBy("key", "license", "template").agg(F.sum(F.col("w") * F.col("weight")).alias("similarity"))
+            .groupBy("key").agg(F.min(F.struct((-F.round("similarity", 9)).alias("distance"), "license")).alias("best"))
+            .select("key", "best.license", (-F.col("best.distance")).alias("similarity"))
             .where(F.col("similarity") >= threshold))
+    return texts.select("key", "notice").join(best, "key").select("notice", "license", "similarity")
 
 
 def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.6) -> DataFrame:
