@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.components import components
+from cartlens.llm.skew import deal, repeat, shares
 from cartlens.llm.text import mix, slices, word_hashes, words
 from cartlens.session import materialize
 
@@ -26,8 +27,10 @@ SLOTS = 128
 BANDS, BAND_SLOTS = 25, 5
 # Odd multiples of this number are far apart, which keeps numbered hashes independent.
 _STEP = 0x9E3779B97F4A7C15
-# Documents of a bucket that one task compares at a time.
-BLOCK_ROWS = 1000
+# Documents of a bucket, and about how many bytes of their texts, that one task compares at a time.
+BLOCK_ROWS, BLOCK_BYTES = 1000, 1 << 24
+# Documents of a bucket that a task joins with what is known of the bucket.
+BUCKET_ROWS = 2000
 
 
 def _step(k: int) -> np.uint64:
@@ -124,7 +127,6 @@ def _bucket_links(threshold: float):
     """A function that links loose documents to all others of a bucket's block by exact Jaccard similarity."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["id", "loose"])
         ids, loose = rows["id"].to_numpy(), rows["loose"].to_numpy()
         sizes = rows["shingles"].str.len().to_numpy()
         owner = np.repeat(np.arange(len(rows)), sizes)
@@ -171,47 +173,56 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns one row per input row: id, component_id (the smallest id of the
     group), component_size (rows of the group), kept (the row with the smallest
     id).  Null texts and texts without words are groups of their own; so is
-    each row with a null id.  Rows that repeat an id share its group.  Other
-    columns are ignored; an empty table gives an empty result.
+    each row with a null id.  Rows that repeat an id share one group, whatever
+    their texts.  Other columns are ignored; an empty table gives an empty
+    result.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     band_keys, shingle_sets, jaccard = (F.arrow_udf(_band_keys, "array<bigint>"),
                                         F.arrow_udf(_shingle_sets, "array<bigint>"), F.arrow_udf(_jaccard, "double"))
     content = F.sha2(F.concat_ws(" ", words(F.col("text"))), 256)
     signed = materialize(rows.where("id is not null").withColumn("bands", band_keys(word_hashes(F.col("text"))))
-                         .where("bands is not null").select("id", content.alias("content"), "bands"))
+                         .where("bands is not null")
+                         .select("id", content.alias("content"), F.octet_length("text").cast("long").alias("size"), "bands"))
     firsts = signed.groupBy("content").agg(F.min("id").alias("first"))
     copies = materialize(signed.select("id", "content").join(firsts, "content").select("id", "first").distinct())
 
     entries = (signed.join(copies.where("id = first").select("id"), "id", "left_semi")
-               .select("id", F.posexplode("bands").alias("band", "key"))
-               .select("id", F.xxhash64("band", "key").alias("bucket")).distinct())
+               .select("id", "size", F.posexplode("bands").alias("band", "key"))
+               .groupBy("id", F.xxhash64("band", "key").alias("bucket")).agg(F.max("size").alias("size")))
     # Buckets with the same members count once.
     shared = (entries.groupBy("bucket").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("members"))
               .where("n > 1"))
     shared = shared.groupBy("n", "members").agg(F.min("bucket").alias("bucket"), F.count("*").alias("times"))
-    entries = materialize(entries.join(shared, "bucket").select("id", "bucket", (F.col("n") * F.col("times")).alias("met")))
-    sets = materialize(rows.join(entries.select("id").distinct(), "id", "left_semi")
-                       .select("id", shingle_sets(word_hashes(F.col("text"))).alias("shingles")))
+    entries = materialize(entries.join(shared, "bucket").select("id", "bucket", "size", (F.col("n") * F.col("times")).alias("met")))
+    sets = (rows.join(entries.select("id").distinct(), "id", "left_semi")
+            .select("id", shingle_sets(word_hashes(F.col("text"))).alias("shingles")))
+    repeated = not signed.groupBy("id").count().where("count > 1").isEmpty()
+    sets = materialize(sets.distinct() if repeated else sets)
+    hot = materialize(shares(entries, "bucket", entries.count(), BUCKET_ROWS))
 
     central = entries.groupBy("id").agg(F.sum("met").alias("met"))
     hubs = (entries.select("id", "bucket").join(central, "id").groupBy("bucket")
             .agg(F.max(F.struct("met", -F.col("id"))).alias("best")).select("bucket", (-F.col("best.col2")).alias("hub")))
-    pairs = (entries.join(hubs, "bucket").where("id <> hub")
+    hubs = materialize(hubs)
+    pairs = (deal(entries, "bucket", hot, "id").join(repeat(hubs, "bucket", hot), ["bucket", "_share"]).where("id <> hub")
              .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
     links = materialize(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
                         .where(jaccard("left", "right") >= threshold).select("a", "b"))
     groups = components(links)
 
-    grouped = entries.select("id", "bucket").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    grouped = grouped.select("id", "bucket", F.coalesce("component", "id").alias("group"))
+    grouped = (entries.join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .select("id", "bucket", "size", F.coalesce("component", "id").alias("group")))
     hub_groups = hubs.join(groups, F.col("hub") == F.col("node"), "left").select(
         "bucket", F.coalesce("component", "hub").alias("hub_group"))
-    members = grouped.join(hub_groups, "bucket").select("id", "bucket", (F.col("group") != F.col("hub_group")).alias("loose"))
-    blocks = (members.groupBy("bucket").agg(F.ceil(F.count_if("loose") / BLOCK_ROWS).cast("int").alias("loose_blocks"),
-                                            F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    members = (deal(grouped, "bucket", hot, "id").join(repeat(hub_groups, "bucket", hot), ["bucket", "_share"])
+               .select("id", "bucket", "_share", "size", (F.col("group") != F.col("hub_group")).alias("loose")))
+    blocks_of = lambda rows, size: F.ceil(F.greatest(rows / BLOCK_ROWS, size / BLOCK_BYTES)).cast("int")
+    blocks = (members.groupBy("bucket")
+              .agg(blocks_of(F.count_if("loose"), F.sum(F.when(F.col("loose"), F.col("size")).otherwise(0))).alias("loose_blocks"),
+                   blocks_of(F.count("*"), F.sum("size")).alias("blocks"))
               .where("loose_blocks > 0"))
-    members = members.join(blocks, "bucket")
+    members = members.join(repeat(blocks, "bucket", hot), ["bucket", "_share"])
     place = F.xxhash64("id")
     left = (members.where("loose").withColumn("x", F.pmod(place, F.col("loose_blocks")))
             .withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long")))))
@@ -221,10 +232,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     meeting = left.select("id", "bucket", "x", "y", "loose").unionByName(right.select("id", "bucket", "x", "y", "loose"))
     more = (meeting.join(sets, "id").groupBy("bucket", "x", "y")
             .applyInPandas(_bucket_links(threshold), "a long, b long"))
-    groups = components(links.unionByName(more))
+    # Different texts under one id belong together.
+    same_id = copies.join(copies.groupBy("id").agg(F.min("first").alias("b")), "id").select(F.col("first").alias("a"), "b")
+    groups = components(links.unionByName(more).unionByName(same_id))
 
     grouped = (copies.join(groups, copies["first"] == groups["node"], "left")
-               .select("id", F.coalesce("component", "first").alias("component_id")))
+               .select("id", F.coalesce("component", "first").alias("component_id")).distinct())
     placed = rows.select("id").join(grouped, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     sizes = placed.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return (placed.join(sizes, "component_id", "left")

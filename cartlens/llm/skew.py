@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 ROWS_A_TASK, HOT_KEYS = 20_000, 100_000
 
 
-def shares(rows: DataFrame, key: str, total: int) -> DataFrame:
+def shares(rows: DataFrame, key: str, total: int, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
     """The hot keys of ``rows`` and into how many shares (``_shares``) each is to be split.
 
-    ``total`` is the number of rows.  A key is hot from ``total`` / HOT_KEYS
-    rows on, so no table has more than HOT_KEYS of them and the result can
+    ``total`` is the number of rows.  A key is hot beyond ``rows_a_task`` rows,
+    and never below ``total`` / HOT_KEYS, so no table has more than HOT_KEYS of them and the result can
     always be broadcast.
     """
-    limit = max(ROWS_A_TASK, total // HOT_KEYS)
+    limit = max(rows_a_task, total // HOT_KEYS)
     return (rows.groupBy(F.col(key)).agg(F.count("*").alias("_n")).where(F.col("_n") > limit)
             .select(F.col(key), F.ceil(F.col("_n") / limit).cast("int").alias("_shares")))
 
