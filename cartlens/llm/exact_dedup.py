@@ -17,6 +17,10 @@ def fold_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), _UPPER, _UPPER.lower())
 
 
+def _text_hash(text: Column) -> Column:
+    return F.sha2(fold_ascii(text), 256)
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",
                      normalize: Callable[[Column], Column] = fold_ascii,
                      digest: Callable[[Column], Column] = F.md5) -> DataFrame:
@@ -50,10 +54,28 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           keep: str = "smallest") -> DataFrame:
     """``docs`` without the copies that ``exact_duplicates`` finds; all columns stay as they are.
 
-    A copy is told by id and text, so another text under the same id stays.
-    Rows that repeat both the id and the text of the row that stays, stay too.
+    A copy is told by id and text, so another text under the same id stays.  Of
+    rows that repeat both the id and the text of the row that stays, null ids
+    included, one stays.
+    """
+    found = materialize(exact_duplicates(docs, id_col, text_col, keep)
+                        .select(F.col(id_col).alias("_id"), "kept", F.col("text_sha256").alias("_text")))
+    gone = found.where(~F.col("kept"))
+    same = docs[id_col].eqNullSafe(gone["_id"]) & (_text_hash(docs[text_col]) == gone["_text"])
+    left = docs.join(gone, same, "left_anti")
+    return one_of_each(left, found.where("kept").select("_id"), id_col, text_col)
+
+
+def one_of_each(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row for each id and text; ``ids`` has the id (``_id``) of every row.
+
+    Only rows whose id comes more than once are shuffled with their texts.
     """
-    found = exact_duplicates(docs, id_col, text_col, keep)
-    gone = found.where(~F.col("kept")).select(F.col(id_col).alias("_gone_id"), F.col("text_sha256").alias("_gone_text"))
-    same = docs[id_col].eqNullSafe(F.col("_gone_id")) & (F.sha2(fold_ascii(docs[text_col]), 256) == F.col("_gone_text"))
-    return docs.join(gone, same, "left_anti")
+    repeated = materialize(ids.groupBy("_id").count().where("count > 1").select("_id"))
+    if repeated.isEmpty():
+        return docs
+    same = docs[id_col].eqNullSafe(repeated["_id"])
+    single = (docs.join(repeated, same, "left_semi").select(F.struct("*").alias("row"))
+              .select("row", F.col(f"row.{id_col}").alias("id"), _text_hash(F.col(f"row.{text_col}")).alias("text"))
+              .dropDuplicates(["id", "text"]).select("row.*"))
+    return docs.join(repeated, same, "left_anti").union(single)

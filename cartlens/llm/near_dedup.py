@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.components import components
+from cartlens.llm.exact_dedup import one_of_each
 from cartlens.llm.skew import deal, repeat, shares
 from cartlens.llm.text import mix, slices, word_hashes, words
 from cartlens.session import materialize
@@ -247,6 +248,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each group of ``near_duplicates``; all columns stay as they are."""
-    gone = near_duplicates(docs, id_col, text_col, threshold).where(~F.col("kept")).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of ``near_duplicates``; all columns stay as they are.
+
+    Of rows that repeat both id and text, null ids included, one stays.
+    Different texts under the id that stays all stay.
+    """
+    found = materialize(near_duplicates(docs, id_col, text_col, threshold).select(F.col(id_col).alias("_id"), "kept"))
+    gone = found.where(~F.col("kept")).select("_id").distinct()
+    left = docs.join(gone, docs[id_col] == gone["_id"], "left_anti")
+    return one_of_each(left, found.where("kept").select("_id"), id_col, text_col)

@@ -1,3 +1,4 @@
+import functools
 import random
 
 import numpy as np
@@ -35,12 +36,22 @@ def test_equal_hashes_of_different_texts_stay_apart(spark):
     assert [got[i]["keep_id"] for i in (1, 2, 3, 4)] == [1, 2, 1, 4]
 
 
+@functools.cache
+def shingles(text):
+    words = text.split()
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+
+
 def jaccard(a, b):
-    a, b = ({tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in (a, b))
+    a, b = shingles(a), shingles(b)
     return len(a & b) / len(a | b)
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block_rows, block_bytes, bucket_rows", [(1000, 1 << 24, 2000), (6, 20_000, 4)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_rows, block_bytes, bucket_rows):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(near_dedup, "BUCKET_ROWS", bucket_rows)
     # Made-up words; families of edited copies around the threshold, some of them long.
     rng = random.Random(4)
     texts = []
@@ -113,6 +124,27 @@ def test_another_text_under_the_id_of_a_copy_stays(spark):
     assert sorted(r["text"] for r in exact_dedup.drop_exact_duplicates(docs).collect()) == ["a", "b", "c"]
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    # Made-up words; the second text is a near copy of the first.
+    long = [f"w{i}" for i in range(60)]
+    near = " ".join(long[:-1])
+    rows = [(1, " ".join(long), "x"), (2, near, None), (3, "other words", "x"), (None, "no id", "y"), (None, "no id either", "y")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, _text string")
+    for drop, left in ((exact_dedup.drop_exact_duplicates, rows), (near_dedup.drop_near_duplicates, rows[:1] + rows[2:])):
+        got = drop(docs)
+        assert got.columns == docs.columns
+        assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, left))
+
+
+def test_different_texts_under_one_id_share_a_group(spark):
+    # Made-up words.
+    texts = [" ".join(f"{k}{i}" for i in range(30)) for k in "abc"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[1]), (4, texts[2])]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"], r["component_size"]) for r in got) == [
+        (1, 1, 4), (2, 1, 4), (2, 1, 4), (3, 1, 4), (4, 4, 1)]
+
+
 def test_a_dense_group_of_vectors_keeps_its_links(spark):
     rng = np.random.default_rng(1)
     center, apart = np.ones(64) / 8, rng.normal(size=(6000, 64))
