@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 _SPACE = "\u2581"
 # Longest stretch between boundaries whose ids are remembered, and how many are.
-_KEPT_CHARS, _KEPT_WORDS = 48, 300_000
+_KEPT_CHARS, _KEPT_WORDS = 48, 150_000
 _MEMORY = "cartlens_known_words"
 # Stretches to search one by one.  Each pattern needs a boundary on every path between certain characters, which is so
 # if no piece joins them: letters and other marks, and a character and a space after it; or only the latter; or none.
@@ -27,7 +27,7 @@ _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _WORDS = [(f"[^ ] |[{_LATIN}][^{_LATIN}]|[^ {_LATIN}][{_LATIN}]", f" *[{_LATIN}]+| +[^ {_LATIN}]*|[^ {_LATIN}]+"),
           ("[^ ] ", " +[^ ]*|[^ ]+"), (r"(?!)", r"[\s\S]+")]
 # Characters of texts, and stretches, that are worked on at a time.
-_CHARS, _STRETCHES = 1 << 20, 1 << 15
+_CHARS, _STRETCHES = 1 << 20, 1 << 13
 _NEVER = float("-inf")
 
 
@@ -231,7 +231,11 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``encode`` was given."""
-        return b"".join(self.spelled[ids]).decode("utf-8", "replace")[1:]
+        return _decode(self.spelled, ids)
+
+
+def _decode(spelled: np.ndarray, ids: np.ndarray) -> str:
+    return b"".join(spelled[ids]).decode("utf-8", "replace")[1:]
 
 
 def _runs(rows: pa.Array, sizes: pa.Array, most: int) -> Iterator[pa.Array]:
@@ -263,11 +267,12 @@ def encode_texts(text: Column, model: PieceModel) -> Column:
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
     """The text of an array of piece ids."""
+    spelled = model.spelled  # all that the tasks need of the model
 
     def decode(lists: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.string())]
         for rows in _runs(lists, lists.value_lengths(), _CHARS):
-            parts.append(pa.array([None if not x.is_valid else model.decode(x.values.to_numpy()) if len(x) else "" for x in rows], pa.string()))
+            parts.append(pa.array([None if not x.is_valid else _decode(spelled, x.values.to_numpy()) if len(x) else "" for x in rows], pa.string()))
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(decode, "string")(ids)
