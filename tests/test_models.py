@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +142,32 @@ def test_short_items_are_not_scored(monkeypatch):
     assert some["item_id"].tolist() == whole["item_id"].tolist() and some["query_id"].tolist() == whole["query_id"].tolist()
     assert np.allclose(some["score"], whole["score"])
     assert len(slices) < 100 and sum(slices) < 0.2 * 100 * 300
+
+
+def _shuffles_on_disk(spark):
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+    names = [files.apply(i).getName() for i in range(files.size())]
+    return {name.split("_")[1] for name in names if name.startswith("shuffle_")}
+
+
+def test_als_leaves_no_shuffles_of_earlier_iterations(spark):
+    interactions = spark.createDataFrame([(u, p, 1 + (u * p) % 3) for u in range(40) for p in range(20) if (u + p) % 3],
+                                         "user_id bigint, product_id bigint, frequency bigint")
+    before = _shuffles_on_disk(spark)
+    model, users, items = A.train_als(interactions, rank=3, max_iter=15, seed=1)
+    for _ in range(50):  # Spark removes them in the background
+        left = _shuffles_on_disk(spark) - before
+        if len(left) < 15:
+            break
+        time.sleep(0.2)
+    # Every iteration shuffles twice; the model needs those of the last one.
+    assert len(left) < 15
+    assert model.userFactors.count() == 40
+
+
+def test_als_blocks_are_few_but_bounded():
+    # Factors are sent to every block, so 100 million ratings must not make 100 blocks.
+    assert A.factor_blocks(100_000_000, 2_000_000, 50) == 10
+    # A task gets at most one vector for each of its ratings.
+    blocks = A.factor_blocks(600_000_000, 12_000_000, 50)
+    assert 600_000_000 / blocks * 50 * 4 <= A.FACTOR_BYTES_PER_BLOCK
