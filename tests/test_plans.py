@@ -36,6 +36,17 @@ def test_clean_history_shuffles_lines_by_order_after_dedupe(spark, data_root):
     assert plan.count("BroadcastHashJoin") >= 2
 
 
+def test_cleaning_deals_out_the_lines_once(spark, data_root):
+    from cartlens.plans import common
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(common.clean(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # One shuffle of the lines at most, and one of the orders.
+    assert plan.count("Exchange hashpartitioning") <= 2
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "prior_lines.parquet"))
     one = Counter(map(tuple, P.dedupe_lines(lines.coalesce(1)).collect()))
