@@ -66,6 +66,23 @@ def test_blocked_scoring_across_many_blocks(spark):
     assert key(small) == key(whole)
 
 
+def test_every_query_gets_its_list_when_blocks_lie_in_many_tasks(spark):
+    rng = np.random.default_rng(3)
+    q = spark.createDataFrame([(i, rng.normal(size=3).tolist(), []) for i in range(50)],
+                              "query_id bigint, vec array<double>, exclude array<bigint>")
+    it = spark.createDataFrame([(j, rng.normal(size=3).tolist()) for j in range(70)], "item_id bigint, vec array<double>")
+    key = lambda rows: sorted((r["query_id"], r["rank"], r["item_id"]) for r in rows)
+    whole = key(A.blocked_top_k(q, it, 5).collect())
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small tables would end in a single task
+    try:
+        dealt = key(A.blocked_top_k(q, it, 5, query_block_rows=7, item_block_rows=9).collect())
+    finally:
+        spark.conf.set(setting, usual)
+    assert len(dealt) == 250 and dealt == whole
+
+
 def test_similar_products_is_cosine(spark):
     pf = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.9, 0.1]), (3, [0.0, 1.0]), (4, [-1.0, 0.0])],
                                "product_id bigint, features array<double>")
