@@ -47,6 +47,20 @@ def test_cleaning_deals_out_the_lines_once(spark, data_root):
     assert plan.count("Exchange hashpartitioning") <= 2
 
 
+@pytest.mark.parametrize("job", [profiling.basket_outliers])
+def test_more_lines_are_dealt_to_more_tasks(spark, data_root, monkeypatch, job):
+    folder = os.path.join(data_root, "sf0.001")
+    usual = job(spark, folder).collect()
+    frame = type(spark.range(1))
+    deals, real = [], frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, *args: deals.append(args) or real(df, *args))
+    lines = spark.read.parquet(os.path.join(folder, "prior_lines.parquet")).count()
+    monkeypatch.setattr(P, "LINES_PER_TASK", lines / 50)
+    many = job(spark, folder).collect()
+    assert (50, "order_id") in deals
+    assert sorted(map(str, many)) == sorted(map(str, usual))
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "prior_lines.parquet"))
     one = Counter(map(tuple, P.dedupe_lines(lines.coalesce(1)).collect()))
