@@ -47,8 +47,8 @@ def incremental_history_merge(spark: SparkSession, data_dir: str, out_dir: str |
     odd orders as a batch (twice, to show a replay changes nothing)."""
     out_dir = out_dir or run_folder(spark, "history_counts")
     t = common.tables(spark, data_dir)
-    orders = P.select_split(t.orders, "prior").select("order_id", "user_id")
-    lines = t.prior_lines.select("order_id", "product_id").join(orders, on="order_id", how="inner")
+    lines, orders = P.dealt_by_order(t.prior_lines.select("order_id", "product_id"), t.orders, t.buckets is not None)
+    lines = lines.join(P.select_split(orders, "prior").select("order_id", "user_id"), on="order_id", how="inner")
     even = F.pmod(F.col("order_id"), F.lit(2)) == 0
     store = INC.CountStore(spark, out_dir)
     store.apply("initial", lines.where(even))

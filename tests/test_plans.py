@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import features as FT
 from cartlens.operators import prepare as P
 from cartlens.operators import rules as R
-from cartlens.plans import features, prepare, profiling, rules
+from cartlens.plans import features, prepare, profiling, rules, streaming
 
 
 def _plan(df) -> str:
@@ -47,7 +47,8 @@ def test_cleaning_deals_out_the_lines_once(spark, data_root):
     assert plan.count("Exchange hashpartitioning") <= 2
 
 
-@pytest.mark.parametrize("job", [profiling.basket_outliers, features.basket_size_stats, profiling.reorder_balance])
+@pytest.mark.parametrize("job", [profiling.basket_outliers, features.basket_size_stats, profiling.reorder_balance,
+                                 streaming.incremental_history_merge])
 def test_more_lines_are_dealt_to_more_tasks(spark, data_root, monkeypatch, job):
     folder = os.path.join(data_root, "sf0.001")
     usual = job(spark, folder).collect()
