@@ -48,7 +48,7 @@ def test_cleaning_deals_out_the_lines_once(spark, data_root):
 
 
 @pytest.mark.parametrize("job", [profiling.basket_outliers, features.basket_size_stats, profiling.reorder_balance,
-                                 streaming.incremental_history_merge])
+                                 streaming.incremental_history_merge, prepare.cleaning_funnel])
 def test_more_lines_are_dealt_to_more_tasks(spark, data_root, monkeypatch, job):
     folder = os.path.join(data_root, "sf0.001")
     usual = job(spark, folder).collect()
