@@ -161,6 +161,23 @@ def test_short_items_are_not_scored(monkeypatch):
     assert len(slices) < 100 and sum(slices) < 0.2 * 100 * 300
 
 
+def test_vectors_are_sent_to_few_blocks():
+    users, products = 2_000_000, 500_000
+    user_blocks, product_blocks = A.score_blocks(users, products, 12)
+    assert users * product_blocks + products * user_blocks < 15_000_000
+
+
+def test_only_items_that_reach_a_list_are_sorted():
+    rng = np.random.default_rng(4)
+    q, v = rng.normal(size=(40, 4)), rng.normal(size=(90, 4))
+    ids, excl = rng.permutation(90), [[1, 2], None] * 20
+    whole = A._top_rows(q, np.arange(40), excl, v, ids, 5)
+    fifth = whole.groupby("query_id")["score"].min().to_numpy()
+    some = A._top_rows(q, np.arange(40), excl, v, ids, 5, None, fifth)
+    assert some[["query_id", "item_id", "rank"]].values.tolist() == whole[["query_id", "item_id", "rank"]].values.tolist()
+    assert A._top_rows(q, np.arange(40), excl, v, ids, 5, None, fifth + 100).empty
+
+
 def _shuffles_on_disk(spark):
     files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
     names = [files.apply(i).getName() for i in range(files.size())]
