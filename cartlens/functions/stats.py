@@ -35,20 +35,22 @@ def describe(df: DataFrame, col: str, qs: Sequence[float] = (0.25, 0.5, 0.75)) -
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int,
-                          group_cols: Sequence[str] = (), pad_equal: float = 0.0) -> DataFrame:
+                          group_cols: Sequence[str] = (), pad_equal: float = 0.0, count: str | None = None) -> DataFrame:
     """Histogram with ``bins`` equal-width bins from the group's min to max.
 
     Bins are closed on the left; the last bin is also closed on the right.
     When min equals max the range is widened by ``pad_equal`` on each side.
     Every bin 1..bins is returned, empty ones with count 0, with columns
     ``group_cols + [bin, lower, upper, count]``.  Values are first counted
-    per distinct value, so the binning step sees only a small table.
+    per distinct value, so the binning step sees only a small table.  A column
+    ``count`` tells how many values each row stands for.
     """
     g = list(group_cols)
     if not g:
         df = df.withColumn("_g", F.lit(0))
         g = ["_g"]
-    per_value = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_n"))
+    per_value = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(
+        (F.sum(count) if count else F.count(F.lit(1))).alias("_n"))
     bounds = per_value.groupBy(*g).agg(F.min(value).cast("double").alias("_lo"),
                                        F.max(value).cast("double").alias("_hi"))
     bounds = (bounds
@@ -79,7 +81,11 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> list[float
     """Exact quantiles interpolated at position q*(n-1), computed from running
     counts per distinct value; suited to continuous columns with very many
     distinct values, where a per-group value map would not fit one task."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("c"))
+    return quantiles_of_counts(df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("c")), col, qs)
+
+
+def quantiles_of_counts(counts: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:
+    """The same from a table with one row per value and its count ``c``."""
     cum = cumulative_counts(counts, col, ["c"])
     n = cum.agg(F.max("cum_c")).first()[0]
     if not n:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.ordering import running_totals
-from cartlens.functions.stats import exact_quantiles
+from cartlens.functions.stats import quantiles_of_counts
+from cartlens.session import materialize
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -80,14 +81,19 @@ def range_validation(master: DataFrame) -> DataFrame:
 
 
 def describe_series(df: DataFrame, col: str, series: str) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max of one column.  The
-    quartiles come from distributed running counts, so a continuous column
-    with a value per user never has to fit in one task."""
-    c = F.col(col).cast("double")
-    values = df.select(c.alias("v"))
-    p25, p50, p75 = exact_quantiles(values, "v", [0.25, 0.5, 0.75])
-    return values.agg(F.lit(series).alias("series"), F.count("v").alias("n"), F.avg("v").alias("mean"),
-                      F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+    """Count, mean, sample std, min, quartiles and max of one column.
+
+    ``df`` is computed once, to count each value; all figures come from these
+    counts.  The quartiles come from distributed running counts, so a
+    continuous column with a value per user never has to fit in one task.
+    """
+    values = df.select(F.col(col).cast("double").alias("v")).where("v is not null")
+    counts = materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    p25, p50, p75 = quantiles_of_counts(counts, "v", [0.25, 0.5, 0.75])
+    n, v, c = F.sum("c"), F.col("v"), F.col("c")
+    mean = F.lit(counts.agg(F.try_divide(F.sum(v * c), n)).first()[0]).cast("double")
+    return counts.agg(F.lit(series).alias("series"), F.coalesce(n, F.lit(0)).cast("bigint").alias("n"), mean.alias("mean"),
+                      F.when(n > 1, F.sqrt(F.sum(c * (v - mean) * (v - mean)) / (n - 1))).alias("std"), F.min("v").alias("min"),
                       F.lit(p25).cast("double").alias("p25"), F.lit(p50).cast("double").alias("p50"),
                       F.lit(p75).cast("double").alias("p75"), F.max("v").alias("max"))
 

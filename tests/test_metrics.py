@@ -105,3 +105,20 @@ def test_cumulative_counts_across_partitions(spark):
     for v, c, cum in rows:
         running += c
         assert cum == running
+
+
+def test_described_series_is_computed_once(spark):
+    from cartlens.operators.profiling import describe_series
+    seen = spark.sparkContext.accumulator(0)
+
+    def looked_at(x):
+        seen.add(1)
+        return x
+
+    df = spark.range(100).select(F.udf(looked_at, "bigint").asNondeterministic()("id").alias("v"))
+    row = describe_series(df, "v", "s").first()
+    assert seen.value == 100
+    assert (row["n"], row["mean"], row["p50"], row["max"]) == (100, 49.5, 49.5, 99.0)
+    assert abs(row["std"] - 29.011491975882016) < 1e-9
+    assert describe_series(df.limit(1), "v", "s").first()["std"] is None
+    assert describe_series(df.where("v < 0"), "v", "s").first()["n"] == 0
