@@ -214,3 +214,20 @@ def test_sample_rows_job_is_exact_and_repeatable(spark, data_root):
     assert len(a) == 1000
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert abs(sum(r["half"] == 1 for r in a) - 500) <= 1
+
+
+def _plan_without_size_limits(spark, make):
+    """The plan of a frame when Spark itself sends no table whole."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        return make()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, usual)
+
+
+def test_sampling_orders_leaves_the_lines_where_they_are(spark):
+    lines = spark.range(1000).selectExpr("id div 10 as order_id", "id as product_id")
+    plan = _plan_without_size_limits(spark, lambda: P.sample_orders(lines, 20))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin [order_id" not in plan
