@@ -231,3 +231,11 @@ def test_sampling_orders_leaves_the_lines_where_they_are(spark):
     lines = spark.range(1000).selectExpr("id div 10 as order_id", "id as product_id")
     plan = _plan_without_size_limits(spark, lambda: P.sample_orders(lines, 20))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin [order_id" not in plan
+
+
+def test_naming_products_leaves_the_lines_where_they_are(spark):
+    lines = spark.range(10).selectExpr("id as product_id")
+    products = spark.range(10).selectExpr("id as product_id", "'p' as product_name", "1L as aisle_id", "1L as department_id")
+    aisles, departments = spark.sql("select 1L as aisle_id, 'a' as aisle"), spark.sql("select 1L as department_id, 'd' as department")
+    plan = _plan_without_size_limits(spark, lambda: P.add_catalog(lines, products, aisles, departments))
+    assert "SortMergeJoin [product_id" not in plan
