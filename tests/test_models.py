@@ -91,6 +91,12 @@ def test_similar_products_is_cosine(spark):
     assert rows[0]["similarity"] == pytest.approx(0.9 / np.hypot(0.9, 0.1), abs=1e-4)
 
 
+def test_similar_products_of_joined_factors(spark):
+    factors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(6)], "product_idx bigint, features array<float>")
+    ids = spark.createDataFrame([(i, 10 + i) for i in range(6)], "product_idx bigint, product_id bigint")
+    assert A.similar_products(factors.join(ids, "product_idx").select("product_id", "features"), 2).count() == 12
+
+
 def test_pca_matches_numpy_up_to_sign(spark):
     rng = np.random.default_rng(5)
     X = rng.normal(size=(60, 4)) @ np.diag([3.0, 2.0, 0.5, 0.1])
