@@ -18,19 +18,22 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir, spark.conf.get(FORMAT_CONF, "parquet"))
 
 
-def master(spark: SparkSession, data_dir: str, split: str = "prior") -> DataFrame:
+def master(spark: SparkSession, data_dir: str, split: str = "prior", names: bool = True) -> DataFrame:
     t = tables(spark, data_dir)
     # Only the split's own line table is opened.
     lines = t.holdout_lines if split == "train" else t.prior_lines
     return prepare.master_table(t.orders, lines, lines, t.products, t.aisles, t.departments, split=split,
-                                by_order=t.buckets is not None)
+                                by_order=t.buckets is not None, names=names)
 
 
-def clean(spark: SparkSession, data_dir: str, min_basket_items: int = 2) -> DataFrame:
-    """The clean history: master of split 'prior', deduplicated, baskets of 2+."""
+def clean(spark: SparkSession, data_dir: str, min_basket_items: int = 2, names: bool = True) -> DataFrame:
+    """The clean history: master of split 'prior', deduplicated, baskets of 2+.
+
+    Jobs that read no catalog column ask for it without ``names``.
+    """
     t = tables(spark, data_dir)
     return prepare.clean_history(t.orders, t.prior_lines, t.products, t.aisles, t.departments, min_basket_items,
-                                 by_order=t.buckets is not None)
+                                 by_order=t.buckets is not None, names=names)
 
 
 SHARED_CLEAN_COLUMNS = ("order_id", "product_id", "user_id")
@@ -40,7 +43,8 @@ def clean_shared(spark: SparkSession, data_dir: str, min_basket_items: int = 2,
                  columns=SHARED_CLEAN_COLUMNS) -> DataFrame:
     """The clean history computed once for jobs that read it several times,
     keeping only the columns those jobs use so the stored copy stays small."""
-    return materialize(clean(spark, data_dir, min_basket_items).select(*columns))
+    names = any(c in prepare.CATALOG_COLUMNS for c in columns)
+    return materialize(clean(spark, data_dir, min_basket_items, names).select(*columns))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

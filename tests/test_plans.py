@@ -62,6 +62,16 @@ def test_more_lines_are_dealt_to_more_tasks(spark, data_root, monkeypatch, job):
     assert sorted(map(str, many)) == sorted(map(str, usual))
 
 
+def test_shared_history_has_names_only_if_asked(spark, data_root, monkeypatch):
+    from cartlens.plans import common
+    named, real = [], P.add_catalog
+    monkeypatch.setattr(P, "add_catalog", lambda *args: named.append(args) or real(*args))
+    plain = common.clean_shared(spark, os.path.join(data_root, "sf0.001"))
+    assert not named
+    with_names = common.clean_shared(spark, os.path.join(data_root, "sf0.001"), columns=("order_id", "department"))
+    assert named and with_names.count() == plain.count()
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "prior_lines.parquet"))
     one = Counter(map(tuple, P.dedupe_lines(lines.coalesce(1)).collect()))
