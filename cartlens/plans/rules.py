@@ -116,9 +116,13 @@ def favorite_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_rule_recs_of(clean: DataFrame, top_k: int = TOP_K) -> DataFrame:
-    """Rule lists served from each user's favourite product of ``clean``."""
+    """Rule lists served from each user's favourite product of ``clean``.
+
+    The favourites are found once, since scoring reads the lists several times.
+    """
     _, rules = mine(clean)
-    return R.user_rule_recommendations(R.favorite_product(clean), R.product_recommendations(rules, top_k))
+    favorites = materialize(R.favorite_product(clean).select("user_id", "product_id"))
+    return R.user_rule_recommendations(favorites, R.product_recommendations(rules, top_k))
 
 
 def user_rule_recommendations(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:

@@ -72,6 +72,13 @@ def test_shared_history_has_names_only_if_asked(spark, data_root, monkeypatch):
     assert named and with_names.count() == plain.count()
 
 
+def test_favourites_are_found_once(spark, data_root):
+    from cartlens.plans import common
+    lists = rules.user_rule_recs_of(common.clean_shared(spark, os.path.join(data_root, "sf0.001")))
+    # Whoever reads the lists again does not count the purchases again.
+    assert "keys=[user_id" not in _plan(lists)
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     lines = spark.read.parquet(os.path.join(data_root, "odd", "prior_lines.parquet"))
     one = Counter(map(tuple, P.dedupe_lines(lines.coalesce(1)).collect()))
