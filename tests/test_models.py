@@ -55,6 +55,17 @@ def test_recommendations_exclude_purchases_and_match_brute_force(spark):
         assert [p for _, p in sorted(got[u])] == [p for _, p in scores[:4]]
 
 
+def test_purchases_are_not_gathered_to_count_users(spark, monkeypatch):
+    factors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(6)], "id bigint, features array<double>")
+    history = spark.createDataFrame([(1, 2), (1, 3), (4, 5)], "user_id bigint, product_id bigint")
+    frame, counted = type(factors), []
+    real = frame.count
+    monkeypatch.setattr(frame, "count", lambda df: counted.append(df._jdf.queryExecution().toString()) or real(df))
+    found = A.user_recommendations(factors.withColumnRenamed("id", "user_id"), factors.withColumnRenamed("id", "product_id"), history, 2).collect()
+    assert {(r["user_id"], r["product_id"]) for r in found if r["user_id"] == 4} == {(4, 4), (4, 3)}
+    assert counted and not any("collect_set" in plan for plan in counted)
+
+
 def test_blocked_scoring_across_many_blocks(spark):
     rng = np.random.default_rng(3)
     q = spark.createDataFrame([(i, rng.normal(size=3).tolist(), []) for i in range(50)],
