@@ -34,7 +34,7 @@ def indexed_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = common.clean(spark, data_dir)
+    clean = common.clean(spark, data_dir, names=False)
     basket = FT.matrix_sparsity(FT.basket_matrix(clean), "basket", "order_id", "product_id")
     ui = FT.matrix_sparsity(FT.user_item_matrix(FT.purchase_frequency(clean)), "user_item",
                             "user_id", "product_id", value_col="value")

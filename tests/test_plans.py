@@ -62,6 +62,13 @@ def test_more_lines_are_dealt_to_more_tasks(spark, data_root, monkeypatch, job):
     assert sorted(map(str, many)) == sorted(map(str, usual))
 
 
+@pytest.mark.parametrize("job", [features.matrix_sparsity])
+def test_names_are_looked_up_only_where_they_are_read(spark, data_root, job):
+    files = job(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert any("prior_lines" in f for f in files)
+    assert not any("products" in f or "aisles" in f or "departments" in f for f in files)
+
+
 def test_shared_history_has_names_only_if_asked(spark, data_root, monkeypatch):
     from cartlens.plans import common
     named, real = [], P.add_catalog
