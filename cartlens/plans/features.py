@@ -22,7 +22,7 @@ def basket_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.basket_matrix(common.clean(spark, data_dir))
+    return FT.basket_matrix(common.clean(spark, data_dir, names=False))
 
 
 def user_item_matrix(spark: SparkSession, data_dir: str, value_col: str = "purchase_count") -> DataFrame:
