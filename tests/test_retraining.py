@@ -47,6 +47,14 @@ def test_new_customers_get_what_their_own_system_says(spark, data_root, monkeypa
     assert got == want and got
 
 
+def test_known_customers_leave_before_purchases_are_counted(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    counted, real = [], recommend.FT.implicit_confidence
+    monkeypatch.setattr(recommend.FT, "implicit_confidence", lambda df, *args: counted.append(df) or real(df, *args))
+    recommend.recommend_to_new_customers(spark, folder)
+    assert counted[0].join(recommend.saved_factors(spark, folder)[0], "user_id", "left_semi").isEmpty()
+
+
 def test_factors_of_one_user_may_span_batches(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(300, 3))
